@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from instep.functions.dates import date_text, is_date_shaped
 from instep.functions.text import trimmed
 from instep.operators.asof import asof_join
-from instep.operators.checks import DELETE
 from instep.operators.diff import count_sides, missing_rows
 from instep.operators.skew import prefilter, salted_join
 from instep.operators.versions import rejoin_versions
@@ -169,7 +168,7 @@ def unresolved_after_sync(
     ``rows_lost`` counts the comments that the run deleted there without a replacement.
     """
     effects = ledger.rows.groupBy(*PERSON_TERM).agg(
-        F.count_if(F.col("action") == DELETE).alias("rows_lost"),
+        F.sum("copies").alias("rows_lost"),
         F.min("failed_check").alias("_failed_check"),
     )
     reason = F.when(F.col("current_identities").isNull(), "no_identity").otherwise(

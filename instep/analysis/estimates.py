@@ -88,7 +88,8 @@ def frequent_stale_texts(
         F.expr(f"approx_top_k_accumulate(payload, {TRACKED_TEXTS})").alias("sketch"),
         F.count("*").alias("rows"),
     )
-    merged = shards.agg(
+    # A constant key keeps empty partitions out of the merge, which cannot handle them.
+    merged = shards.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {TRACKED_TEXTS})").alias("sketch"),
         F.sum("rows").alias("rows"),
     )

@@ -33,12 +33,12 @@ def touched_since(tables: Tables, terms: Terms, mark: datetime) -> DataFrame:
 
 
 def run_incremental(
-    job: SyncJob, run: Run, first_mark: datetime, overlap: timedelta = timedelta(0)
+    job: SyncJob, run: Run, mode: Mode, first_mark: datetime, overlap: timedelta = timedelta(0)
 ) -> RunRecord:
     """Sync what was entered since the stored mark, or since ``first_mark`` if there is none yet.
 
-    The mark then moves to the latest entry seen, though never past the run's start. It is stored
-    in the same step that publishes the table, so it cannot get ahead of the rows.
+    An update moves the mark to the latest entry seen, though never past the run's start. It is
+    stored in the same step that publishes the table, so it cannot get ahead of the rows.
 
     A row that arrives with an entry time before the mark goes unnoticed, as does a change to
     identities or levels alone. ``overlap`` looks that much further back; a full run finds all.
@@ -49,5 +49,7 @@ def run_incremental(
     mark = datetime.fromisoformat(head.notes["mark"]) if "mark" in head.notes else first_mark
     touched = materialize(touched_since(job.tables_at(head), job.terms, mark - overlap))
     last_seen = touched.agg(F.max("last_ts")).first()[0] or mark
-    prepared = job.prepare(run, Mode.UPDATE, head, only=touched.select(*PERSON_TERM))
+    prepared = job.prepare(run, mode, head, only=touched.select(*PERSON_TERM))
+    if mode is Mode.AUDIT:
+        return prepared.publish()
     return prepared.publish(mark=max(mark, min(last_seen, run.started)).isoformat())

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from instep.plans.reconcile import Ledger, Reconciliation
 from instep.plans.run import Mode
+from instep.sources.files import Files
 from instep.sources.scratch import write_table
 from instep.sources.snapshots import Draft, Snapshot
 
 
 @dataclass(frozen=True)
 class RunRecord:
-    """A folder with one run's ``ledger``, its ``quarantine`` of rejects and its ``totals``."""
+    """A folder with a run's ``ledger``, ``quarantine``, ``totals`` and perhaps ``journal``."""
 
     spark: SparkSession
     path: str
@@ -29,8 +30,10 @@ class RunRecord:
 
     def store_ledger(self, plan: Reconciliation) -> Reconciliation:
         """Write the plan's ledger here, and return the plan based on the written copy."""
-        self.store("ledger", plan.ledger.rows)
-        return Reconciliation(plan.kept, self.ledger)
+        return plan.stored(lambda rows: self.store("ledger", rows))
+
+    def has(self, name: str) -> bool:
+        return Files(self.spark).exists(posixpath.join(self.path, name))
 
     def _read(self, name: str) -> DataFrame:
         if name not in self._tables:
@@ -49,16 +52,21 @@ class RunRecord:
     def totals(self) -> DataFrame:
         return self._read("totals")
 
+    @property
+    def journal(self) -> DataFrame:
+        return self._read("journal")
+
 
 def draft_snapshot(head: Snapshot, plan: Reconciliation, mode: Mode) -> Draft | None:
     """Write the version that follows ``head``; nothing in audit mode or without any change.
 
     Of a partitioned table, only the partitions with a delete or an insert are written.
     """
-    applied = plan.ledger.applied
-    if mode is not Mode.UPDATE or applied.isEmpty():
+    changes = plan.ledger.change_log()
+    if mode is not Mode.UPDATE or changes.isEmpty():
         return None
     if head.version == 0 or head.partition_by is None:
         return head.replace(plan.table)
-    changed = head.partitions_of(applied)
-    return head.replace_partitions(plan.table.where(F.col(head.partition_by).isin(changed)), changed)
+    changed = head.partitions_of(changes)
+    rows = plan.table.where(F.col(head.partition_by).isin(changed))
+    return head.replace_partitions(rows, changed)

@@ -71,15 +71,12 @@ class RequestBatch:
         inserts = requests.where(F.col("action") == INSERT).distinct()
         valid, rejects = split_rejects(inserts, REQUEST_CHECKS)
         stamped = self._stamp(valid, local_time(self._run.started))
-        added = changes.absent_rows(self._comments, stamped, COMMENT_KEY, REQUEST_ORDER)
+        _, added = changes.insert_if_absent(self._comments, stamped, COMMENT_KEY, REQUEST_ORDER)
         log, quarantine = self._store_both(added, rejects)
-        merged = self._comments.unionByName(log.select(*self._comments.columns))
-        draft = (
-            self._head.append(log.select(*self._comments.columns))
-            if self._head.version
-            else self._head.replace(merged)
-        )
-        return Outcome(draft.publish().read(), log, quarantine)
+        rows = log.select(*self._comments.columns)
+        if self._head.version == 0:
+            rows = self._comments.unionByName(rows)
+        return Outcome(self._head.append(rows).publish().read(), log, quarantine)
 
     def apply_in_order(self, requests: DataFrame) -> Outcome:
         """Apply all requests as if one by one. The log has those that changed the table."""

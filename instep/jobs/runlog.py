@@ -111,9 +111,9 @@ class RunLog:
         changes = named_changes(record.ledger)
         return reports.run_listing(changes, record.quarantine, record.totals, run, self.verbose)
 
-    def _write_hidden(self, lines: DataFrame) -> str:
+    def _write_hidden(self, report: DataFrame) -> str:
         path = self._listing(unique_name("_unfinished"))
-        write_report(lines, reports.line_order(), path)
+        write_report(reports.sorted_lines(report), path)
         return path
 
     def _listing(self, name: str) -> str:

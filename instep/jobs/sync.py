@@ -22,7 +22,8 @@ from instep.plans.reconcile import SyncSpec
 from instep.plans.run import Mode, Run, mode_of
 from instep.plans.terms import CURRENT_TERMS, Terms
 from instep.session import concurrently
-from instep.sources.schemas import COMMENTS, SYNC_INPUTS
+from instep.sources.schemas import COMMENTS
+from instep.sources.scratch import scratch_scope
 from instep.sources.snapshots import Draft, Snapshot, SnapshotTable
 from instep.sources.tables import Tables
 
@@ -38,6 +39,7 @@ class SyncJob:
         terms: The terms that may change.
         spec: The regular or the cautious sync.
         checks: Constraints on inserts, beyond the target's not-null rules.
+        journal: Whether update runs also record the complete rows that an undo needs.
     """
 
     tables: Tables
@@ -46,6 +48,7 @@ class SyncJob:
     terms: Terms = CURRENT_TERMS
     spec: SyncSpec = REGULAR_SYNC
     checks: Sequence[Check] = ()
+    journal: bool = False
 
     @classmethod
     def in_folder(
@@ -78,12 +81,14 @@ class SyncJob:
         head = self.target.head()
         return head if head.version else head.replace(self.tables.read(COMMENTS)).publish()
 
-    def submit(self, run: Run) -> RunRecord:
-        """Carry out a run in the mode that the parameter tables give it."""
+    def mode_of(self, run: Run) -> Mode:
+        """The mode that the parameter tables give a run. Without one, the run is refused."""
         with self.log.listing_failures(run):
-            self.tables_at(self.target.head()).require(*SYNC_INPUTS)
-            mode = mode_of(self.tables, run)
-        return self.execute(run, mode)
+            return mode_of(self.tables, run)
+
+    def submit(self, run: Run) -> RunRecord:
+        """Carry out a run in its own mode."""
+        return self.execute(run, self.mode_of(run))
 
     def execute(self, run: Run, mode: Mode) -> RunRecord:
         """Carry out a run in the given mode, unless it has been carried out before."""
@@ -105,7 +110,7 @@ class SyncJob:
 
         ``head`` is the version to start from, and ``only`` limits the run to some person-terms.
         """
-        with self.log.listing_failures(run):
+        with self.log.listing_failures(run), scratch_scope(self.tables.spark):
             head = head or self.target.head()
             inputs = SyncInputs.read(self.tables_at(head), self.terms)
             if only is not None:
@@ -114,11 +119,13 @@ class SyncJob:
             plan = record.store_ledger(
                 plan_sync(inputs, run, self.spec, self.checks, named=self.log.lists_runs)
             )
-            draft, listing = concurrently(
-                self.tables.spark,
+            outputs = [
                 lambda: draft_snapshot(head, plan, mode),
                 lambda: self.log.write_reports(run, record, inputs.identities),
-            )
+            ]
+            if self.journal and mode is Mode.UPDATE:
+                outputs.append(lambda: record.store("journal", plan.undo_journal()))
+            draft, listing, *_ = concurrently(self.tables.spark, *outputs)
         return PreparedRun(self.log, run, record, head, draft, listing)
 
 
@@ -137,7 +144,8 @@ class PreparedRun:
         """Make the run visible. ``notes`` are stored with the table, even if no row changed."""
         if self.draft or notes:
             origin = {"run": self.run.label, "record": self.record.path}
-            (self.draft or self.head.unchanged()).publish(origin, **notes)
+            with self.log.listing_failures(self.run):
+                (self.draft or self.head.unchanged()).publish(origin, **notes)
         return self.log.finish(self.run, self.record, self.hidden_listing)
 
 

@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from instep.jobs.sync import SyncJob
-from instep.operators.checks import DELETE
 from instep.operators.diff import table_diff
 from instep.operators.skew import repeat_rows, salted_join
-from instep.plans.reconcile import Ledger
 from instep.plans.run import Run
 from instep.sources.schemas import COMMENTS
 from instep.sources.snapshots import Snapshot
@@ -19,14 +17,6 @@ class UndoRefused(RuntimeError):
     """A run cannot be rolled back safely; the target stays as it is."""
 
 
-def undo_journal(ledger: Ledger) -> DataFrame:
-    """Each distinct row to ``restore`` or ``remove``, with the ``copies`` that it stands for."""
-    undo = F.when(F.col("action") == DELETE, "restore").otherwise("remove")
-    return ledger.applied.groupBy(undo.alias("undo"), *COMMENTS.columns).agg(
-        F.count("*").alias("copies")
-    )
-
-
 def apply_journal(table: DataFrame, journal: DataFrame) -> DataFrame:
     """The table without the rows to remove and with those to restore.
 
@@ -47,8 +37,10 @@ def undo_run(job: SyncJob, run: Run) -> Snapshot:
     head = job.target.head()
     if head.origin.get("run") != run.label:
         raise UndoRefused(f"the current version of the target was not published by {run.label}")
-    journal = undo_journal(job.log.record(head.origin["record"]).ledger)
-    restored = head.replace(apply_journal(head.read(), journal))
+    record = job.log.record(head.origin["record"])
+    if not record.has("journal"):
+        raise UndoRefused(f"{run.label} kept no journal")
+    restored = head.replace(apply_journal(head.read(), record.journal))
 
     before = job.target.at(head.version - 1)
     if not table_diff(job.tables_at(before).read(COMMENTS), restored.read()).isEmpty():

@@ -36,11 +36,13 @@ def asof_join(
     left_on: str,
     right_on: str,
     how: str = "inner",
+    count_as: str | None = None,
 ) -> DataFrame:
     """Join each left row to its key's right rows with the greatest ``right_on <= left_on``.
 
-    Ties all survive and repeated rows repeat the output. A null key or time matches nothing.
-    ``how="left"`` keeps the unmatched left rows. The sides may share no column but ``by``.
+    Ties all survive. Repeated rows repeat the output, unless ``count_as`` names a column in which
+    to count those of ``right`` instead. A null key or time matches nothing, and ``how="left"``
+    keeps the unmatched left rows. The sides may share no column but ``by``.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"an as-of join is 'inner' or 'left', not {how!r}")
@@ -58,6 +60,9 @@ def asof_join(
         .where(~F.col(_IS_MARK))
         .select(*left.columns, right_on)
     )
+    if count_as:
+        right = right.groupBy(*right.columns).agg(F.count("*").alias(count_as))
+        added.append(count_as)
     if hot is None:
         joined = dated.join(right, [*by, right_on], how)
     else:

@@ -46,20 +46,16 @@ def delete_matching(
     return kept, _stored_keys(target, wanted, keys).join(wanted, list(keys), "left_semi")
 
 
-def absent_rows(
-    target: DataFrame, rows: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    """The ``rows`` that an insert-only merge adds: the first by ``order`` of each absent key."""
-    offered = first_per_key(rows.where(~_has_null(keys)), keys, order)
-    absent = offered.join(_stored_keys(target, rows, keys), list(keys), "left_anti")
-    return absent.select(*rows.columns).unionByName(rows.where(_has_null(keys)))
-
-
 def insert_if_absent(
     target: DataFrame, rows: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
-    """Add each absent key once and never update. Returns the merged table and the added rows."""
-    added = absent_rows(target, rows, keys, order)
+    """Add each absent key once, from the first of its ``rows`` by ``order``, and never update.
+
+    Returns the merged table and the added rows, which keep any further columns of ``rows``.
+    """
+    offered = first_per_key(rows.where(~_has_null(keys)), keys, order)
+    absent = offered.join(_stored_keys(target, rows, keys), list(keys), "left_anti")
+    added = absent.select(*rows.columns).unionByName(rows.where(_has_null(keys)))
     return target.unionByName(added.select(*target.columns)), added
 
 
@@ -74,10 +70,11 @@ def effective_changes(
     is_insert = F.col("action") == INSERT
     keyed = changes.where(~_has_null(keys))
     stored = _stored_keys(target, keyed, keys).select(*keys, F.lit(True).alias("_stored"))
-    chained = salted_join(with_previous(keyed, keys, order, ["action"]), stored, keys, "left", keyed)
+    chained = with_previous(keyed, keys, order, ["action"])
     was_present = F.coalesce(F.col("previous.action") == INSERT, F.col("_stored"), F.lit(False))
     return (
-        chained.where(is_insert != was_present)
+        salted_join(chained, stored, keys, "left", like=keyed)
+        .where(is_insert != was_present)
         .select(*changes.columns)
         .unionByName(changes.where(_has_null(keys) & is_insert))
     )

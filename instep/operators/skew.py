@@ -69,7 +69,7 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
         .limit(partitions)
         .select(
             F.struct(*keys).alias(HOT_KEY),
-            F.least(F.col(_PIECES), F.lit(4 * partitions)).cast("int").alias(_PIECES),
+            F.least(F.col(_PIECES), F.lit(4 * partitions)).cast("bigint").alias(_PIECES),
         )
     )
     found = heaviest.toArrow()
@@ -81,7 +81,8 @@ def row_hash(df: DataFrame) -> Column:
 
     It depends on a row's values and its input partition, but not on the order of rows.
     """
-    return F.xxhash64(*df.columns, F.spark_partition_id())
+    hashable = [column for column, kind in df.dtypes if "map<" not in kind]
+    return F.xxhash64(*hashable, F.spark_partition_id())
 
 
 def _salt(
@@ -95,7 +96,7 @@ def _salt(
 
     pieces = F.coalesce(F.col(_PIECES), F.lit(1))
     return (
-        with_salt(split, F.pmod(row_hash(split), pieces).cast("int")),
+        with_salt(split, F.when(pieces > 1, F.pmod(row_hash(split), pieces)).otherwise(0)),
         with_salt(copied, F.explode(F.sequence(F.lit(0), pieces - 1))),
     )
 

@@ -57,9 +57,6 @@ def levels_in_force(rows: DataFrame, levels: DataFrame, how: str = "inner") -> D
     Adds the ``term_code_eff`` from which the level applies and the number of ``level_rows``
     that say so.
     """
-    distinct = (
-        prefilter(levels, rows, ["person_id"])
-        .groupBy("person_id", "term_code_eff", "level_code")
-        .agg(F.count("*").alias("level_rows"))
+    return asof_join(
+        rows, levels, ["person_id"], "term_code", "term_code_eff", how, count_as="level_rows"
     )
-    return asof_join(rows, distinct, ["person_id"], "term_code", "term_code_eff", how)

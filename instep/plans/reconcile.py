@@ -20,7 +20,7 @@ from instep.functions.text import trimmed
 from instep.operators.checks import DELETE, INSERT, Check, label_failures
 from instep.operators.skew import salted_join
 from instep.operators.versions import latest_version
-from instep.sources.scratch import materialize, write_table
+from instep.sources.scratch import materialize
 
 Expression = Callable[[Column], Column]
 
@@ -34,7 +34,7 @@ class SyncSpec:
         version: The source column whose highest value in a group marks the version in force.
         value: The source column that the target reflects.
         text: The target column that reflects it. A row where it is null is never deleted.
-        match: The target columns by which changes are logged and counted.
+        match: The target columns by which changes are logged, including ``keys`` and ``text``.
         render: Turns a source value into a payload.
         extract: Turns a target text into a payload; null must stay null.
         compose: Turns a payload into the text of a new row; by default they are the same.
@@ -62,73 +62,78 @@ class SyncSpec:
 
 @dataclass(frozen=True)
 class Ledger:
-    """Every row that a run removes or tries to add. Logs, totals and the journal derive from it.
+    """One row per key that a run deletes or tries to insert. Logs and totals derive from it.
 
-    ``rows`` has the target's columns, any labels, and ``action``, ``attempts``,
-    ``failed_check`` and ``error``.
+    Besides the target's columns and any labels, ``rows`` has:
+
+    * ``action``: ``Delete`` or ``Insert``. Of a delete, only the ``match`` columns are filled.
+    * ``copies``: how many rows a delete removes. They count as one change.
+    * ``attempts``: how often an insert is tried. Each failed attempt counts as an error.
+    * ``failed_check`` and ``error``: why an insert is rejected, or null.
     """
 
     rows: DataFrame
     match: tuple[str, ...]
 
     @property
-    def applied(self) -> DataFrame:
-        return self.rows.where(F.col("failed_check").isNull())
-
-    @property
-    def rejects(self) -> DataFrame:
-        return self.rows.where(F.col("failed_check").isNotNull())
-
-    @property
-    def removed(self) -> DataFrame:
-        return self.applied.where(F.col("action") == DELETE)
+    def inserts(self) -> DataFrame:
+        """The added rows and the rejected ones."""
+        return self.rows.where(F.col("action") == INSERT)
 
     @property
     def added(self) -> DataFrame:
-        return self.applied.where(F.col("action") == INSERT)
+        return self.inserts.where(F.col("failed_check").isNull())
 
     @property
-    def inserts(self) -> DataFrame:
-        """The added rows and the rejected ones."""
-        return self.rows.where(F.col("action") == INSERT)
+    def rejects(self) -> DataFrame:
+        return self.inserts.where(F.col("failed_check").isNotNull())
 
     def change_log(self, *labels: str) -> DataFrame:
-        """One row per change. Removing several copies of a key is one change."""
-        return self.applied.select("action", *self.match, *labels).distinct()
+        """The ``action`` and key of each change that takes effect."""
+        applied = self.rows.where(F.col("failed_check").isNull())
+        return applied.select("action", *self.match, *labels)
 
     def control_totals(self) -> DataFrame:
-        """One row: ``inserted``, ``deleted``, ``errors`` (per attempt) and ``processed``."""
+        """One row: ``inserted``, ``deleted``, ``errors`` and ``processed``; zeros if idle."""
         failed = F.col("failed_check").isNotNull()
-        changes = self.rows.groupBy("action", *self.match, "failed_check").agg(
-            F.sum("attempts").alias("attempts")
-        )
-        return changes.agg(
+        return self.rows.agg(
             F.count_if(~failed & (F.col("action") == INSERT)).alias("inserted"),
-            F.count_if(~failed & (F.col("action") == DELETE)).alias("deleted"),
+            F.count_if(F.col("action") == DELETE).alias("deleted"),
             F.coalesce(F.sum(F.when(failed, F.col("attempts"))), F.lit(0)).alias("errors"),
-        ).withColumn("processed", F.col("inserted") + F.col("deleted"))
+            F.count_if(~failed).alias("processed"),
+        )
 
 
 @dataclass(frozen=True)
 class Reconciliation:
-    """The outcome of :func:`reconcile`: the target rows that stay, and the ledger of the rest."""
+    """The outcome of :func:`reconcile`: the target rows that stay and go, and the ledger."""
 
     kept: DataFrame
+    removed: DataFrame
     ledger: Ledger
 
+    @property
+    def added(self) -> DataFrame:
+        return self.ledger.added.select(*self.kept.columns)
+
     @property
     def table(self) -> DataFrame:
         """The target as it would be afterwards."""
-        return self.kept.unionByName(self.ledger.added.select(*self.kept.columns))
+        return self.kept.unionByName(self.added)
+
+    def undo_journal(self) -> DataFrame:
+        """Each complete row to ``restore`` or ``remove`` to get back, with its ``copies``."""
+        restore = self.removed.groupBy(F.lit("restore").alias("undo"), *self.removed.columns)
+        remove = self.added.select(F.lit("remove"), "*", F.lit(1))
+        return restore.agg(F.count("*").alias("copies")).union(remove)
 
     def keeping(self, untouched: DataFrame) -> Reconciliation:
         """Carry over target rows that were not subject to the run."""
         return replace(self, kept=self.kept.unionByName(untouched))
 
-    def stored(self, path: str | None = None) -> Reconciliation:
-        """Write the ledger, to ``path`` or a scratch table, before deriving several outputs."""
-        rows = materialize(self.ledger.rows) if path is None else write_table(self.ledger.rows, path)
-        return replace(self, ledger=replace(self.ledger, rows=rows))
+    def stored(self, store: Callable[[DataFrame], DataFrame] = materialize) -> Reconciliation:
+        """Compute the ledger once, before several outputs are derived from it."""
+        return replace(self, ledger=replace(self.ledger, rows=store(self.ledger.rows)))
 
 
 def group_verdicts(source: DataFrame, target: DataFrame, spec: SyncSpec) -> DataFrame:
@@ -215,20 +220,25 @@ def reconcile(
     labels = []
     if eligible is not None:
         labels = [column for column in eligible.columns if column not in spec.keys]
-        verdicts = verdicts.join(eligible, [key for key in spec.keys if key in eligible.columns])
+        shared = [key for key in spec.keys if key in eligible.columns]
+        verdicts = salted_join(verdicts, eligible, shared, like=target)
     verdicts = materialize(verdicts)
 
     kept, removed = _delete_phase(target, verdicts.where("stale"), spec, labels)
-    inserts = _insert_phase(verdicts.where("needed"), spec, labels, complete)
-    inserts = label_failures(inserts.select(*removed.columns), checks)
-    rows = removed.unionByName(inserts, allowMissingColumns=True)
-    return Reconciliation(kept, Ledger(rows, spec.match))
+    deletes = removed.groupBy(F.lit(DELETE).alias("action"), *spec.match, *labels).agg(
+        F.count("*").alias("copies")
+    )
+    inserts = _insert_phase(verdicts.where("needed"), spec, labels, complete).select(
+        F.lit(INSERT).alias("action"), *target.columns, *labels, "attempts"
+    )
+    rows = deletes.unionByName(label_failures(inserts, checks), allowMissingColumns=True)
+    return Reconciliation(kept, removed.select(*target.columns), Ledger(rows, spec.match))
 
 
 def _delete_phase(
     target: DataFrame, stale: DataFrame, spec: SyncSpec, labels: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
-    """Split the target into the rows that stay and the ledger entries of those that go."""
+    """Split the target into the rows that stay and, with their labels, those that go."""
     text, rows, on = F.col(spec.text), target, list(spec.keys)
     if not spec.whole_group:
         # Inside a struct, a null payload equals a null payload.
@@ -240,13 +250,10 @@ def _delete_phase(
     goes = F.col("stale").isNotNull() & text.isNotNull()
     if spec.deletable:
         goes &= spec.deletable(text).eqNullSafe(True)
-    removed = marked.where(goes).select(
-        F.lit(DELETE).alias("action"),
-        *target.columns,
-        *labels,
-        F.lit(1).cast("bigint").alias("attempts"),
+    return (
+        marked.where(~goes).select(*target.columns),
+        marked.where(goes).select(*target.columns, *labels),
     )
-    return marked.where(~goes).select(*target.columns), removed
 
 
 def _insert_phase(
@@ -263,4 +270,4 @@ def _insert_phase(
         *labels,
         F.col("versions").alias("attempts"),
     )
-    return (complete(missing) if complete else missing).withColumn("action", F.lit(INSERT))
+    return complete(missing) if complete else missing

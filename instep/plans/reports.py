@@ -1,7 +1,7 @@
 """The fixed-width reports of a run: its changes, its errors and its control totals.
 
-A report is an unordered DataFrame of lines that carry their sort keys. Reports can therefore be
-combined freely, and are sorted once, when they are numbered or written.
+A report is an unordered DataFrame with one entry per line. Reports can therefore be combined
+freely. They are sorted once, when they are numbered or written, and only then padded into lines.
 """
 
 from __future__ import annotations
@@ -58,7 +58,7 @@ def change_order() -> list[Column]:
     ]
 
 
-def line_order() -> list[Column]:
+def _line_order() -> list[Column]:
     return [F.asc("section"), F.asc("block"), *change_order()]
 
 
@@ -73,7 +73,13 @@ def combined(*reports: DataFrame) -> DataFrame:
 
 def numbered(report: DataFrame) -> DataFrame:
     """A report as ``section``, ``line_no`` and ``line``."""
-    return number_rows(report, line_order(), "line_no").select("section", "line_no", "line")
+    entries = number_rows(report, _line_order(), "line_no")
+    return entries.select("section", "line_no", _line().alias("line"))
+
+
+def sorted_lines(report: DataFrame) -> DataFrame:
+    """A report's lines in order, ready to be written."""
+    return report.orderBy(*_line_order()).select(_line().alias("line"))
 
 
 def _fixed_lines(
@@ -86,6 +92,18 @@ def _fixed_lines(
         (F.col("block") + first_block).alias("block"),
         *(F.lit(None).cast(kind).alias(column) for column, kind in _SORT_TYPES.items()),
         "line",
+        F.lit(None).cast("string").alias("error"),
+    )
+
+
+def _body(rows: DataFrame, section: int, error: Column) -> DataFrame:
+    """One entry per row, whose line is made from its fields later."""
+    return rows.select(
+        F.lit(section).alias("section"),
+        F.lit(_BODY).alias("block"),
+        *_SORT_TYPES,
+        F.lit(None).cast("string").alias("line"),
+        error.alias("error"),
     )
 
 
@@ -96,15 +114,10 @@ def _field(column: str, width: int) -> Column:
     return F.rpad(value, width, " ")
 
 
-def _body_lines(rows: DataFrame, section: int, *trailing: Column) -> DataFrame:
-    """One line per row. A null that is not spelt out takes no width."""
-    line = F.concat_ws("", *(_field(column, width) for column, _, width in FIELDS), *trailing)
-    return rows.select(
-        F.lit(section).alias("section"),
-        F.lit(_BODY).alias("block"),
-        *_SORT_TYPES,
-        line.alias("line"),
-    )
+def _line() -> Column:
+    """An entry's text. A null field that is not spelt out takes no width."""
+    fields = [_field(column, width) for column, _, width in FIELDS]
+    return F.coalesce("line", F.concat_ws("", *fields, F.substring("error", 1, ERROR_LENGTH)))
 
 
 def _labelled(label: str, value: Column) -> Column:
@@ -122,7 +135,7 @@ def detail_report(changes: DataFrame, totals: DataFrame, run: Run) -> DataFrame:
     ]
     return combined(
         _fixed_lines(totals, DETAIL_SECTION, opening).where(F.col("line").isNotNull()),
-        _body_lines(changes, DETAIL_SECTION),
+        _body(changes, DETAIL_SECTION, error=F.lit(None)),
     )
 
 
@@ -132,7 +145,7 @@ def error_report(failures: DataFrame, totals: DataFrame) -> DataFrame:
     title = "The following records have errors:".ljust(RULE_WIDTH, "-")
     return combined(
         _fixed_lines(with_errors, ERROR_SECTION, [title]),
-        _body_lines(failures, ERROR_SECTION, F.substring("error", 1, ERROR_LENGTH)),
+        _body(failures, ERROR_SECTION, error=F.col("error")),
         _fixed_lines(with_errors, ERROR_SECTION, [RULE], _CLOSING),
     )
 

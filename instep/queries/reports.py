@@ -8,6 +8,8 @@ from instep.operators.ordering import systematic_sample
 from instep.plans import reports
 from instep.plans.comments import failed_attempts, named_changes, plan_sync
 from instep.queries.common import RUN, sync_inputs
+from instep.sources import listing
+from instep.sources.scratch import work_folder
 
 SAMPLE_STEP = 100
 
@@ -25,9 +27,19 @@ def order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detail_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fixed-width report of a run's changes."""
+    return reports.numbered(_detail_entries(spark, data_dir))
+
+
+def write_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the detail report as text files, to hand out before a run, and read them back."""
+    folder = work_folder(spark, "detail-report")
+    listing.write_report(reports.sorted_lines(_detail_entries(spark, data_dir)), folder)
+    return listing.read_report(spark, folder)
+
+
+def _detail_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = plan_sync(sync_inputs(spark, data_dir), RUN, named=True).stored().ledger
-    report = reports.detail_report(named_changes(ledger), ledger.control_totals(), RUN)
-    return reports.numbered(report)
+    return reports.detail_report(named_changes(ledger), ledger.control_totals(), RUN)
 
 
 def error_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import reduce
@@ -11,11 +12,12 @@ from pyspark.sql import functions as F
 
 from instep.functions.dates import local_time
 from instep.functions.text import audit_user, trimmed
+from instep.jobs import sync
 from instep.jobs.backfill import run_backfill
 from instep.jobs.incremental import run_incremental
 from instep.jobs.pairs import sync_order_status
 from instep.jobs.sync import SyncJob
-from instep.jobs.undo import undo_journal, undo_run
+from instep.jobs.undo import undo_run
 from instep.operators.diff import count_sides, table_diff
 from instep.plans.comments import CAUTIOUS_SYNC, NAMED_COMMENT, lookup_checks, named_changes
 from instep.plans.run import Mode, Run, latest_run_number
@@ -53,6 +55,14 @@ def sync_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.log.read_listing(run)
 
 
+def run_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start the latest update run as a scheduler would, and return its recorded totals."""
+    tables, folder = Tables.in_folder(spark, data_dir), work_folder(spark, "sync")
+    number = latest_run_number(tables.require(*SYNC_INPUTS), Mode.UPDATE)
+    record = sync.run_job(tables, folder, number, posixpath.join(folder, "listings"), RUN.user)
+    return record.totals.select(F.lit(number).cast("bigint").alias("run_no"), "*")
+
+
 def sync_error_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the valid changes, and return the quarantine: one row per failed insert attempt."""
     record = new_sync_job(spark, data_dir).execute(RUN, Mode.UPDATE)
@@ -113,7 +123,8 @@ def publish_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sync_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync only the person-terms touched since the mark, and return the changes."""
-    return run_incremental(new_sync_job(spark, data_dir), RUN, FIRST_MARK).ledger.change_log()
+    job = new_sync_job(spark, data_dir)
+    return run_incremental(job, RUN, Mode.UPDATE, FIRST_MARK).ledger.change_log()
 
 
 def sync_legacy_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,11 +148,11 @@ def sync_withdrawal_comments_only(spark: SparkSession, data_dir: str) -> DataFra
 
 def sync_undo_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a run, roll it back, and return the journal that did so."""
-    job = new_sync_job(spark, data_dir)
+    job = new_sync_job(spark, data_dir, journal=True)
     record = job.execute(RUN, Mode.UPDATE)
     if job.target.head().version:
         undo_run(job, RUN)
-    return undo_journal(record.ledger)
+    return record.journal
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -138,7 +138,7 @@ def insert_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stamp_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete rows that a run would add, stamped with its user and start time."""
-    return sync.plan_sync(sync_inputs(spark, data_dir), RUN).ledger.added.select(*COMMENTS.columns)
+    return sync.plan_sync(sync_inputs(spark, data_dir), RUN).added
 
 
 def change_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,27 +16,28 @@ def unique_name(stem: str) -> str:
 
 
 class Files:
-    """Hadoop file system calls with the session's configuration. Table data never passes here."""
+    """Hadoop file system calls for metadata. Table data never passes through here."""
 
     def __init__(self, spark: SparkSession):
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         self._configuration = spark._jsc.hadoopConfiguration()
 
-    def _resolve(self, path: str):
+    def resolve(self, path: str):
+        """The file system that a path belongs to, and the path in its terms."""
         resolved = self._path_class(path)
         return resolved.getFileSystem(self._configuration), resolved
 
     def exists(self, path: str) -> bool:
-        system, resolved = self._resolve(path)
+        system, resolved = self.resolve(path)
         return system.exists(resolved)
 
     def is_file(self, path: str) -> bool:
-        system, resolved = self._resolve(path)
+        system, resolved = self.resolve(path)
         return system.exists(resolved) and system.getFileStatus(resolved).isFile()
 
     def names(self, folder: str) -> list[str]:
         """The folder's entries in order, without those that Spark hides; none if it is absent."""
-        system, resolved = self._resolve(folder)
+        system, resolved = self.resolve(folder)
         if not system.exists(resolved):
             return []
         names = (status.getPath().getName() for status in system.listStatus(resolved))
@@ -44,7 +45,7 @@ class Files:
 
     def reveal(self, hidden: str, path: str) -> None:
         """Give a finished file or folder its final name in one step. Never replaces anything."""
-        system, resolved = self._resolve(path)
+        system, resolved = self.resolve(path)
         if system.exists(resolved):
             raise FileExistsError(path)
         if not system.rename(self._path_class(hidden), resolved):
@@ -53,7 +54,7 @@ class Files:
     def create_json(self, path: str, content: Any) -> None:
         """Create a file that appears whole or not at all; fails if it already exists."""
         hidden = posixpath.join(posixpath.dirname(path), unique_name("_unfinished"))
-        system, resolved = self._resolve(hidden)
+        system, resolved = self.resolve(hidden)
         stream = system.create(resolved, False)
         try:
             stream.write(json.dumps(content, indent=1).encode())
@@ -62,17 +63,23 @@ class Files:
         self.reveal(hidden, path)
 
     def read_json(self, path: str) -> Any:
-        system, resolved = self._resolve(path)
+        system, resolved = self.resolve(path)
         stream = system.open(resolved)
         try:
             return json.loads(stream.readAllBytes())
         finally:
             stream.close()
 
-    def temporary_folder(self, parent: str) -> str:
-        """Make a new folder under ``parent`` that is removed when the application ends."""
-        path = posixpath.join(parent, unique_name("scratch"))
-        system, resolved = self._resolve(path)
-        system.mkdirs(resolved)
-        system.deleteOnExit(resolved)
-        return path
+
+class TemporaryFolder:
+    """A new folder under ``parent``. It goes when the application ends, if not removed before."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = posixpath.join(parent, unique_name("scratch"))
+        self._system, self._own_folder = Files(spark).resolve(self.path)
+        self._system.mkdirs(self._own_folder)
+        self._system.deleteOnExit(self._own_folder)
+
+    def remove(self) -> None:
+        self._system.cancelDeleteOnExit(self._own_folder)
+        self._system.delete(self._own_folder, True)

@@ -5,20 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from instep.operators.ordering import Order, number_ranges
+from instep.operators.ordering import number_ranges
 from instep.sources.scratch import materialize
 
-_TRAILING_SPACES = r"(?<! ) ++(?=\n|\z)"
 
-
-def write_report(lines: DataFrame, order: Order, path: str) -> None:
-    """Write the ``line`` column, sorted by ``order``, to a new folder.
+def write_report(lines: DataFrame, path: str) -> None:
+    """Write the ``line`` column of a sorted DataFrame to a new folder, one part per range.
 
     Lines lose their trailing spaces, and a line feed inside a value starts a new line.
     """
-    lines.orderBy(*order).select(F.regexp_replace("line", _TRAILING_SPACES, "")).write.text(
-        path, lineSep="\n"
-    )
+    line = F.col("line")
+    text = F.when(line.contains("\n"), F.regexp_replace(line, " +\n", "\n")).otherwise(line)
+    lines.select(F.rtrim(text)).write.text(path, lineSep="\n")
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import posixpath
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from instep.sources.files import Files, unique_name
+from instep.sources.files import TemporaryFolder, unique_name
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_open_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -50,5 +55,17 @@ def materialize(df: DataFrame) -> DataFrame:
     Spark learns its true size before it plans the next join.
     """
     spark = df.sparkSession
-    folder = Files(spark).temporary_folder(shared_folder(spark))
-    return write_table(df, posixpath.join(folder, "rows"))
+    folder = _open_scope.get() or TemporaryFolder(spark, shared_folder(spark))
+    return write_table(df, posixpath.join(folder.path, unique_name("rows")))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free what the enclosed work materializes as soon as it is done, instead of at exit."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    token = _open_scope.set(folder)
+    try:
+        yield
+    finally:
+        _open_scope.reset(token)
+        folder.remove()

@@ -78,6 +78,13 @@ class SnapshotTable:
     def read(self) -> DataFrame:
         return self.head().read()
 
+    def superseded_folders(self, versions_to_keep: int) -> list[str]:
+        """The data folders that only older versions use, for a retention policy to clear away."""
+        history = list(self.history())
+        kept, older = history[: max(versions_to_keep, 1)], history[max(versions_to_keep, 1) :]
+        unused = {f for s in older for f in s.folders} - {f for s in kept for f in s.folders}
+        return [posixpath.join(self.data_folder, folder) for folder in sorted(unused)]
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -105,8 +112,9 @@ class Snapshot:
         if not folders:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
             return spark.range(0).select(*nulls).limit(0)
-        paths = [posixpath.join(root, folder) for folder in folders]
-        reader = spark.read.schema(schema).option("basePath", root).option("__globPaths__", False)
+        # Spark escapes all pattern characters in folder names but this one.
+        paths = [posixpath.join(root, folder.replace("}", r"\}")) for folder in folders]
+        reader = spark.read.schema(schema).option("basePath", root)
         return reader.parquet(*paths).select(*schema.names)
 
     def partitions_of(self, df: DataFrame) -> list[Any]:

@@ -7,9 +7,7 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from instep.functions.text import empty_to_null
 from instep.session import concurrently
 from instep.sources.schemas import TableSchema
 
@@ -32,8 +30,8 @@ def open_source(spark: SparkSession, source: Source) -> DataFrame:
     return spark.read.parquet(source) if "/" in source else spark.table(source)
 
 
-def declared_columns(df: DataFrame, schema: TableSchema) -> DataFrame:
-    """Select the declared columns, refusing a table where one is absent or of another type."""
+def check_schema(df: DataFrame, schema: TableSchema) -> None:
+    """Refuse a table in which a declared column is absent or of another type."""
     found = {column.lower(): kind for column, kind in df.dtypes}
     problems = [
         f"{schema.name}.{column} is {found.get(column, 'absent')}, expected {kind}"
@@ -42,13 +40,20 @@ def declared_columns(df: DataFrame, schema: TableSchema) -> DataFrame:
     ]
     if problems:
         raise SchemaMismatch("; ".join(problems))
-    return df.select(*schema.columns)
+
+
+def declared_columns(df: DataFrame, schema: TableSchema) -> DataFrame:
+    check_schema(df, schema)
+    return df.selectExpr(*schema.columns)
 
 
 def empty_strings_to_null(df: DataFrame) -> DataFrame:
     """Extracts hold both empty strings and nulls; to the source database they are the same."""
-    return df.withColumns(
-        {column: empty_to_null(F.col(column)) for column, kind in df.dtypes if kind == "string"}
+    return df.selectExpr(
+        *(
+            f"nullif(`{column}`, '') AS `{column}`" if kind == "string" else f"`{column}`"
+            for column, kind in df.dtypes
+        )
     )
 
 
@@ -98,7 +103,10 @@ class Tables:
 
     def require(self, *schemas: TableSchema) -> Tables:
         """Open the tables side by side, and refuse any mismatch before work starts."""
-        concurrently(self.spark, *(partial(self.as_stored, schema) for schema in schemas))
+        unopened = {schema.name for schema in schemas} - self._opened.keys()
+        concurrently(self.spark, *(partial(self._open, name) for name in unopened))
+        for schema in schemas:
+            check_schema(self._open(schema.name), schema)
         return self
 
     def as_stored(self, schema: TableSchema) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from instep.sources.files import Files
 from instep.sources.schemas import TableSchema
-from instep.sources.scratch import materialize
+from instep.sources.scratch import materialize, scratch_scope
 from instep.sources.snapshots import Draft, Snapshot, SnapshotTable, distinct_values
 
 MAX_BATCH_BYTES = 64 * 2**30
@@ -31,11 +31,12 @@ def read_feed(
     spark: SparkSession, path: str, schema: TableSchema, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
     """Stream a Parquet folder as files arrive in it, or a single file, with a declared schema."""
-    parent, name = posixpath.split(path.rstrip("/"))
-    # Spark takes a plain path for a folder; only as a pattern may it also name one file.
-    pattern = posixpath.join(parent, f"{{{name}}}")
+    if Files(spark).is_file(path):
+        # Spark takes a plain path for a folder; only a pattern may name a single file.
+        parent, name = posixpath.split(path)
+        path = posixpath.join(parent, "{" + name + "}")
     reader = spark.readStream.schema(schema.ddl).option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.parquet(pattern if Files(spark).is_file(path) else path)
+    return reader.parquet(path)
 
 
 class BatchTable:
@@ -139,4 +140,5 @@ class FeedJob(ABC):
         return self
 
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
-        self.store(materialize(self.reduce(batch)), batch_id)
+        with scratch_scope(self.spark):
+            self.store(materialize(self.reduce(batch)), batch_id)
