@@ -7,9 +7,8 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# How dates and times are written: 05-Mar-2015 and 05-Mar-2015 01:04:05 PM.
+# How dates are written: 05-Mar-2015.
 DATE_FORMAT = "dd-MMM-yyyy"
-TIME_FORMAT = "dd-MMM-yyyy hh:mm:ss a"
 MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
 _DATE_SHAPE = r"\A[0-9]{2}-[A-Za-z]{3}-[0-9]{4}\z"
@@ -21,9 +20,10 @@ def date_text(date: Column) -> Column:
     return F.date_format(date, DATE_FORMAT)
 
 
-def time_text(time: Column) -> Column:
-    """Write a time like ``05-Mar-2015 01:04:05 PM``."""
-    return F.date_format(time, TIME_FORMAT)
+def time_text(time: datetime) -> str:
+    """Write a run's start or end like ``05-Mar-2015 01:04:05 PM``, whatever the locale."""
+    month, half = MONTHS[time.month - 1].title(), "AM" if time.hour < 12 else "PM"
+    return f"{time:%d}-{month}-{time:%Y %I:%M:%S} {half}"
 
 
 def is_date_shaped(text: Column) -> Column:

@@ -75,6 +75,10 @@ class Ledger:
     rows: DataFrame
     match: tuple[str, ...]
 
+    @property
+    def deletes(self) -> DataFrame:
+        return self.rows.where(F.col("action") == DELETE)
+
     @property
     def inserts(self) -> DataFrame:
         """The added rows and the rejected ones."""

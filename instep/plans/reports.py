@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from instep.functions.dates import local_time, time_text
+from instep.functions.dates import time_text
 from instep.operators.ordering import number_rows
 from instep.plans.run import Run
 
@@ -120,8 +120,8 @@ def _line() -> Column:
     return F.coalesce("line", F.concat_ws("", *fields, F.substring("error", 1, ERROR_LENGTH)))
 
 
-def _labelled(label: str, value: Column) -> Column:
-    return F.concat_ws("", F.lit(label), value.cast("string"))
+def _labelled(label: str, value: Column | str) -> Column:
+    return F.concat_ws("", F.lit(label), F.lit(value).cast("string"))
 
 
 def detail_report(changes: DataFrame, totals: DataFrame, run: Run) -> DataFrame:
@@ -153,10 +153,10 @@ def error_report(failures: DataFrame, totals: DataFrame) -> DataFrame:
 def control_report(totals: DataFrame, run: Run, verbose: bool = False) -> DataFrame:
     """The footer that an operator signs off. ``verbose`` puts the duration and each count first."""
     ended = run.end_time()
-    start, end = time_text(local_time(run.started)), time_text(local_time(ended))
+    start, end = time_text(run.started), time_text(ended)
     seconds = Decimal(f"{(ended - run.started).total_seconds():.2f}").normalize()
     figures = {
-        "Total Time Consumed in seconds:": F.lit(f"{seconds:f}"),
+        "Total Time Consumed in seconds:": f"{seconds:f}",
         "Started at:": start,
         "Finished at:": end,
         "Total Records Inserted:": F.col("inserted"),
@@ -173,8 +173,8 @@ def control_report(totals: DataFrame, run: Run, verbose: bool = False) -> DataFr
         f"JOB RUN: {run.number}",
         _labelled("Processed: ", F.col("processed")),
         _labelled("Errors: ", F.col("errors")),
-        _labelled(f"{run.job} Started at: ", start),
-        _labelled(f"{run.job} Ended at: ", end),
+        f"{run.job} Started at: {start}",
+        f"{run.job} Ended at: {end}",
     ]
     return _fixed_lines(totals, CONTROL_SECTION, details + footer if verbose else footer)
 
