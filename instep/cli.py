@@ -51,6 +51,8 @@ def _run(args: argparse.Namespace) -> Run:
 
 def _job(spark: SparkSession, args: argparse.Namespace, **options: Any) -> SyncJob:
     tables = (Tables.in_catalog if args.catalog else Tables.in_folder)(spark, args.inputs)
+    for name, _, source in (text.partition("=") for text in args.table):
+        tables = tables.replacing(name, source)
     return SyncJob.in_folder(
         tables,
         args.store,
@@ -145,6 +147,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--cautious", action="store_true", help="spare unrelated and correct comments")
     stored.add_argument("--inputs", required=True, help="folder of <table>.parquet inputs")
     stored.add_argument("--catalog", action="store_true", help="--inputs is a catalog namespace")
+    stored.add_argument(
+        "--table",
+        action="append",
+        default=[],
+        metavar="NAME=SOURCE",
+        help="take one input from another path or catalog table",
+    )
     stored.add_argument("--store", required=True, help="folder of the target and the run records")
     stored.add_argument("--by-term", action="store_true", help="store a new target by term")
     stored.add_argument("--check-lookups", action="store_true", help="refuse unknown codes")

@@ -70,7 +70,7 @@ class SyncJob:
 
     def tables_at(self, snapshot: Snapshot) -> Tables:
         """The inputs with the comments as of one version of the target."""
-        return self.tables.replacing(COMMENTS, snapshot.read()) if snapshot.version else self.tables
+        return self.tables.replacing(COMMENTS.name, snapshot.read()) if snapshot.version else self.tables
 
     def comments(self) -> DataFrame:
         """The comments as readers see them now."""
@@ -113,11 +113,9 @@ class SyncJob:
         with self.log.listing_failures(run), scratch_scope(self.tables.spark):
             head = head or self.target.head()
             inputs = SyncInputs.read(self.tables_at(head), self.terms)
-            if only is not None:
-                inputs = inputs.limited_to(only)
             record = self.log.new_record(run)
             plan = record.store_ledger(
-                plan_sync(inputs, run, self.spec, self.checks, named=self.log.lists_runs)
+                plan_sync(inputs, run, self.spec, self.checks, named=self.log.lists_runs, only=only)
             )
             outputs = [
                 lambda: draft_snapshot(head, plan, mode),

@@ -84,7 +84,7 @@ class SyncInputs:
     comments: DataFrame
     identities: DataFrame
     levels: DataFrame
-    untouched: DataFrame
+    untouched: DataFrame | None = None
 
     @classmethod
     def read(cls, tables: Tables, terms: Terms = CURRENT_TERMS) -> SyncInputs:
@@ -94,20 +94,6 @@ class SyncInputs:
             untouched=tables.read(schemas.COMMENTS, ~terms.contain()),
         )
 
-    def limited_to(self, person_terms: DataFrame) -> SyncInputs:
-        """Work only on some distinct person-terms, with all their rows."""
-
-        def rows_of(df: DataFrame, how: str) -> DataFrame:
-            return salted_join(df, person_terms, PERSON_TERM, how).select(*df.columns)
-
-        return SyncInputs(
-            rows_of(self.withdrawals, "left_semi"),
-            rows_of(self.comments, "left_semi"),
-            prefilter(self.identities, person_terms, ["person_id"]),
-            self.levels,
-            self.untouched.unionByName(rows_of(self.comments, "left_anti")),
-        )
-
 
 def expected_state(withdrawals: DataFrame) -> DataFrame:
     """What the comments should say: each person-term's latest date, written as ``payload``."""
@@ -149,12 +135,13 @@ def plan_sync(
     spec: SyncSpec = REGULAR_SYNC,
     checks: Sequence[Check] = (),
     named: bool = False,
+    only: DataFrame | None = None,
 ) -> Reconciliation:
     """Plan a sync of the comments of all persons who have a current identity.
 
     A missing comment is inserted once at each level in force; without any it is silently left
     out. ``checks`` apply after the target's own not-null rules. ``named`` puts each person's id
-    and name into the ledger, as reports need them.
+    and name into the ledger, as reports need them. ``only`` limits the run to some person-terms.
     """
 
     def complete(missing: DataFrame) -> DataFrame:
@@ -162,10 +149,19 @@ def plan_sync(
         rows = levels_in_force(missing, inputs.levels).withColumn("attempts", attempts)
         return stamp_audit(rows, local_time(run.started), F.lit(run.user))
 
-    people = current_people(inputs.identities, named)
-    checks = (*NOT_NULL_CHECKS, *checks)
-    plan = reconcile(inputs.withdrawals, inputs.comments, spec, people, complete, checks)
-    return plan.keeping(inputs.untouched)
+    identities = inputs.identities
+    if only is not None:
+        identities = prefilter(identities, only, ["person_id"])
+    plan = reconcile(
+        inputs.withdrawals,
+        inputs.comments,
+        spec,
+        eligible=current_people(identities, named),
+        complete=complete,
+        checks=(*NOT_NULL_CHECKS, *checks),
+        only=only,
+    )
+    return plan if inputs.untouched is None else plan.keeping(inputs.untouched)
 
 
 def named_changes(ledger: Ledger) -> DataFrame:

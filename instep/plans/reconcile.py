@@ -208,6 +208,7 @@ def reconcile(
     eligible: DataFrame | None = None,
     complete: Callable[[DataFrame], DataFrame] | None = None,
     checks: Sequence[Check] = (),
+    only: DataFrame | None = None,
 ) -> Reconciliation:
     """Work out how ``target`` has to change to reflect ``source``. Neither table is touched.
 
@@ -218,9 +219,13 @@ def reconcile(
             row, turn it into several, or scale its ``attempts``, which start as the group's
             number of source versions.
         checks: Constraints on inserts. A row that fails one is rejected; the rest go ahead.
+        only: The distinct keys of the groups to compare. All others are taken to be in step.
     """
+    compared = [source, target]
+    if only is not None:
+        compared = [salted_join(table, only, spec.keys, "left_semi") for table in compared]
     judge = group_verdicts if spec.whole_group else payload_verdicts
-    verdicts = judge(source, target, spec).where(F.col("stale") | F.col("needed"))
+    verdicts = judge(*compared, spec).where(F.col("stale") | F.col("needed"))
     labels = []
     if eligible is not None:
         labels = [column for column in eligible.columns if column not in spec.keys]

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import dataclasses
 import posixpath
+from bisect import bisect_left
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 from typing import Any
@@ -54,11 +55,10 @@ class SnapshotTable:
         self.partition_by = partition_by
         self.files = Files(spark)
         self.data_folder = posixpath.join(path, "data")
-        self._versions_folder = posixpath.join(path, "versions")
         self._schema = schema
 
     def version_file(self, version: int) -> str:
-        return posixpath.join(self._versions_folder, f"{version:010d}.json")
+        return posixpath.join(self.path, "versions", f"{version:010d}.json")
 
     def at(self, version: int) -> Snapshot:
         """A published version. Version 0 is the table before anything was published."""
@@ -67,9 +67,15 @@ class SnapshotTable:
         return Snapshot(self, version, **self.files.read_json(self.version_file(version)))
 
     def head(self) -> Snapshot:
-        """The version that readers see now."""
-        names = self.files.names(self._versions_folder)
-        return self.at(int(names[-1].removesuffix(".json")) if names else 0)
+        """The version that readers see now. Versions have no gaps, so a search finds the last."""
+
+        def is_absent(version: int) -> bool:
+            return not self.files.exists(self.version_file(version))
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        return self.at(bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_absent) - 1)
 
     def history(self) -> Iterator[Snapshot]:
         """The published versions, newest first."""

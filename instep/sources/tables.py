@@ -92,9 +92,9 @@ class Tables:
         """A path, a catalog name or a DataFrame for each table."""
         return cls(spark, sources.__getitem__)
 
-    def replacing(self, schema: TableSchema, source: Source) -> Tables:
+    def replacing(self, table: str, source: Source) -> Tables:
         """The same inputs, with one table taken from elsewhere."""
-        return Tables(self.spark, lambda name: source if name == schema.name else self._open(name))
+        return Tables(self.spark, lambda name: source if name == table else self._open(name))
 
     def _open(self, name: str) -> DataFrame:
         if name not in self._opened:

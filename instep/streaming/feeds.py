@@ -1,30 +1,25 @@
-"""What the streaming jobs share: reading a feed, and changing stored tables exactly once.
+"""What the streaming jobs share: reading a feed, and taking it in batch by batch.
 
 No row may be dropped for being late, so no watermark could ever let Spark forget a key. Instead
-of a state store that only grows, the stored tables themselves are the state. Each notes the last
-batch it took in together with its rows, and skips that batch if Spark delivers it again.
+of a state store that only grows on the executors, the stored tables themselves are the state.
 """
 
 from __future__ import annotations
 
 import posixpath
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Sequence
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from instep.sources.files import Files
 from instep.sources.schemas import TableSchema
 from instep.sources.scratch import materialize, scratch_scope
-from instep.sources.snapshots import Draft, Snapshot, SnapshotTable, distinct_values
+from instep.streaming.stores import BatchTable, KeyedTable
 
 MAX_BATCH_BYTES = 64 * 2**30
-TERM_BUCKETS = 32
-
-_BUCKET = "term_bucket"
 
 
 def read_feed(
@@ -39,66 +34,6 @@ def read_feed(
     return reader.parquet(path)
 
 
-class BatchTable:
-    """A snapshot table that each micro-batch changes at most once.
-
-    With ``by_term``, rows are stored in buckets by term. A feed is mostly about the last few
-    terms, so a batch reads and rewrites a few buckets and leaves the rest of history alone.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, by_term: bool = False):
-        self._by_term = by_term
-        self.table = SnapshotTable(spark, path, _BUCKET if by_term else None, schema)
-
-    def read(self, buckets: list[int] | None = None) -> DataFrame:
-        return self.table.head().read(buckets).drop(_BUCKET)
-
-    def read_first(self, buckets: list[int] | None = None) -> DataFrame:
-        """The rows that the table started with."""
-        return self.table.at(1).read(buckets).drop(_BUCKET)
-
-    def start_with(self, rows: DataFrame) -> None:
-        """Give the table its first rows, unless an earlier start has done so."""
-        head = self.table.head()
-        if head.version == 0:
-            head.replace(self._bucketed(rows)).publish()
-
-    def append(self, batch_id: int, rows: DataFrame) -> None:
-        self._once(batch_id, lambda head: head.append(self._bucketed(rows)))
-
-    def rewrite(
-        self,
-        batch_id: int,
-        update: Callable[[DataFrame], DataFrame],
-        buckets: list[int] | None = None,
-    ) -> None:
-        """Replace the stored rows, or only those in ``buckets``, by ``update`` of them."""
-
-        def draft(head: Snapshot) -> Draft:
-            stored = head.read(buckets).drop(_BUCKET)
-            rows = self._bucketed(update(stored).select(*stored.columns))
-            return head.replace(rows) if buckets is None else head.replace_partitions(rows, buckets)
-
-        self._once(batch_id, draft)
-
-    def _once(self, batch_id: int, draft: Callable[[Snapshot], Draft]) -> None:
-        head = self.table.head()
-        if batch_id > head.notes.get("batch", -1):
-            draft(head).publish(batch=batch_id)
-
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
-        return _with_bucket(rows) if self._by_term else rows
-
-
-def _with_bucket(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(_BUCKET, F.pmod(F.hash("term_code"), F.lit(TERM_BUCKETS)))
-
-
-def buckets_of(rows: DataFrame) -> list[int]:
-    """The buckets that hold the terms of ``rows``."""
-    return distinct_values(_with_bucket(rows), _BUCKET)
-
-
 class FeedJob(ABC):
     """A stream and the tables that it maintains in ``folder``. Restart it with the same folder."""
 
@@ -109,8 +44,11 @@ class FeedJob(ABC):
         self.stream = stream
         self.folder = folder
 
-    def table(self, name: str, schema: str, by_term: bool = False) -> BatchTable:
-        return BatchTable(self.spark, posixpath.join(self.folder, name), schema, by_term)
+    def table(self, name: str, schema: str) -> BatchTable:
+        return BatchTable(self.spark, posixpath.join(self.folder, name), schema)
+
+    def keyed_table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
+        return KeyedTable(self.spark, posixpath.join(self.folder, name), schema, keys)
 
     def reduce(self, batch: DataFrame) -> DataFrame:
         """The work on a batch that needs none of the stored tables."""

@@ -11,7 +11,8 @@ from instep.plans.requests import REQUEST_CHECKS, REQUEST_ORDER
 from instep.session import concurrently
 from instep.sources.schemas import COMMENT_KEY, REQUESTS
 from instep.sources.tables import empty_strings_to_null
-from instep.streaming.feeds import BatchTable, FeedJob, buckets_of
+from instep.streaming.feeds import FeedJob
+from instep.streaming.stores import BatchTable, Touched
 
 
 class RequestIntake(FeedJob):
@@ -62,7 +63,7 @@ class RequestedKeys(FeedJob):
         is_insert = (F.col("action") == INSERT).alias("is_present")
         super().__init__(valid.select(*COMMENT_KEY, *REQUEST_ORDER, is_insert).dropna(), folder)
         self._comments = comments
-        self.keys = self.table("keys", self._SCHEMA, by_term=True)
+        self.keys = self.keyed_table("keys", self._SCHEMA, COMMENT_KEY)
 
     def reduce(self, batch: DataFrame) -> DataFrame:
         starting = prefilter(self._comments, batch, COMMENT_KEY).select(
@@ -84,7 +85,9 @@ class RequestedKeys(FeedJob):
         )
 
     def store(self, rows: DataFrame, batch_id: int) -> None:
-        self.keys.rewrite(batch_id, lambda old: self._latest(old.union(rows)), buckets_of(rows))
+        touched = Touched.of(rows.select(*COMMENT_KEY))
+        merged = self._latest(self.keys.lookup(touched).unionByName(rows))
+        self.keys.upsert(batch_id, touched, merged)
 
     def result(self) -> DataFrame:
         return self.keys.read().select(

@@ -17,12 +17,14 @@ from instep.plans.terms import CURRENT_TERMS, Terms
 from instep.session import concurrently
 from instep.sources.schemas import COMMENTS, IDENTITIES, LEVELS, PERSON_TERM, WITHDRAWALS
 from instep.sources.tables import Tables
-from instep.streaming.feeds import BatchTable, FeedJob, buckets_of
+from instep.streaming.feeds import FeedJob
+from instep.streaming.stores import KeyedTable, Touched
 
 BACKDATED_DAYS = 30
 HOURS_TO_COMMENT = 168
 
 _LATEST_SCHEMA = f"{WITHDRAWALS.ddl}, versions bigint"
+_REJECTS_SCHEMA = f"{COMMENTS.ddl}, error string"
 
 
 def _as_versions(feed: DataFrame) -> DataFrame:
@@ -38,18 +40,25 @@ def _keep_latest(versions: DataFrame) -> DataFrame:
     )
 
 
+def _merge_latest(latest: KeyedTable, rows: DataFrame, batch_id: int) -> Touched:
+    """Merge a reduced batch, in which an older version replaces nothing; return its keys."""
+    touched = Touched.of(rows.select(*PERSON_TERM))
+    latest.upsert(batch_id, touched, _keep_latest(latest.lookup(touched).unionByName(rows)))
+    return touched
+
+
 class LatestVersions(FeedJob):
     """Maintains each person-term's latest withdrawal and its number of versions."""
 
     def __init__(self, feed: DataFrame, folder: str):
         super().__init__(_as_versions(feed), folder)
-        self.latest = self.table("latest", _LATEST_SCHEMA, by_term=True)
+        self.latest = self.keyed_table("latest", _LATEST_SCHEMA, PERSON_TERM)
 
     def reduce(self, batch: DataFrame) -> DataFrame:
         return _keep_latest(batch)
 
     def store(self, rows: DataFrame, batch_id: int) -> None:
-        self.latest.rewrite(batch_id, lambda old: _keep_latest(old.union(rows)), buckets_of(rows))
+        _merge_latest(self.latest, rows, batch_id)
 
     def result(self) -> DataFrame:
         return self.latest.read()
@@ -68,42 +77,28 @@ class CommentSync(FeedJob):
     ):
         super().__init__(_as_versions(feed.where(terms.contain())), folder)
         self._tables, self._run = tables.require(COMMENTS, IDENTITIES, LEVELS), run
-        self.latest = self.table("latest", _LATEST_SCHEMA, by_term=True)
-        self.comments = self.table("comments", COMMENTS.ddl, by_term=True)
-        self.quarantine = self.table("quarantine", f"{COMMENTS.ddl}, error string", by_term=True)
+        self.latest = self.keyed_table("latest", _LATEST_SCHEMA, PERSON_TERM)
+        self.comments = self.keyed_table("comments", COMMENTS.ddl, PERSON_TERM)
+        self.quarantine = self.keyed_table("quarantine", _REJECTS_SCHEMA, PERSON_TERM)
         self.comments.start_with(tables.read(COMMENTS))
 
     def reduce(self, batch: DataFrame) -> DataFrame:
         return _keep_latest(batch)
 
     def store(self, rows: DataFrame, batch_id: int) -> None:
-        buckets, touched = buckets_of(rows), rows.select(*PERSON_TERM)
-        self.latest.rewrite(batch_id, lambda old: _keep_latest(old.union(rows)), buckets)
-
-        def part(df: DataFrame, how: str) -> DataFrame:
-            return salted_join(df, touched, PERSON_TERM, how)
-
-        starting = part(self.comments.read_first(buckets), "left_semi")
+        touched = _merge_latest(self.latest, rows, batch_id)
         inputs = SyncInputs(
-            withdrawals=part(self.latest.read(buckets), "left_semi"),
-            comments=starting,
-            identities=prefilter(self._tables.read(IDENTITIES), touched, ["person_id"]),
+            withdrawals=self.latest.lookup(touched),
+            comments=self.comments.lookup(touched, version=1),
+            identities=prefilter(self._tables.read(IDENTITIES), rows, ["person_id"]),
             levels=self._tables.read(LEVELS),
-            untouched=starting.limit(0),
         )
         plan = plan_sync(inputs, self._run).stored()
-
-        def put(table: BatchTable, new: DataFrame) -> None:
-            table.rewrite(
-                batch_id,
-                lambda old: part(old, "left_anti").unionByName(new.select(*old.columns)),
-                buckets,
-            )
-
+        rejects = plan.ledger.rejects.select(*COMMENTS.columns, "error")
         concurrently(
             self.spark,
-            lambda: put(self.comments, plan.table),
-            lambda: put(self.quarantine, plan.ledger.rejects),
+            lambda: self.comments.upsert(batch_id, touched, plan.table),
+            lambda: self.quarantine.upsert(batch_id, touched, rejects),
         )
 
     def result(self) -> DataFrame:
@@ -195,12 +190,16 @@ class OverdueComments(FeedJob):
     """Flags the versions whose comment was not on the transcript in time.
 
     Both feeds go into one table of *sightings* of a date: one row per version, and one for the
-    earliest comment. The alerts of the touched terms are derived from it after every batch, so a
+    earliest comment. The alerts of the touched dates are derived from it after every batch, so a
     timely comment that arrives late withdraws its alert. An alert is raised as soon as its
     version arrives; :meth:`due` leaves out those that still have time.
     """
 
     _DATE = (*PERSON_TERM, "payload")
+    _ALERTS_SCHEMA = (
+        "person_id bigint, term_code string, payload string, seq_no bigint, "
+        "deadline timestamp_ntz, first_comment_ts timestamp_ntz"
+    )
 
     def __init__(
         self,
@@ -221,21 +220,20 @@ class OverdueComments(FeedJob):
         )
         super().__init__(sightings, folder)
         self._hours = hours
-        self.sightings = self.table("sightings", sightings.schema.toDDL(), by_term=True)
-        self.alerts = self.table(
-            "alerts",
-            "person_id bigint, term_code string, seq_no bigint, "
-            "deadline timestamp_ntz, first_comment_ts timestamp_ntz",
-            by_term=True,
-        )
+        self.sightings = self.keyed_table("sightings", sightings.schema.toDDL(), self._DATE)
+        self.alerts = self.keyed_table("alerts", self._ALERTS_SCHEMA, self._DATE)
 
     def reduce(self, batch: DataFrame) -> DataFrame:
         return batch.groupBy(*self._DATE, "seq_no").agg(F.min("activity_ts").alias("activity_ts"))
 
     def store(self, rows: DataFrame, batch_id: int) -> None:
-        buckets = buckets_of(rows)
-        self.sightings.rewrite(batch_id, lambda old: self.reduce(old.unionByName(rows)), buckets)
-        self.alerts.rewrite(batch_id, lambda _: self._late(self.sightings.read(buckets)), buckets)
+        touched = Touched.of(rows.select(*self._DATE).distinct())
+        merged = self.reduce(self.sightings.lookup(touched).unionByName(rows))
+        concurrently(
+            self.spark,
+            lambda: self.sightings.upsert(batch_id, touched, merged),
+            lambda: self.alerts.upsert(batch_id, touched, self._late(merged)),
+        )
 
     def _late(self, sightings: DataFrame) -> DataFrame:
         is_version, time = F.col("seq_no").isNotNull(), F.col("activity_ts")
@@ -245,11 +243,11 @@ class OverdueComments(FeedJob):
         return (
             salted_join(versions, comments, self._DATE, "left")
             .where(~(F.col("first_comment_ts") <= F.col("deadline")).eqNullSafe(True))
-            .select(*PERSON_TERM, "seq_no", "deadline", "first_comment_ts")
+            .select(*self._DATE, "seq_no", "deadline", "first_comment_ts")
         )
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.alerts.read().drop("payload")
 
     def due(self, now: datetime) -> DataFrame:
         """The alerts whose deadline has passed."""

@@ -129,7 +129,7 @@ def test_a_failure_while_writing_leaves_the_table_as_it_was(job, tmp_path):
     poisoned = F.when(F.col("term_code") < "2012", F.raise_error("bad block")).otherwise("STAFF")
     comments = job.tables.read(COMMENTS).repartition(2).withColumn("user_id", poisoned)
     with pytest.raises(Exception, match="bad block"):
-        replace(job, tables=job.tables.replacing(COMMENTS, comments)).submit(RUN)
+        replace(job, tables=job.tables.replacing(COMMENTS.name, comments)).submit(RUN)
     assert job.target.head().version == 0
     (lines,) = listings(tmp_path).values()
     assert lines[0].startswith("SYNC ERROR: ")
@@ -185,7 +185,7 @@ def test_the_mark_moves_only_with_a_published_run(spark, tmp_path, monkeypatch):
 
     # The stored mark now hides the first of these rows; the second has an impossible time.
     arrived = [(3, "201520", 2, MARCH, entered), (3, "201530", 1, APRIL, datetime(2099, 1, 1))]
-    tables = job.tables.replacing(TIMED_WITHDRAWALS, frame(spark, TIMED_WITHDRAWALS, [new, *arrived]))
+    tables = job.tables.replacing(TIMED_WITHDRAWALS.name, frame(spark, TIMED_WITHDRAWALS, [new, *arrived]))
     next_run = replace(RUN, number=11)
     record = run_incremental(replace(job, tables=tables), next_run, Mode.UPDATE, first_mark)
     assert bag(record.ledger.change_log(), "action", "term_code") == {("Insert", "201530"): 1}

@@ -8,11 +8,12 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from instep.sources.schemas import COMMENTS, REQUESTS, TIMED_WITHDRAWALS
+from instep.sources.schemas import COMMENTS, PERSON_TERM, REQUESTS, TIMED_WITHDRAWALS
 from instep.sources.snapshots import Draft
 from instep.sources.tables import Tables
 from instep.streaming.feeds import read_feed
 from instep.streaming.requests import RequestedKeys, RequestIntake
+from instep.streaming.stores import KeyedTable, Touched
 from instep.streaming.withdrawals import (
     CommentSync,
     DailyCounts,
@@ -30,6 +31,7 @@ from tests.helpers import (
     bag,
     by_sql,
     comment,
+    frame,
     small_school,
     write_rows,
 )
@@ -118,12 +120,24 @@ def test_a_comment_deleted_for_an_interim_version_comes_back_as_it_was(spark, in
     assert bag(job.quarantine.read(), "person_id", "comment_text") == {(2, SAYS_APRIL): 1}
 
 
-def test_a_batch_leaves_the_files_of_other_terms_alone(inbox):
-    job = LatestVersions(inbox.feed(), inbox.store)
-    inbox.deliver(TIMED_WITHDRAWALS, [(1, "201510", 1, MARCH, None)])
-    first_files = set(job.catch_up().result().inputFiles())
-    inbox.deliver(TIMED_WITHDRAWALS, [(1, "202340", 1, MARCH, None)])
-    assert first_files < set(job.catch_up().result().inputFiles())
+def test_a_keyed_table_defers_rewrites_and_limits_them_to_touched_terms(spark, tmp_path):
+    schema = "person_id bigint, term_code string, batch int"
+    table = KeyedTable(spark, str(tmp_path), schema, PERSON_TERM, fold_every=3)
+    expected = [(1, "201510", -1), (1, "202340", -1), (2, "202340", -1), (2, "202340", -1)]
+    table.start_with(frame(spark, schema, expected))
+    first_files = set(table.read().inputFiles())
+
+    # Each batch gives one person this many rows in the later term.
+    for batch, (person, copies) in enumerate([(1, 0), (3, 2), (1, 1), (3, 0), (3, 1)], start=1):
+        rows = [(person, "202340", batch)] * copies
+        touched = Touched.of(frame(spark, schema, [(person, "202340", 0)]).select(*PERSON_TERM))
+        table.upsert(batch, touched, frame(spark, schema, rows))
+        table.upsert(batch, touched, frame(spark, schema, [(person, "202340", 99)]))
+        expected = [row for row in expected if row[:2] != (person, "202340")] + rows
+
+        assert bag(table.read()) == Counter(expected)
+        assert bag(table.lookup(touched)) == Counter(rows)
+        assert len(first_files & set(table.read().inputFiles())) == (2 if batch < 3 else 1)
 
 
 def test_a_timely_comment_that_arrives_late_withdraws_its_alert(inbox):

@@ -151,7 +151,7 @@ def twice(spark, spec):
     """The change logs of a run on the odd tables and of a second run on its result."""
     tables = small_school(spark, **odd_rows())
     first = plan_sync(SyncInputs.read(tables), RUN, spec).stored()
-    again = SyncInputs.read(tables.replacing(COMMENTS, materialize(first.table)))
+    again = SyncInputs.read(tables.replacing(COMMENTS.name, materialize(first.table)))
     return first.ledger.change_log(), plan_sync(again, RUN, spec).ledger.change_log()
 
 
