@@ -23,7 +23,7 @@ from instep.sources.scratch import materialize
 STATES = ("in_sync", "uncommented", "wrong", "mixed", "orphan")
 
 
-def judged_comments(withdrawals: DataFrame, comments: DataFrame) -> DataFrame:
+def compared_comments(withdrawals: DataFrame, comments: DataFrame) -> DataFrame:
     """Each comment with its ``payload``, the ``due`` one, ``has_withdrawal`` and ``is_stale``."""
     due = expected_state(withdrawals).select(
         *PERSON_TERM, F.col("payload").alias("due"), F.lit(True).alias("has_withdrawal")
@@ -64,7 +64,7 @@ def stale_causes_by_user(withdrawals: DataFrame, comments: DataFrame) -> DataFra
     """The stale comments and the persons they affect, counted by author and cause."""
     payload = F.col("payload")
     stale = (
-        judged_comments(withdrawals, comments)
+        compared_comments(withdrawals, comments)
         .where("is_stale")
         .select(
             *PERSON_TERM,
@@ -133,7 +133,7 @@ def wrong_level_comments(
 ) -> DataFrame:
     """Comments with the right date at a level that is not in force; the sync ignores levels."""
     correct = materialize(
-        judged_comments(withdrawals, comments)
+        compared_comments(withdrawals, comments)
         .where(~F.col("is_stale"))
         .groupBy(*PERSON_TERM, "level_code")
         .agg(F.count("*").alias("comment_rows"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from instep.analysis.drift import judged_comments
+from instep.analysis.drift import compared_comments
 from instep.functions.dates import date_text, seconds_between
 from instep.operators import bloom
 from instep.operators.skew import salted_join
@@ -83,7 +83,7 @@ def frequent_stale_texts(
     a payload is also reported if it falls short by no more than the sketch's error.
     """
     cut = min_share - 3 / TRACKED_TEXTS
-    stale = judged_comments(withdrawals, comments).where("is_stale").dropna(subset=["payload"])
+    stale = compared_comments(withdrawals, comments).where("is_stale").dropna(subset=["payload"])
     shards = stale.groupBy(F.spark_partition_id() % _SKETCH_SHARDS).agg(
         F.expr(f"approx_top_k_accumulate(payload, {TRACKED_TEXTS})").alias("sketch"),
         F.count("*").alias("rows"),

@@ -52,7 +52,9 @@ def profile_table(df: DataFrame, name: str) -> DataFrame:
     return df.agg(columns.alias("columns")).select(F.inline("columns"))
 
 
-def profile_inputs(tables: Tables, inputs: Sequence[TableSchema] = schemas.SYNC_INPUTS) -> DataFrame:
+def profile_inputs(
+    tables: Tables, inputs: Sequence[TableSchema] = schemas.SYNC_INPUTS
+) -> DataFrame:
     """Check the inputs against their declared schemas and profile the declared columns."""
     tables.require(*inputs)
     return reduce(DataFrame.union, (profile_table(tables.read(s), s.name) for s in inputs))

@@ -11,6 +11,7 @@ USER_LENGTH = 30
 
 _WORDS_AND_GAPS = r"[\p{L}\p{N}]+|[^\p{L}\p{N}]+"
 _STARTS_A_WORD = r"\A[\p{L}\p{N}]"
+_ALREADY_CAPITALISED = r"\A(?:[A-Z][a-z]*+(?:[ ,'-]++|\z))*+\z"
 
 
 def empty_to_null(text: Column) -> Column:
@@ -44,7 +45,8 @@ def capitalise_words(text: Column) -> Column:
         return F.when(piece.rlike(_STARTS_A_WORD), word).otherwise(piece)
 
     pieces = F.regexp_extract_all(text, F.lit(_WORDS_AND_GAPS), 0)
-    return F.array_join(F.transform(pieces, capitalise), "")
+    reworked = F.array_join(F.transform(pieces, capitalise), "")
+    return F.when(text.rlike(_ALREADY_CAPITALISED), text).otherwise(reworked)
 
 
 def display_name(last: Column, first: Column) -> Column:

@@ -35,9 +35,8 @@ def sync_pair(
     """
     spark = source.sparkSession
     head = SnapshotTable(spark, posixpath.join(folder, "target")).head()
-    target = head.read() if head.version else initial_target
     record = RunRecord(spark, posixpath.join(folder, "runs", unique_name("run")), spec.match)
-    plan = record.store_ledger(reconcile(source, target, spec))
+    plan = record.store_ledger(reconcile(source, head.read_or(initial_target), spec))
     draft, _ = concurrently(
         spark,
         lambda: draft_snapshot(head, plan, mode),

@@ -65,7 +65,7 @@ def draft_snapshot(head: Snapshot, plan: Reconciliation, mode: Mode) -> Draft |
     changes = plan.ledger.change_log()
     if mode is not Mode.UPDATE or changes.isEmpty():
         return None
-    if head.version == 0 or head.partition_by is None:
+    if not head.written or head.partition_by is None:
         return head.replace(plan.table)
     changed = head.partitions_of(changes)
     rows = plan.table.where(F.col(head.partition_by).isin(changed))

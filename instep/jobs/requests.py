@@ -55,7 +55,7 @@ class RequestBatch:
         self._run = run
         self._record = posixpath.join(folder, "runs", unique_name(run.label))
         self._head = SnapshotTable(self._spark, posixpath.join(folder, "comments")).head()
-        self._comments = self._head.read() if self._head.version else initial_comments
+        self._comments = self._head.read_or(initial_comments)
 
     def delete(self, requests: DataFrame) -> Outcome:
         """Apply only the delete requests. The log has each key that removed rows, once."""
@@ -74,7 +74,7 @@ class RequestBatch:
         _, added = changes.insert_if_absent(self._comments, stamped, COMMENT_KEY, REQUEST_ORDER)
         log, quarantine = self._store_both(added, rejects)
         rows = log.select(*self._comments.columns)
-        if self._head.version == 0:
+        if not self._head.written:
             rows = self._comments.unionByName(rows)
         return Outcome(self._head.append(rows).publish().read(), log, quarantine)
 

@@ -33,7 +33,7 @@ class SyncJob:
     """The sync, set up for one target.
 
     Attributes:
-        tables: The inputs. Their comments are the starting state, until ``target`` has a version.
+        tables: The inputs. Their comments are the starting state, until ``target`` is written.
         target: Where the comments are published.
         log: Where runs are recorded and listed.
         terms: The terms that may change.
@@ -70,16 +70,18 @@ class SyncJob:
 
     def tables_at(self, snapshot: Snapshot) -> Tables:
         """The inputs with the comments as of one version of the target."""
-        return self.tables.replacing(COMMENTS.name, snapshot.read()) if snapshot.version else self.tables
+        if not snapshot.written:
+            return self.tables
+        return self.tables.replacing(COMMENTS.name, snapshot.read())
 
     def comments(self) -> DataFrame:
         """The comments as readers see them now."""
         return self.tables_at(self.target.head()).read(COMMENTS)
 
     def load_target(self) -> Snapshot:
-        """Publish the starting comments as they are, unless the target already has a version."""
+        """Publish the starting comments as they are, unless the target has been written."""
         head = self.target.head()
-        return head if head.version else head.replace(self.tables.read(COMMENTS)).publish()
+        return head if head.written else head.replace(self.tables.read(COMMENTS)).publish()
 
     def mode_of(self, run: Run) -> Mode:
         """The mode that the parameter tables give a run. Without one, the run is refused."""

@@ -40,7 +40,7 @@ def undo_run(job: SyncJob, run: Run) -> Snapshot:
     record = job.log.record(head.origin["record"])
     if not record.has("journal"):
         raise UndoRefused(f"{run.label} kept no journal")
-    restored = head.replace(apply_journal(head.read(), record.journal))
+    restored = head.replace(apply_journal(job.tables_at(head).read(COMMENTS), record.journal))
 
     before = job.target.at(head.version - 1)
     if not table_diff(job.tables_at(before).read(COMMENTS), restored.read()).isEmpty():

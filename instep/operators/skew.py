@@ -20,6 +20,7 @@ HOT_KEY = "_hot_key"
 _PIECES = "_pieces"
 _SAMPLES_PER_PIECE = 20
 _COPIES_PER_CHUNK = 100_000
+_FEW_COPIES = 100
 
 
 def _shuffle_partitions(df: DataFrame) -> int:
@@ -152,8 +153,11 @@ def repeat_rows(df: DataFrame, copies: str) -> DataFrame:
     remaining = F.sequence(F.col(copies), F.lit(1), F.lit(-_COPIES_PER_CHUNK))
     chunks = df.where(F.col(copies) > 0).select(*columns, F.explode(remaining).alias("_remaining"))
     size = F.least(F.col("_remaining"), F.lit(_COPIES_PER_CHUNK))
+    # The number of partitions is fixed because Spark would size them by the unexpanded rows.
+    task = F.when(size > _FEW_COPIES, row_hash(chunks)).otherwise(F.spark_partition_id())
     return (
-        chunks.repartition(_shuffle_partitions(df), *chunks.columns)
+        chunks.withColumn("_task", task)
+        .repartition(_shuffle_partitions(df), "_task")
         .select(*columns, F.explode(F.sequence(F.lit(1), size)).alias("_copy"))
         .drop("_copy")
     )

@@ -20,7 +20,14 @@ from instep.operators.checks import Check
 from instep.operators.diff import stale_rows
 from instep.operators.skew import prefilter, repeat_rows, salted_join
 from instep.operators.versions import latest_version
-from instep.plans.people import NAME, current_people, levels_in_force, per_identity
+from instep.plans.people import (
+    NAME,
+    attach_identity,
+    current_people,
+    display_names,
+    levels_in_force,
+    per_identity,
+)
 from instep.plans.reconcile import Ledger, Reconciliation, SyncSpec, reconcile
 from instep.plans.run import Run
 from instep.plans.terms import CURRENT_TERMS, Terms, read_terms
@@ -169,9 +176,9 @@ def named_changes(ledger: Ledger) -> DataFrame:
     return ledger.change_log(*NAME).select(*NAMED_COMMENT, "action")
 
 
-def _attempts_per_identity(inserts: DataFrame, identities: DataFrame) -> DataFrame:
-    each = inserts.drop(*NAME).withColumn("attempts", F.expr("attempts div current_identities"))
-    return per_identity(each, identities)
+def _for_one_identity(inserts: DataFrame) -> DataFrame:
+    """Ledger rows with the share of their attempts that falls to each current identity row."""
+    return inserts.drop(*NAME).withColumn("attempts", F.expr("attempts div current_identities"))
 
 
 def insert_candidates(ledger: Ledger, identities: DataFrame) -> DataFrame:
@@ -179,14 +186,15 @@ def insert_candidates(ledger: Ledger, identities: DataFrame) -> DataFrame:
 
     There is one attempt per withdrawal version, level row in force and identity row.
     """
-    return _attempts_per_identity(ledger.inserts, identities).select(*NAMED_COMMENT, "attempts")
+    named = per_identity(_for_one_identity(ledger.inserts), identities)
+    return named.select(*NAMED_COMMENT, "attempts")
 
 
 def failed_attempts(ledger: Ledger, identities: DataFrame) -> DataFrame:
     """One row for every attempt at a rejected insert, as errors are counted and reported."""
-    counted = _attempts_per_identity(ledger.rejects, identities)
+    named = display_names(attach_identity(_for_one_identity(ledger.rejects), identities))
     return repeat_rows(
-        counted.select(*NAMED_COMMENT, "action", "failed_check", "error", "attempts"), "attempts"
+        named.select(*NAMED_COMMENT, "action", "failed_check", "error", "attempts"), "attempts"
     )
 
 
@@ -204,6 +212,7 @@ def delete_candidates(
         .groupBy(*COMMENT_KEY)
         .agg(F.count("*").alias("_copies"))
     )
-    return salted_join(distinct, per_identity(groups, identities), PERSON_TERM, like=comments).select(
+    named_groups = per_identity(groups, identities)
+    return salted_join(distinct, named_groups, PERSON_TERM, like=comments).select(
         *NAMED_COMMENT, (F.col("attempts") * F.col("_copies")).alias("attempts")
     )

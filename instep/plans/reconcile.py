@@ -150,7 +150,9 @@ def group_verdicts(source: DataFrame, target: DataFrame, spec: SyncSpec) -> Data
     versions = source.dropna(subset=[*spec.keys, spec.version]).select(
         *spec.keys, F.col(spec.version).alias("_version"), F.col(spec.value).alias("_value")
     )
-    rows = target.select(*spec.keys, spec.extract(text).alias("_seen"), text.isNull().alias("_null"))
+    rows = target.select(
+        *spec.keys, spec.extract(text).alias("_seen"), text.isNull().alias("_null")
+    )
     groups = (
         versions.unionByName(rows, allowMissingColumns=True)
         .groupBy(*spec.keys)
@@ -188,8 +190,9 @@ def payload_verdicts(source: DataFrame, target: DataFrame, spec: SyncSpec) -> Da
         spec.version,
         ties=spec.tied_versions,
     )
-    expected = latest.select(*spec.keys, spec.render(F.col(spec.value)).alias("payload"), "versions")
-    observed = target.select(*spec.keys, spec.extract(F.col(spec.text)).alias("payload"))
+    value, text = F.col(spec.value), F.col(spec.text)
+    expected = latest.select(*spec.keys, spec.render(value).alias("payload"), "versions")
+    observed = target.select(*spec.keys, spec.extract(text).alias("payload"))
     return (
         expected.unionByName(observed, allowMissingColumns=True)
         .groupBy(*spec.keys, "payload")
@@ -224,8 +227,8 @@ def reconcile(
     compared = [source, target]
     if only is not None:
         compared = [salted_join(table, only, spec.keys, "left_semi") for table in compared]
-    judge = group_verdicts if spec.whole_group else payload_verdicts
-    verdicts = judge(*compared, spec).where(F.col("stale") | F.col("needed"))
+    compare = group_verdicts if spec.whole_group else payload_verdicts
+    verdicts = compare(*compared, spec).where(F.col("stale") | F.col("needed"))
     labels = []
     if eligible is not None:
         labels = [column for column in eligible.columns if column not in spec.keys]

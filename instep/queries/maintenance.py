@@ -68,9 +68,10 @@ def upsert_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     withdrawals = Tables.in_folder(spark, data_dir).as_stored(TIMED_WITHDRAWALS)
     table = SnapshotTable(spark, work_folder(spark, "latest-withdrawals"))
     undated = F.count_if(F.col("eff_date").isNull()).alias("undated_rows")
+    parts = loads.split_by_time(withdrawals, "activity_ts", LOAD_BOUNDS)
     totals = [
         loads.load_totals(loads.merge_load(table, load, number, PERSON_TERM, "seq_no"), undated)
-        for number, load in enumerate(loads.split_by_time(withdrawals, "activity_ts", LOAD_BOUNDS), 1)
+        for number, load in enumerate(parts, start=1)
     ]
     return reduce(DataFrame.union, totals)
 

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from instep.operators.ordering import systematic_sample
 from instep.plans import reports
 from instep.plans.comments import failed_attempts, named_changes, plan_sync
+from instep.plans.reconcile import Ledger
 from instep.queries.common import RUN, sync_inputs
 from instep.sources import listing
-from instep.sources.scratch import work_folder
+from instep.sources.schemas import COMMENT_KEY
+from instep.sources.scratch import materialize, work_folder
 
 SAMPLE_STEP = 100
 
@@ -45,7 +47,7 @@ def _detail_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fixed-width report of a run's failed attempts."""
     inputs = sync_inputs(spark, data_dir)
-    ledger = plan_sync(inputs, RUN).stored().ledger
+    ledger = Ledger(materialize(plan_sync(inputs, RUN).ledger.rejects), COMMENT_KEY)
     failures = failed_attempts(ledger, inputs.identities)
     return reports.numbered(reports.error_report(failures, ledger.control_totals()))
 

@@ -48,7 +48,7 @@ WITH versions AS (
     SELECT person_id, term_code, payload FROM in_scope EXCEPT SELECT * FROM expected
 ), missing AS (
     SELECT * FROM expected EXCEPT SELECT person_id, term_code, payload FROM in_scope
-), judged AS (
+), rated AS (
     SELECT c.*, e.payload AS due, e.person_id IS NOT NULL AS has_withdrawal,
            e.person_id IS NULL OR c.payload IS DISTINCT FROM e.payload AS is_stale
     FROM in_scope c LEFT JOIN expected e USING (person_id, term_code)
@@ -59,7 +59,7 @@ WITH versions AS (
                 WHEN NOT bool_or(is_stale) THEN 'in_sync'
                 WHEN bool_and(is_stale) THEN 'wrong'
                 ELSE 'mixed' END AS state
-    FROM expected e FULL JOIN judged j USING (person_id, term_code)
+    FROM expected e FULL JOIN rated j USING (person_id, term_code)
     GROUP BY ALL
 ), in_force AS (
     SELECT w.person_id, w.term_code, l.term_code_eff, l.level_code

@@ -1,3 +1,3 @@
 SELECT payload, count(*) AS stale_rows
-FROM judged WHERE is_stale AND payload IS NOT NULL
+FROM rated WHERE is_stale AND payload IS NOT NULL
 GROUP BY payload

@@ -1,5 +1,5 @@
-SELECT *, CASE WHEN failed_check <> 'bad_action' THEN ' ' || action || ' Error: ' || failed_check END
-              AS error
+SELECT *, CASE WHEN failed_check <> 'bad_action'
+               THEN ' ' || action || ' Error: ' || failed_check END AS error
 FROM (
     SELECT request_id, action,
            CASE WHEN fault IS NOT NULL THEN fault

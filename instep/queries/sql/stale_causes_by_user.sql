@@ -8,5 +8,5 @@ SELECT user_id,
                            AND upper(v.written) = upper(j.payload)) THEN 'superseded'
             ELSE 'wrong_date' END AS cause,
        count(*) AS comment_rows, count(DISTINCT person_id) AS persons
-FROM judged j WHERE is_stale
+FROM rated j WHERE is_stale
 GROUP BY ALL

@@ -1,6 +1,6 @@
 WITH marked AS (
     SELECT *, is_stale AND coalesce(starts_with(comment_text, 'Withdrawal Date '), false) AS goes
-    FROM judged
+    FROM rated
 ), all_changes AS (
     SELECT 'Delete' AS action, person_id, level_code, term_code, comment_text FROM marked WHERE goes
     UNION

@@ -98,6 +98,7 @@ class Snapshot:
 
     ``notes`` hold a job's progress, such as a mark or a batch number. They pass from version to
     version and become visible together with the rows. ``origin`` says what made this version.
+    ``written`` is false until some version has brought rows, even zero of them, and not just notes.
     """
 
     table: SnapshotTable
@@ -107,6 +108,7 @@ class Snapshot:
     folders: list[str] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
     origin: dict[str, Any] = field(default_factory=dict)
+    written: bool = False
 
     def read(self, partitions: Collection[Any] | None = None) -> DataFrame:
         """The version's rows; with ``partitions``, no other partition is even listed."""
@@ -123,6 +125,10 @@ class Snapshot:
         reader = spark.read.schema(schema).option("basePath", root)
         return reader.parquet(*paths).select(*schema.names)
 
+    def read_or(self, initial: DataFrame) -> DataFrame:
+        """The version's rows, or ``initial`` as long as the table has never been written."""
+        return self.read() if self.written else initial
+
     def partitions_of(self, df: DataFrame) -> list[Any]:
         """The partitions of this table that the rows of ``df`` belong to."""
         return distinct_values(df, self.partition_by)
@@ -147,7 +153,7 @@ class Snapshot:
 
     def unchanged(self) -> Draft:
         """A next version with the same rows, to publish new notes alone."""
-        return Draft(dataclasses.replace(self, version=self.version + 1))
+        return self._next()
 
     def _folders_of(self, partitions: Collection[Any]) -> list[str]:
         if self.partition_by is None:
@@ -159,14 +165,19 @@ class Snapshot:
         name = "write=" + unique_name(f"v{self.version + 1}")
         path = posixpath.join(self.table.data_folder, name)
         write_parquet(df, path, partition_by)
-        written = [name]
+        new = [name]
         if partition_by:
-            written = [posixpath.join(name, part) for part in self.table.files.names(path)]
-        schema = df.schema.toNullable().toDDL()
-        return Draft(
-            Snapshot(self.table, self.version + 1, schema, partition_by, kept + written, self.notes)
+            new = [posixpath.join(name, part) for part in self.table.files.names(path)]
+        return self._next(
+            schema=df.schema.toNullable().toDDL(),
+            partition_by=partition_by,
+            folders=kept + new,
+            written=True,
         )
 
+    def _next(self, **changes: Any) -> Draft:
+        return Draft(dataclasses.replace(self, version=self.version + 1, **changes))
+
 
 @dataclass(frozen=True)
 class Draft:
@@ -188,7 +199,7 @@ class Draft:
             self.snapshot, notes={**self.snapshot.notes, **notes}, origin=origin or {}
         )
         table = snapshot.table
-        stored = ("schema", "partition_by", "folders", "notes", "origin")
+        stored = ("schema", "partition_by", "folders", "notes", "origin", "written")
         try:
             table.files.create_json(
                 table.version_file(snapshot.version),

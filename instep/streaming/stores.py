@@ -43,7 +43,7 @@ class BatchTable:
 
     def rewrite(self, batch_id: int, update: Callable[[DataFrame], DataFrame]) -> None:
         if head := _unless_taken(self._table, batch_id):
-            head.replace(update(head.read())).publish(batch=batch_id)
+            head.replace(update(head.read()).hint("rebalance")).publish(batch=batch_id)
 
 
 def _with_bucket(rows: DataFrame) -> DataFrame:

@@ -46,7 +46,8 @@ TEXTS = [
     None,
     None,
 ]
-NAMES = ["  O'NEIL-ROSS", "doe", "Doe", "3RD", "ñandú", "ЖУК", "汐𠮷x", "a" * 40, "jo ", " ", "", None]
+PLAIN_NAMES = ["Doe", "Van Der Berg", "O'Neil-Ross", "McAdam", "doe", "jo "]
+NAMES = [*PLAIN_NAMES, "  O'NEIL-ROSS", "3RD", "ñandú", "ЖУК", "汐𠮷x", "a" * 40, " ", "", None]
 USERS = ["kim", "Zoë.Ø", "x" * 40, "", None]
 
 
@@ -79,7 +80,10 @@ def odd_rows(seed: int = 1) -> dict[str, list[tuple]]:
             for n, p in enumerate(persons(330))
         ],
         "transcript_comments": with_repeats(
-            [(p, pick(LEVELS), term(p), pick(TEXTS), pick(USERS), pick(TIMES)) for p in persons(400)]
+            [
+                (p, pick(LEVELS), term(p), pick(TEXTS), pick(USERS), pick(TIMES))
+                for p in persons(400)
+            ]
         ),
         "identities": with_repeats(
             [(HOT_PERSON, "S0", "unmatched", "record", None)] * 12
@@ -89,7 +93,10 @@ def odd_rows(seed: int = 1) -> dict[str, list[tuple]]:
             ]
         ),
         "study_levels": with_repeats(
-            [(or_none(p), pick([*TERMS, "", None]), pick([*LEVELS, "", None])) for p in persons(220)]
+            [
+                (or_none(p), pick([*TERMS, "", None]), pick([*LEVELS, "", None]))
+                for p in persons(220)
+            ]
         ),
         "run_params": with_repeats(
             [

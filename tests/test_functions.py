@@ -19,6 +19,8 @@ def evaluate(spark, function, types, *values):
     ("last", "first", "expected"),
     [
         ("  O'NEIL-ROSS", "mary ann", "O'Neil-Ross, Mary Ann"),
+        ("O'Neil-Ross", "Mary Ann", "O'Neil-Ross, Mary Ann"),
+        ("McAdam", "Jo", "Mcadam, Jo"),
         ("doe", None, "Doe,  "),
         ("doe", "", "Doe,  "),
         (None, "jane", ", Jane"),

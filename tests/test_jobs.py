@@ -16,7 +16,7 @@ from instep.jobs.sync import SyncJob
 from instep.jobs.undo import UndoRefused, undo_run
 from instep.plans.run import Mode, RunRefused, latest_run_number
 from instep.plans.terms import LEGACY_TERMS
-from instep.sources.schemas import COMMENTS, REQUESTS, TIMED_WITHDRAWALS
+from instep.sources.schemas import COMMENTS, REQUESTS
 from instep.sources.snapshots import ConcurrentPublish, Draft, SnapshotTable
 from instep.sources.tables import Tables
 from tests.helpers import (
@@ -39,13 +39,14 @@ SYNCED = {
     comment(SAYS_APRIL, 3, "201520"): 1,
     comment("Merit list", 3, "201110"): 1,
 }
+JANE = "Doe, Jane                       S1          201510     UG           "
 LISTING = [
     "-" * 110,
     "Transaction  Student Name                    Student D#  Term Code  Level Code   "
     "Transcript Comment",
     "-" * 110,
-    f"Delete       Doe, Jane                       S1          201510     UG           {SAYS_APRIL}",
-    f"Insert       Doe, Jane                       S1          201510     UG           {SAYS_MARCH}",
+    f"Delete       {JANE}{SAYS_APRIL}",
+    f"Insert       {JANE}{SAYS_MARCH}",
     "The following records have errors:" + "-" * 76,
     f"Insert       Abel,                           201510     NULL         {SAYS_APRIL}     "
     " Insert Error: level_code is null",
@@ -61,7 +62,8 @@ LISTING = [
 
 
 def job_for(tables, folder, listed=True, **options):
-    return SyncJob.in_folder(tables, str(folder), str(folder / "out") if listed else None, **options)
+    listing_folder = str(folder / "out") if listed else None
+    return SyncJob.in_folder(tables, str(folder), listing_folder, **options)
 
 
 def listings(folder):
@@ -185,13 +187,24 @@ def test_the_mark_moves_only_with_a_published_run(spark, tmp_path, monkeypatch):
 
     # The stored mark now hides the first of these rows; the second has an impossible time.
     arrived = [(3, "201520", 2, MARCH, entered), (3, "201530", 1, APRIL, datetime(2099, 1, 1))]
-    tables = job.tables.replacing(TIMED_WITHDRAWALS.name, frame(spark, TIMED_WITHDRAWALS, [new, *arrived]))
+    tables = small_school(spark, withdrawals=[new, *arrived])
     next_run = replace(RUN, number=11)
     record = run_incremental(replace(job, tables=tables), next_run, Mode.UPDATE, first_mark)
     assert bag(record.ledger.change_log(), "action", "term_code") == {("Insert", "201530"): 1}
     assert job.target.head().notes == {"mark": RUN.started.isoformat()}
 
 
+def test_a_first_run_that_only_moves_the_mark_keeps_the_starting_comments(spark, tmp_path):
+    job = job_for(small_school(spark), tmp_path, listed=False, by_term=True)
+    start = bag(job.comments())
+    run_incremental(job, RUN, Mode.UPDATE, first_mark=datetime(2020, 1, 1))
+    assert "mark" in job.target.head().notes
+    assert bag(job.comments()) == start
+
+    job.execute(replace(RUN, number=11), Mode.UPDATE)
+    assert bag(job.target.read()) == SYNCED
+
+
 def test_a_stopped_backfill_resumes_without_redoing_terms(spark, odd_dir, tmp_path):
     job = job_for(Tables.in_folder(spark, odd_dir), tmp_path, listed=False, by_term=True)
     later_terms = bag(job.comments().where("term_code >= '201240'"))
@@ -240,8 +253,8 @@ def test_request_batches_build_on_each_other_and_keep_their_logs(spark, tmp_path
     def batch():
         return RequestBatch(frame(spark, COMMENTS, [comment("old")] * 2), str(tmp_path), RUN)
 
-    rows = [request(1, "Delete", "old"), request(2, "Insert", "new"), request(3, "Insert", "x", None)]
-    queue = frame(spark, REQUESTS, rows * 2)
+    valid = [request(1, "Delete", "old"), request(2, "Insert", "new")]
+    queue = frame(spark, REQUESTS, [*valid, request(3, "Insert", "x", person=None)] * 2)
     assert bag(batch().delete(queue).log, "comment_text", "copies") == {("old", 2): 1}
     merged = batch().insert(queue)
     assert bag(merged.comments, "comment_text", "user_id") == {("new", "CLERK"): 1}

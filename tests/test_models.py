@@ -97,8 +97,7 @@ def test_duplicates_need_a_rare_name_or_a_misplaced_comment(spark, either_size):
         frame(spark, WITHDRAWALS, [(55, "201510", 1, MARCH), (100, "201510", 1, MARCH)]),
         frame(spark, COMMENTS, [comment(SAYS_MARCH, 12)] * 2 + [comment(None, 13)]),
     )
-    columns = ("person_id", "other_person_id", "shared_name", "histories_clash", "reunited_comments")
-    assert bag(pairs, *columns) == {
+    assert bag(pairs.drop("chance_namesakes", "score")) == {
         (1, 2, "oneil, maryann", True, 0): 1,
         (12, 55, "smith, jo", False, 1): 1,
     }

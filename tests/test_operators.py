@@ -96,7 +96,8 @@ def test_with_previous(spark, either_size):
     for key, n, value in rows:
         expected.add((n, last.get(key)))
         last[key] = (n, value)
-    chained = with_previous(frame(spark, "k int, n int, v int", rows[::-1]), ["k"], ["n"], ["n", "v"])
+    backwards = frame(spark, "k int, n int, v int", rows[::-1])
+    chained = with_previous(backwards, ["k"], ["n"], ["n", "v"])
     assert set(bag(chained, "n", "previous")) == expected
 
 

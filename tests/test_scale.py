@@ -52,7 +52,7 @@ def test_a_hot_key_is_spread_in_windows_and_as_of_joins(skewed):
 def test_numbering_spreads_even_equal_rows(skewed):
     numbered = number_rows(skewed.select("k"), ["k"])
     assert largest_share(numbered, F.input_file_name()) < 0.12
-    assert tuple(numbered.agg(F.count_distinct("position"), F.max("position")).first()) == (ROWS,) * 2
+    assert bag(numbered.agg(F.count_distinct("position"), F.max("position"))) == {(ROWS, ROWS): 1}
 
 
 def test_one_row_with_very_many_copies_is_expanded_by_many_tasks(spark, skewed):
@@ -121,6 +121,6 @@ def test_retried_tasks_neither_lose_nor_repeat_rows(spark, as_if_large):
 
     rows = spark.range(2_000, numPartitions=4).select((F.col("id") % 2).alias("k"), "id")
     flaky = rows.mapInArrow(fail_at_first, rows.schema)
-    assert bag(number_rows(flaky, ["id"]), "position", "id") == {(n + 1, n): 1 for n in range(2_000)}
+    assert bag(number_rows(flaky, ["id"]).drop("k")) == {(n + 1, n): 1 for n in range(2_000)}
     lookup = rows.groupBy("k").count()
     assert bag(salted_join(flaky, lookup, ["k"])) == bag(rows.join(lookup, "k"))

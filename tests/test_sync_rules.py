@@ -167,7 +167,7 @@ def test_the_cautious_sync_rewrites_nothing_and_settles_at_once(spark):
 
 
 def test_any_pair_of_tables_can_be_reconciled(spark):
-    spec = SyncSpec(keys=("sku",), version="rev", value="name", text="label", match=("sku", "label"))
+    spec = SyncSpec(("sku",), version="rev", value="name", text="label", match=("sku", "label"))
     source = frame(
         spark,
         "sku int, rev int, name string",
