@@ -124,9 +124,15 @@ def salted_join(
     return rows.join(lookup, [*keys, "_salt"], how).drop("_salt")
 
 
-def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join where a key may be hot on either side; its rows meet in a grid of tasks."""
-    left_hot, right_hot = hot_keys(left, keys), hot_keys(right, keys)
+def many_to_many_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], like_right: DataFrame | None = None
+) -> DataFrame:
+    """An inner join where a key may be hot on either side; its rows meet in a grid of tasks.
+
+    ``like_right`` is to ``right`` what ``like`` is in :func:`salted_join`.
+    """
+    left_hot = hot_keys(left, keys)
+    right_hot = hot_keys(right if like_right is None else like_right, keys)
     salts = []
     if left_hot is not None:
         left, right = _salt(left, right, keys, left_hot, "_left_salt")

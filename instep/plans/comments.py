@@ -33,7 +33,6 @@ from instep.plans.run import Run
 from instep.plans.terms import CURRENT_TERMS, Terms, read_terms
 from instep.sources import schemas
 from instep.sources.schemas import COMMENT_KEY, PERSON_TERM
-from instep.sources.scratch import materialize
 from instep.sources.tables import Tables
 
 # What stands before the date in a withdrawal comment.
@@ -206,13 +205,7 @@ def delete_candidates(
     There is one attempt per copy of the comment, stale payload beside it and identity row.
     """
     stale = stale_rows(observed_state(comments), expected_state(withdrawals))
-    groups = materialize(stale.groupBy(*PERSON_TERM).agg(F.count("*").alias("attempts")))
-    distinct = (
-        prefilter(comments, groups, PERSON_TERM)
-        .groupBy(*COMMENT_KEY)
-        .agg(F.count("*").alias("_copies"))
-    )
-    named_groups = per_identity(groups, identities)
-    return salted_join(distinct, named_groups, PERSON_TERM, like=comments).select(
-        *NAMED_COMMENT, (F.col("attempts") * F.col("_copies")).alias("attempts")
-    )
+    groups = stale.groupBy(*PERSON_TERM).agg(F.count("*").alias("attempts"))
+    distinct = comments.groupBy(*COMMENT_KEY).agg(F.count("*").alias("_copies"))
+    joined = salted_join(distinct, per_identity(groups, identities), PERSON_TERM, like=comments)
+    return joined.select(*NAMED_COMMENT, (F.col("attempts") * F.col("_copies")).alias("attempts"))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from instep.functions.text import display_name
 from instep.operators.asof import asof_join
-from instep.operators.skew import many_to_many_join, prefilter, salted_join
+from instep.operators.skew import many_to_many_join, prefilter
 from instep.operators.versions import current_rows, first_per_key
+from instep.sources.scratch import materialize
 
 NAME = ("external_id", "display_name")
 
@@ -40,12 +41,12 @@ def per_identity(groups: DataFrame, identities: DataFrame) -> DataFrame:
     """Repeat each row for every distinct current id and name of its person.
 
     ``attempts`` is multiplied by the number of identity rows that share the id and name.
-    ``groups`` should hold only a few rows per person and term.
     """
+    groups = materialize(groups)
     current = prefilter(current_rows(identities), groups, ["person_id"])
     names = display_names(current).groupBy("person_id", *NAME).agg(F.count("*").alias("_copies"))
     return (
-        salted_join(names, groups, ["person_id"], like=current)
+        many_to_many_join(groups, names, ["person_id"], like_right=current)
         .withColumn("attempts", F.col("attempts") * F.col("_copies"))
         .drop("_copies")
     )

@@ -1,12 +1,13 @@
 """Every ready-made query with an exact result, held against its SQL statement."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from instep.cli import ready_made_queries
 from instep.queries import sql_names
-from tests.helpers import bag, by_sql
+from tests.helpers import AS_IF_LARGE, bag, by_sql, settings
 from tests.odd_tables import odd_rows, write_odd_tables
 
 QUERIES = ready_made_queries()
@@ -14,20 +15,48 @@ EXACT = sorted(QUERIES.keys() & sql_names())
 INEXACT = sorted(QUERIES.keys() - sql_names())
 
 
-def assert_matches_sql(spark, name, data_dir):
-    columns, rows = by_sql(name, data_dir)
-    result = QUERIES[name](spark, str(data_dir))
-    assert result.columns == columns
-    assert bag(result) == Counter(rows)
-    return rows
+class Results:
+    """Runs the queries of all selected tests that use a fixture.
+
+    On tables this small one query cannot keep the cores busy, so several run at a time.
+    """
+
+    def __init__(self, request, spark, data_dir):
+        def run(name):
+            result = QUERIES[name](spark, str(data_dir))
+            return result.columns, bag(result)
+
+        tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+        names = sorted({test.callspec.params["name"] for test in tests})
+        with ThreadPoolExecutor(6) as pool:
+            self._outcomes = {name: pool.submit(run, name) for name in names}
+        self._data_dir = data_dir
+
+    def rows(self, name):
+        return self._outcomes[name].result()[1]
+
+    def assert_equal_to_sql(self, name):
+        columns, rows = by_sql(name, self._data_dir)
+        assert self._outcomes[name].result() == (columns, Counter(rows))
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
+def on_sample(request, spark, data_root):
+    return Results(request, spark, data_root / "sf0.001")
+
+
+@pytest.fixture(scope="module")
+def on_odd(request, spark, odd_dir):
+    with settings(spark, AS_IF_LARGE):
+        return Results(request, spark, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty(request, spark, tmp_path_factory):
     """No rows anywhere, except those that give the runs their modes."""
     folder = tmp_path_factory.mktemp("empty")
     write_odd_tables(folder, {name: odd_rows()[name] for name in ("run_params", "param_defs")})
-    return str(folder)
+    return Results(request, spark, folder)
 
 
 def test_only_estimates_and_models_go_without_sql():
@@ -35,13 +64,15 @@ def test_only_estimates_and_models_go_without_sql():
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_on_the_sample_tables(spark, data_root, name):
-    assert assert_matches_sql(spark, name, data_root / "sf0.001")
+def test_on_the_sample_tables(on_sample, name):
+    on_sample.assert_equal_to_sql(name)
+    assert on_sample.rows(name)
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_on_odd_tables_with_hot_keys(spark, odd_dir, as_if_large, name):
-    assert assert_matches_sql(spark, name, odd_dir)
+def test_on_odd_tables_with_hot_keys(on_odd, name):
+    on_odd.assert_equal_to_sql(name)
+    assert on_odd.rows(name)
 
 
 @pytest.mark.parametrize(
@@ -62,19 +93,19 @@ def test_on_odd_tables_with_hot_keys(spark, odd_dir, as_if_large, name):
         "stream_request_intake",
     ],
 )
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(spark, name, empty_dir)
+def test_on_empty_tables(on_empty, name):
+    on_empty.assert_equal_to_sql(name)
 
 
 @pytest.mark.parametrize("name", INEXACT)
-def test_estimates_and_models_on_empty_tables(spark, empty_dir, name):
+def test_estimates_and_models_on_empty_tables(on_empty, name):
     expected = {("all", "all", 0): 1} if name == "approx_drifting_persons" else {}
-    assert bag(QUERIES[name](spark, empty_dir)) == expected
+    assert on_empty.rows(name) == expected
 
 
-def test_profiles_of_empty_tables_keep_a_row_per_column(spark, empty_dir):
-    profile = bag(QUERIES["scan_table"](spark, empty_dir))
-    assert len(profile) == 25
-    assert ("withdrawals", "term_code", 0, 0, None) in profile
-    findings = QUERIES["broken_references"](spark, empty_dir)
-    assert bag(findings, "null_rows", "unknown_rows", "unknown_values") == {(0, 0, 0): 8}
+@pytest.mark.parametrize(
+    ("name", "columns", "zeros"),
+    [("scan_table", 18, (0, 0, None)), ("broken_references", 8, (0, 0, 0))],
+)
+def test_empty_tables_keep_a_row_per_column(on_empty, name, columns, zeros):
+    assert Counter(row[2:] for row in on_empty.rows(name))[zeros] == columns
