@@ -138,6 +138,7 @@ def wrong_level_comments(
         .groupBy(*PERSON_TERM, "level_code")
         .agg(F.count("*").alias("comment_rows"))
     )
+    # A set can hold no more than the different level codes, however many rows go into it.
     codes = levels.groupBy("person_id", "term_code_eff").agg(
         F.sort_array(F.collect_set("level_code")).alias("_codes")
     )

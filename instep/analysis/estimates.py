@@ -83,6 +83,8 @@ def frequent_stale_texts(
     a payload is also reported if it falls short by no more than the sketch's error.
     """
     cut = min_share - 3 / TRACKED_TEXTS
+    if cut < 3 / TRACKED_TEXTS:
+        raise ValueError(f"a share of {min_share} is too small to tell from the sketch's error")
     stale = compared_comments(withdrawals, comments).where("is_stale").dropna(subset=["payload"])
     shards = stale.groupBy(F.spark_partition_id() % _SKETCH_SHARDS).agg(
         F.expr(f"approx_top_k_accumulate(payload, {TRACKED_TEXTS})").alias("sketch"),

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from instep.operators.sizes import fits_broadcast, reads_little
+
 # A key counts as hot from about twice this many rows, and is split into pieces of this size.
 PIECE_ROWS_SETTING = "spark.instep.skew.pieceRows"
 DEFAULT_PIECE_ROWS = 10_000
@@ -27,26 +29,6 @@ def _shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _broadcast_limit(df: DataFrame) -> int:
-    return df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def _estimated_bytes(plan) -> int:
-    return int(str(plan.stats().sizeInBytes()))
-
-
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether Spark puts ``df`` within the session's limit for broadcast joins."""
-    return _estimated_bytes(df._jdf.queryExecution().optimizedPlan()) <= _broadcast_limit(df)
-
-
-def reads_little(df: DataFrame) -> bool:
-    """Whether every table behind ``df`` is so small that Spark would broadcast it whole."""
-    tables = df._jdf.queryExecution().analyzed().collectLeaves()
-    limit = _broadcast_limit(df)
-    return all(_estimated_bytes(tables.apply(i)) <= limit for i in range(tables.size()))
-
-
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """Find the heaviest keys from a sample, or ``None`` if no key needs splitting.
 

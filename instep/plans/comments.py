@@ -108,6 +108,7 @@ def expected_state(withdrawals: DataFrame) -> DataFrame:
 
 
 def with_payload(comments: DataFrame) -> DataFrame:
+    """Add each comment's ``payload``."""
     return comments.withColumn("payload", payload_of(F.col("comment_text")))
 
 

@@ -68,6 +68,7 @@ def order_changes(changes: DataFrame) -> DataFrame:
 
 
 def combined(*reports: DataFrame) -> DataFrame:
+    """Several reports, or parts of one, as one report."""
     return reduce(DataFrame.unionByName, reports)
 
 

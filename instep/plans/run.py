@@ -32,10 +32,6 @@ class RunRefused(RuntimeError):
         self.status = status
 
 
-def _now() -> datetime:
-    return datetime.now().replace(microsecond=0)
-
-
 @dataclass(frozen=True)
 class Run:
     """A run's identity. All rows that it adds share ``user`` and ``started``.
@@ -47,7 +43,7 @@ class Run:
     number: int
     user: str | None = None
     job: str = SYNC_JOB
-    started: datetime = field(default_factory=_now)
+    started: datetime = field(default_factory=datetime.now)
     ended: datetime | None = None
     step: int | None = None
 

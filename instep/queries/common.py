@@ -36,6 +36,7 @@ def since_cutoff(spark: SparkSession, data_dir: str, *schemas: TableSchema) -> l
 
 
 def sync_inputs(spark: SparkSession, data_dir: str) -> SyncInputs:
+    """The rows of the folder that a regular run works on."""
     return SyncInputs.read(Tables.in_folder(spark, data_dir))
 
 

@@ -112,11 +112,14 @@ class Snapshot:
 
     def read(self, partitions: Collection[Any] | None = None) -> DataFrame:
         """The version's rows; with ``partitions``, no other partition is even listed."""
+        folders = self.folders if partitions is None else self._folders_of(partitions)
+        return self._read_folders(folders)
+
+    def _read_folders(self, folders: list[str]) -> DataFrame:
         if self.schema is None:
             raise FileNotFoundError(f"nothing is published at {self.table.path}")
         spark, root = self.table.spark, self.table.data_folder
         schema = StructType.fromDDL(self.schema)
-        folders = self.folders if partitions is None else self._folders_of(partitions)
         if not folders:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
             return spark.range(0).select(*nulls).limit(0)
@@ -141,9 +144,15 @@ class Snapshot:
         """Write ``df`` as the whole next version."""
         return self._write(df, [], self.table.partition_by or self.partition_by)
 
-    def append(self, df: DataFrame) -> Draft:
-        """Write a next version that holds ``df`` besides the present rows."""
-        return self._write(df, self.folders, self.partition_by)
+    def append(self, df: DataFrame, absorbing: int = 0) -> Draft:
+        """Write a next version that holds ``df`` besides the present rows.
+
+        The newest ``absorbing`` folders are rewritten along with it, into fewer and larger files.
+        """
+        kept = self.folders[: max(len(self.folders) - absorbing, 0)]
+        if absorbed := self.folders[len(kept) :]:
+            df = self._read_folders(absorbed).unionByName(df).hint("rebalance")
+        return self._write(df, kept, self.partition_by)
 
     def replace_partitions(self, df: DataFrame, partitions: Collection[Any]) -> Draft:
         """Write ``df`` in place of ``partitions``. The files of all others stay as they are."""

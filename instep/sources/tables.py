@@ -43,6 +43,7 @@ def check_schema(df: DataFrame, schema: TableSchema) -> None:
 
 
 def declared_columns(df: DataFrame, schema: TableSchema) -> DataFrame:
+    """Check a table and leave out the columns that are not declared."""
     check_schema(df, schema)
     return df.selectExpr(*schema.columns)
 

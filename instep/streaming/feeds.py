@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from instep.sources.files import Files
 from instep.sources.schemas import TableSchema
 from instep.sources.scratch import materialize, scratch_scope
+from instep.sources.tables import check_schema
 from instep.streaming.stores import BatchTable, KeyedTable
 
 MAX_BATCH_BYTES = 64 * 2**30
@@ -25,8 +26,14 @@ MAX_BATCH_BYTES = 64 * 2**30
 def read_feed(
     spark: SparkSession, path: str, schema: TableSchema, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
-    """Stream a Parquet folder as files arrive in it, or a single file, with a declared schema."""
-    if Files(spark).is_file(path):
+    """Stream a Parquet folder as files arrive in it, or a single file, with a declared schema.
+
+    What is already there is checked first, since Spark would read an absent column as null.
+    """
+    files = Files(spark)
+    if files.names(path):
+        check_schema(spark.read.parquet(path), schema)
+    if files.is_file(path):
         # Spark takes a plain path for a folder; only a pattern may name a single file.
         parent, name = posixpath.split(path)
         path = posixpath.join(parent, "{" + name + "}")

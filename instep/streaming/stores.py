@@ -31,15 +31,20 @@ def _unless_taken(table: SnapshotTable, batch_id: int) -> Snapshot | None:
 class BatchTable:
     """A table that batches append to or, if it is small, rewrite."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, fold_every: int = FOLD_EVERY):
         self._table = SnapshotTable(spark, path, schema=schema)
+        self._fold_every = fold_every
 
     def read(self) -> DataFrame:
         return self._table.read()
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
+        """Add rows. Every ``fold_every`` folders of one size are merged into one of the next."""
         if head := _unless_taken(self._table, batch_id):
-            head.append(rows).publish(batch=batch_id)
+            tiers = 0
+            while (head.version + 1) % self._fold_every ** (tiers + 1) == 0:
+                tiers += 1
+            head.append(rows, absorbing=tiers * (self._fold_every - 1)).publish(batch=batch_id)
 
     def rewrite(self, batch_id: int, update: Callable[[DataFrame], DataFrame]) -> None:
         if head := _unless_taken(self._table, batch_id):

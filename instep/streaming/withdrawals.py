@@ -1,4 +1,8 @@
-"""Streaming jobs on the feed of withdrawal versions, which arrive late and out of order."""
+"""Streaming jobs on the feed of withdrawal versions, which arrive late and out of order.
+
+Static tables are read as they were when a job started. Restart it to pick up new identities or
+levels; it continues with the next batch.
+"""
 
 from __future__ import annotations
 

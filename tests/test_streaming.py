@@ -8,12 +8,12 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from instep.sources.schemas import COMMENTS, PERSON_TERM, REQUESTS, TIMED_WITHDRAWALS
-from instep.sources.snapshots import Draft
-from instep.sources.tables import Tables
+from instep.sources.schemas import COMMENTS, PERSON_TERM, REQUESTS, TIMED_WITHDRAWALS, WITHDRAWALS
+from instep.sources.snapshots import Draft, SnapshotTable
+from instep.sources.tables import SchemaMismatch, Tables
 from instep.streaming.feeds import read_feed
 from instep.streaming.requests import RequestedKeys, RequestIntake
-from instep.streaming.stores import KeyedTable, Touched
+from instep.streaming.stores import BatchTable, KeyedTable, Touched
 from instep.streaming.withdrawals import (
     CommentSync,
     DailyCounts,
@@ -140,6 +140,21 @@ def test_a_keyed_table_defers_rewrites_and_limits_them_to_touched_terms(spark, t
         assert len(first_files & set(table.read().inputFiles())) == (2 if batch < 3 else 1)
 
 
+def test_appended_folders_are_merged_as_they_pile_up(spark, tmp_path):
+    table, folders = BatchTable(spark, str(tmp_path), "batch int", fold_every=3), []
+    for batch in range(10):
+        table.append(batch, frame(spark, "batch int", [(batch,)]))
+        folders.append(len(SnapshotTable(spark, str(tmp_path)).head().folders))
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert bag(table.read()) == {(batch,): 1 for batch in range(10)}
+
+
+def test_a_feed_without_a_declared_column_is_refused(inbox):
+    inbox.deliver(WITHDRAWALS, [(1, "201510", 1, MARCH)])
+    with pytest.raises(SchemaMismatch, match="withdrawals.activity_ts is absent"):
+        inbox.feed(TIMED_WITHDRAWALS)
+
+
 def test_a_timely_comment_that_arrives_late_withdraws_its_alert(inbox):
     job = OverdueComments(inbox.feed(), inbox.feed(COMMENTS), inbox.store)
     assert job.result().isEmpty()
