@@ -12,8 +12,8 @@ from instep.functions.dates import date_text, is_date_shaped
 from instep.functions.text import trimmed
 from instep.operators.asof import asof_join
 from instep.operators.diff import count_sides, missing_rows
-from instep.operators.skew import prefilter, salted_join
-from instep.operators.versions import rejoin_versions
+from instep.operators.skew import flag_matches, salted_join
+from instep.operators.versions import latest_version, rejoin_versions
 from instep.plans.comments import PREFIX, expected_state, observed_state, with_payload
 from instep.plans.people import current_people
 from instep.plans.reconcile import Ledger
@@ -62,37 +62,23 @@ def drift_by_term(withdrawals: DataFrame, comments: DataFrame) -> DataFrame:
 
 def stale_causes_by_user(withdrawals: DataFrame, comments: DataFrame) -> DataFrame:
     """The stale comments and the persons they affect, counted by author and cause."""
-    payload = F.col("payload")
-    stale = (
-        compared_comments(withdrawals, comments)
-        .where("is_stale")
-        .select(
-            *PERSON_TERM,
-            "user_id",
-            "has_withdrawal",
-            "due",
-            payload.isNull().alias("_blank"),
-            F.when(is_date_shaped(payload), F.lower(payload)).alias("_date"),
-        )
-    )
+    payload, date = F.col("payload"), F.col("_date")
+    lower_case_date = {"_date": F.when(is_date_shaped(payload), F.lower(payload))}
+    stale = compared_comments(withdrawals, comments).where("is_stale").withColumns(lower_case_date)
     ever_due = withdrawals.select(
         *PERSON_TERM, F.lower(date_text(F.col("eff_date"))).alias("_date")
-    ).distinct()
+    )
+    like = with_payload(comments).withColumns(lower_case_date)
     cause = (
-        F.when(F.col("_blank"), "blank")
-        .when(F.col("_date").isNull(), "other_text")
+        F.when(payload.isNull(), "blank")
+        .when(date.isNull(), "other_text")
         .when(~F.col("has_withdrawal"), "no_withdrawal")
-        .when(F.col("_date") == F.lower("due"), "month_case")
+        .when(date == F.lower("due"), "month_case")
         .when(F.col("_was_due"), "superseded")
         .otherwise("wrong_date")
     )
-    dated = with_payload(comments).withColumn(
-        "_date", F.when(is_date_shaped(payload), F.lower(payload))
-    )
     return (
-        salted_join(
-            stale, ever_due.withColumn("_was_due", F.lit(True)), ever_due.columns, "left", dated
-        )
+        flag_matches(stale, ever_due, "_was_due", like)
         .groupBy("user_id", cause.alias("cause"))
         .agg(F.count("*").alias("comment_rows"), F.count_distinct("person_id").alias("persons"))
     )
@@ -100,31 +86,22 @@ def stale_causes_by_user(withdrawals: DataFrame, comments: DataFrame) -> DataFra
 
 def versions_behind_missing(withdrawals: DataFrame, comments: DataFrame) -> DataFrame:
     """All versions of the withdrawals that no comment reflects, and which ones a comment shows."""
-    observed = observed_state(comments)
-    missing = materialize(missing_rows(expected_state(withdrawals), observed))
-    versions = withdrawals.withColumn("_shown", F.array(date_text(F.col("eff_date"))))
-    latest = (
-        prefilter(withdrawals, missing, PERSON_TERM)
-        .groupBy(*PERSON_TERM)
-        .agg(F.max("seq_no").alias("_latest"))
-    )
-    groups = missing.withColumnRenamed("payload", "due").join(latest, list(PERSON_TERM))
-    shown = (
-        prefilter(observed, missing, PERSON_TERM)
-        .select(*PERSON_TERM, F.array("payload").alias("_shown"))
-        .distinct()
+    # Inside an array, a null payload equals a null date.
+    shown = observed_state(comments).select(*PERSON_TERM, F.array("payload").alias("_date"))
+    dated = withdrawals.withColumn("_date", F.array(date_text(F.col("eff_date"))))
+    versions = materialize(flag_matches(dated, shown, "on_transcript").drop("_date"))
+    missing = (
+        latest_version(versions, PERSON_TERM, "seq_no")
+        .where(~F.col("on_transcript"))
+        .select(
+            *PERSON_TERM,
+            date_text(F.col("eff_date")).alias("due"),
+            F.col("seq_no").alias("_latest"),
+        )
     )
-    return salted_join(
-        rejoin_versions(groups, versions, PERSON_TERM),
-        shown.withColumn("_found", F.lit(True)),
-        shown.columns,
-        "left",
-        like=versions,
-    ).select(
-        *withdrawals.columns,
-        "due",
-        (F.col("seq_no") == F.col("_latest")).alias("is_latest"),
-        F.col("_found").isNotNull().alias("on_transcript"),
+    is_latest = F.col("seq_no") == F.col("_latest")
+    return rejoin_versions(missing, versions, PERSON_TERM).select(
+        *withdrawals.columns, "due", is_latest.alias("is_latest"), "on_transcript"
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from instep.functions.dates import local_time
+from instep.operators.versions import latest_version
 from instep.sources.snapshots import Snapshot, SnapshotTable
 
 
@@ -32,37 +33,26 @@ def merge_load(
     if head.version and load_no <= head.notes["load_no"]:
         return head
 
-    values = [column for column in load.columns if column not in (*keys, version)]
-    stored = head.read() if head.version else _with_audit_columns(load.limit(0))
-    rows = stored.unionByName(_with_audit_columns(load))
-    is_stored = F.col("load_no").isNotNull()
-    stored_version = F.when(is_stored, F.col(version))
-    offered_version = F.when(~is_stored, F.col(version))
-    old, new = F.max(stored_version), F.max(offered_version)
-
-    def winning(column: str) -> Column:
-        offered, kept = F.max_by(column, offered_version), F.max_by(column, stored_version)
-        return F.when(old.isNull() | (new > old), offered).otherwise(kept).alias(column)
-
+    offered = latest_version(load, keys, version).select(
+        *keys, F.struct(*load.columns).alias("new")
+    )
+    unloaded = load.limit(0).withColumns({"load_no": F.lit(0), "outcome": F.lit("")})
+    stored = head.read_or(unloaded).select(
+        *keys, F.struct(*load.columns).alias("old"), "load_no", "outcome"
+    )
+    old, new = F.col("old"), F.col("new")
     outcome = (
-        F.when(new.isNull(), F.max("outcome"))
+        F.when(new.isNull(), F.col("outcome"))
         .when(old.isNull(), "inserted")
-        .when(new > old, "updated")
+        .when(new[version] > old[version], "updated")
         .otherwise("ignored")
     )
-    merged = rows.groupBy(*keys).agg(
-        F.max(version).alias(version),
-        *map(winning, values),
-        F.when(new.isNull(), F.max("load_no")).otherwise(load_no).alias("load_no"),
+    merged = stored.join(offered, list(keys), "full").select(
+        F.when(old.isNull() | (new[version] > old[version]), new).otherwise(old).alias("row"),
+        F.when(new.isNull(), F.col("load_no")).otherwise(load_no).alias("load_no"),
         outcome.alias("outcome"),
     )
-    return head.replace(merged).publish(load_no=load_no)
-
-
-def _with_audit_columns(load: DataFrame) -> DataFrame:
-    return load.withColumns(
-        {"load_no": F.lit(None).cast("int"), "outcome": F.lit(None).cast("string")}
-    )
+    return head.replace(merged.select("row.*", "load_no", "outcome")).publish(load_no=load_no)
 
 
 def load_totals(snapshot: Snapshot, *figures: Column) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from instep.functions.text import audit_user
 from instep.operators.checks import DELETE, INSERT
 from instep.operators.ordering import with_previous
-from instep.operators.skew import prefilter, salted_join
+from instep.operators.skew import flag_matches, prefilter, salted_join
 from instep.operators.versions import first_per_key
 
 
@@ -69,11 +69,11 @@ def effective_changes(
     """
     is_insert = F.col("action") == INSERT
     keyed = changes.where(~_has_null(keys))
-    stored = _stored_keys(target, keyed, keys).select(*keys, F.lit(True).alias("_stored"))
+    stored = prefilter(target, keyed, keys).select(*keys)
     chained = with_previous(keyed, keys, order, ["action"])
-    was_present = F.coalesce(F.col("previous.action") == INSERT, F.col("_stored"), F.lit(False))
+    was_present = F.coalesce(F.col("previous.action") == INSERT, F.col("_stored"))
     return (
-        salted_join(chained, stored, keys, "left", like=keyed)
+        flag_matches(chained, stored, "_stored", like=keyed)
         .where(is_insert != was_present)
         .select(*changes.columns)
         .unionByName(changes.where(_has_null(keys) & is_insert))

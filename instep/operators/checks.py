@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from instep.operators.skew import salted_join
+from instep.operators.skew import flag_matches
 
 # An error reads " Insert Error: " or " Delete Error: ", then at most this many characters.
 MESSAGE_LENGTH = 120
@@ -35,9 +35,7 @@ def flag_known(
     rows: DataFrame, column: str, lookup: DataFrame, flag: str, like: DataFrame | None = None
 ) -> DataFrame:
     """Add ``flag``: whether ``column`` occurs in the lookup's first column. Null never does."""
-    known = lookup.select(F.col(lookup.columns[0]).alias(column)).distinct()
-    joined = salted_join(rows, known.withColumn(flag, F.lit(True)), [column], "left", like)
-    return joined.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
+    return flag_matches(rows, lookup.select(lookup[0].alias(column)), flag, like)
 
 
 def label_failures(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:

@@ -106,6 +106,15 @@ def salted_join(
     return rows.join(lookup, [*keys, "_salt"], how).drop("_salt")
 
 
+def flag_matches(
+    rows: DataFrame, keys: DataFrame, flag: str, like: DataFrame | None = None
+) -> DataFrame:
+    """Add ``flag``: whether some row of ``keys`` equals the row in all the columns it has."""
+    marked = keys.distinct().withColumn(flag, F.lit(True))
+    joined = salted_join(rows, marked, keys.columns, "left", like)
+    return joined.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
+
+
 def many_to_many_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], like_right: DataFrame | None = None
 ) -> DataFrame:

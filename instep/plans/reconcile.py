@@ -24,6 +24,11 @@ from instep.sources.scratch import materialize
 
 Expression = Callable[[Column], Column]
 
+# Verdicts and ledgers add these columns, so a target's own must be named otherwise.
+RESERVED_COLUMNS = frozenset(
+    "payload versions stale needed action copies attempts failed_check error".split()
+)
+
 
 @dataclass(frozen=True)
 class SyncSpec:
@@ -215,6 +220,8 @@ def reconcile(
 ) -> Reconciliation:
     """Work out how ``target`` has to change to reflect ``source``. Neither table is touched.
 
+    The verdicts are computed now and kept in a scratch table; everything returned is lazy.
+
     Args:
         eligible: Only groups that join this table may change. It is unique on those of
             ``spec.keys`` that it has; its other columns are copied into the ledger as labels.
@@ -224,6 +231,8 @@ def reconcile(
         checks: Constraints on inserts. A row that fails one is rejected; the rest go ahead.
         only: The distinct keys of the groups to compare. All others are taken to be in step.
     """
+    if clashing := RESERVED_COLUMNS.intersection(target.columns):
+        raise ValueError(f"rename the target's columns {sorted(clashing)} for the reconciliation")
     compared = [source, target]
     if only is not None:
         compared = [salted_join(table, only, spec.keys, "left_semi") for table in compared]
@@ -233,7 +242,8 @@ def reconcile(
     if eligible is not None:
         labels = [column for column in eligible.columns if column not in spec.keys]
         shared = [key for key in spec.keys if key in eligible.columns]
-        verdicts = salted_join(verdicts, eligible, shared, like=target)
+        both = source.select(*shared).union(target.select(*shared))
+        verdicts = salted_join(verdicts, eligible, shared, like=both)
     verdicts = materialize(verdicts)
 
     kept, removed = _delete_phase(target, verdicts.where("stale"), spec, labels)

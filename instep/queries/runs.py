@@ -20,15 +20,17 @@ from instep.jobs.sync import SyncJob
 from instep.jobs.undo import undo_run
 from instep.operators.diff import count_sides, table_diff
 from instep.plans.comments import CAUTIOUS_SYNC, NAMED_COMMENT, lookup_checks, named_changes
-from instep.plans.run import Mode, Run, latest_run_number
+from instep.plans.run import Mode, Run, RunRefused, latest_run_number
 from instep.plans.terms import LEGACY_TERMS
 from instep.queries.common import RUN, new_sync_job
 from instep.sources.schemas import COMMENT_KEY, SYNC_INPUTS
 from instep.sources.scratch import work_folder
-from instep.sources.tables import Tables
+from instep.sources.tables import Tables, empty_table
 
 FIRST_MARK = datetime(2023, 1, 1)
 
+_RUN_TOTALS = "run_no bigint, inserted bigint, deleted bigint, errors bigint, processed bigint"
+
 
 def _latest_run(job: SyncJob, mode: Mode) -> Run:
     return replace(RUN, number=latest_run_number(job.tables.require(*SYNC_INPUTS), mode))
@@ -56,9 +58,15 @@ def sync_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start the latest update run as a scheduler would, and return its recorded totals."""
+    """Start the latest update run as a scheduler would, and return its number and totals.
+
+    There is no row if no update run was validly submitted.
+    """
     tables, folder = Tables.in_folder(spark, data_dir), work_folder(spark, "sync")
-    number = latest_run_number(tables.require(*SYNC_INPUTS), Mode.UPDATE)
+    try:
+        number = latest_run_number(tables.require(*SYNC_INPUTS), Mode.UPDATE)
+    except RunRefused:
+        return empty_table(spark, _RUN_TOTALS)
     record = sync.run_job(tables, folder, number, posixpath.join(folder, "listings"), RUN.user)
     return record.totals.select(F.lit(number).cast("bigint").alias("run_no"), "*")
 

@@ -22,11 +22,11 @@ from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from instep.sources.files import Files, unique_name
 from instep.sources.scratch import write_parquet
+from instep.sources.tables import empty_table
 
 MAX_PARTITIONS = 100_000
 
@@ -119,10 +119,9 @@ class Snapshot:
         if self.schema is None:
             raise FileNotFoundError(f"nothing is published at {self.table.path}")
         spark, root = self.table.spark, self.table.data_folder
-        schema = StructType.fromDDL(self.schema)
         if not folders:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return spark.range(0).select(*nulls).limit(0)
+            return empty_table(spark, self.schema)
+        schema = StructType.fromDDL(self.schema)
         # Spark escapes all pattern characters in folder names but this one.
         paths = [posixpath.join(root, folder.replace("}", r"\}")) for folder in folders]
         reader = spark.read.schema(schema).option("basePath", root)

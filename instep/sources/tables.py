@@ -7,6 +7,8 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from instep.session import concurrently
 from instep.sources.schemas import TableSchema
@@ -30,6 +32,13 @@ def open_source(spark: SparkSession, source: Source) -> DataFrame:
     return spark.read.parquet(source) if "/" in source else spark.table(source)
 
 
+def empty_table(spark: SparkSession, ddl: str) -> DataFrame:
+    """No rows, in a form that Spark optimises out of the joins and unions it takes part in."""
+    fields = StructType.fromDDL(ddl)
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
+    return spark.range(0).select(*nulls).limit(0)
+
+
 def check_schema(df: DataFrame, schema: TableSchema) -> None:
     """Refuse a table in which a declared column is absent or of another type."""
     found = {column.lower(): kind for column, kind in df.dtypes}

@@ -73,7 +73,8 @@ class CommentSync(FeedJob):
 
     A touched person-term is reconciled afresh from its *starting* comments. Working from the
     last batch's result would let a version that is later replaced delete a comment that turns
-    out to be right, and the outcome would depend on how the feed was cut into batches.
+    out to be right, and the outcome would depend on how the feed was cut into batches. They are
+    version 1 of the ``comments`` table, which a retention policy must therefore keep.
     """
 
     def __init__(

@@ -16,6 +16,7 @@ from instep.jobs.sync import SyncJob
 from instep.jobs.undo import UndoRefused, undo_run
 from instep.plans.run import Mode, RunRefused, latest_run_number
 from instep.plans.terms import LEGACY_TERMS
+from instep.queries import runs
 from instep.sources.schemas import COMMENTS, REQUESTS
 from instep.sources.snapshots import ConcurrentPublish, Draft, SnapshotTable
 from instep.sources.tables import Tables
@@ -32,6 +33,7 @@ from tests.helpers import (
     frame,
     small_school,
 )
+from tests.odd_tables import odd_rows, write_odd_tables
 
 AUDIT_RUN = replace(RUN, number=8)
 SYNCED = {
@@ -127,6 +129,14 @@ def test_a_doubly_defined_parameter_makes_every_run_ambiguous(spark, tmp_path):
         latest_run_number(tables, Mode.UPDATE)
 
 
+def test_without_any_valid_run_nothing_is_started(spark, tmp_path):
+    write_odd_tables(tmp_path, {**odd_rows(), "param_defs": []})
+    assert runs.run_job(spark, str(tmp_path)).isEmpty()
+    for query in (runs.sync_update_run, runs.sync_audit_run, runs.sync_listing):
+        with pytest.raises(RunRefused):
+            query(spark, str(tmp_path))
+
+
 def test_a_failure_while_writing_leaves_the_table_as_it_was(job, tmp_path):
     poisoned = F.when(F.col("term_code") < "2012", F.raise_error("bad block")).otherwise("STAFF")
     comments = job.tables.read(COMMENTS).repartition(2).withColumn("user_id", poisoned)

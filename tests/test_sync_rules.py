@@ -182,3 +182,9 @@ def test_any_pair_of_tables_can_be_reconciled(spark):
 def test_whole_groups_cannot_have_tied_versions():
     with pytest.raises(ValueError, match="one payload"):
         replace(REGULAR_SYNC, tied_versions=True)
+
+
+def test_a_target_column_that_the_ledger_would_overwrite_is_refused(spark):
+    target = frame(spark, "person_id bigint, action string", [])
+    with pytest.raises(ValueError, match="action"):
+        reconcile(target, target, REGULAR_SYNC)
