@@ -98,11 +98,30 @@ def test_duplicates_need_a_rare_name_or_a_misplaced_comment(spark, either_size):
         frame(spark, COMMENTS, [comment(SAYS_MARCH, 12)] * 2 + [comment(None, 13)]),
     )
     assert bag(pairs.drop("chance_namesakes", "score")) == {
-        (1, 2, "oneil, maryann", True, 0): 1,
-        (12, 55, "smith, jo", False, 1): 1,
+        (1, 2, "oneil, maryann", False, True, 0): 1,
+        (12, 55, "smith, jo", False, False, 1): 1,
     }
 
 
+def test_one_typing_error_still_links_two_records_but_two_do_not(spark, either_size):
+    # Made-up names, misspelt on purpose: a letter changed, dropped and swapped, then two errors.
+    names = [
+        ("Lindqvist", "Asta"),
+        ("Lindkvist", "Asta"),
+        ("Okonkwo", "Philippa"),
+        ("Okonkwo", "Philipa"),
+        ("Featherstone", "Ida"),
+        ("Faetherstone", "Ida"),
+        ("Marchetti", "Giulia"),
+        ("Marcheti", "Gulia"),
+    ]
+    identities = frame(spark, IDENTITIES, [(n, None, *name, None) for n, name in enumerate(names)])
+    nothing = (frame(spark, schema, []) for schema in (LEVELS, WITHDRAWALS, COMMENTS))
+    pairs = suggest_duplicates(identities, *nothing, min_score=0)
+    found = bag(pairs, "person_id", "other_person_id", "spelling_differs")
+    assert found == {(0, 1, True): 1, (2, 3, True): 1, (4, 5, True): 1}
+
+
 def test_suggested_duplicates_are_confirmed_by_ids_that_the_model_never_sees(spark, data_root):
     tables = whole(spark, str(data_root / "sf0.1"), IDENTITIES, LEVELS, WITHDRAWALS, COMMENTS)
     identities, *others = tables
