@@ -39,22 +39,22 @@ DETAIL_SECTION, ERROR_SECTION, CONTROL_SECTION = 1, 2, 3
 
 # Within a section, fixed lines take the blocks from 0 and from _CLOSING; the body lies between.
 _BODY, _CLOSING = 100, 200
-_SORT_TYPES = {
-    "action": "string",
-    "display_name": "string",
-    "term_code": "string",
-    "person_id": "bigint",
-    "level_code": "string",
-    "comment_text": "string",
-    "external_id": "string",
-}
+_SORT_KEYS = (
+    "action",
+    "display_name",
+    "term_code",
+    "person_id",
+    "level_code",
+    "comment_text",
+    "external_id",
+)
 
 
 def change_order() -> list[Column]:
     """Deletes before inserts, then by name, latest term first; the other keys settle ties."""
     return [
         F.desc_nulls_last(column) if column == "term_code" else F.asc_nulls_last(column)
-        for column in _SORT_TYPES
+        for column in _SORT_KEYS
     ]
 
 
@@ -88,23 +88,18 @@ def _fixed_lines(
 ) -> DataFrame:
     """``lines`` once for the totals row, or not at all if a filter has removed it."""
     exploded = totals.select(F.posexplode(F.array(*map(F.lit, lines))).alias("block", "line"))
-    return exploded.select(
-        F.lit(section).alias("section"),
-        (F.col("block") + first_block).alias("block"),
-        *(F.lit(None).cast(kind).alias(column) for column, kind in _SORT_TYPES.items()),
+    return exploded.selectExpr(
+        f"{section} AS section",
+        f"block + {first_block} AS block",
+        *(f"NULL AS {column}" for column in (*_SORT_KEYS, "error")),
         "line",
-        F.lit(None).cast("string").alias("error"),
     )
 
 
-def _body(rows: DataFrame, section: int, error: Column) -> DataFrame:
-    """One entry per row, whose line is made from its fields later."""
-    return rows.select(
-        F.lit(section).alias("section"),
-        F.lit(_BODY).alias("block"),
-        *_SORT_TYPES,
-        F.lit(None).cast("string").alias("line"),
-        error.alias("error"),
+def _body(rows: DataFrame, section: int) -> DataFrame:
+    """One entry per row, whose line is made from its fields and its ``error`` later."""
+    return rows.selectExpr(
+        f"{section} AS section", f"{_BODY} AS block", *_SORT_KEYS, "error", "NULL AS line"
     )
 
 
@@ -136,7 +131,7 @@ def detail_report(changes: DataFrame, totals: DataFrame, run: Run) -> DataFrame:
     ]
     return combined(
         _fixed_lines(totals, DETAIL_SECTION, opening).where(F.col("line").isNotNull()),
-        _body(changes, DETAIL_SECTION, error=F.lit(None)),
+        _body(changes.withColumn("error", F.lit("")), DETAIL_SECTION),
     )
 
 
@@ -146,7 +141,7 @@ def error_report(failures: DataFrame, totals: DataFrame) -> DataFrame:
     title = "The following records have errors:".ljust(RULE_WIDTH, "-")
     return combined(
         _fixed_lines(with_errors, ERROR_SECTION, [title]),
-        _body(failures, ERROR_SECTION, error=F.col("error")),
+        _body(failures, ERROR_SECTION),
         _fixed_lines(with_errors, ERROR_SECTION, [RULE], _CLOSING),
     )
 

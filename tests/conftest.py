@@ -11,9 +11,6 @@ from instep.session import build_session
 from tests.helpers import AS_IF_LARGE, settings
 from tests.odd_tables import write_odd_tables
 
-# Code that runs on a few rows does not repay the JVM's full optimisation.
-QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -22,7 +19,6 @@ def spark(tmp_path_factory) -> SparkSession:
         "local[*,2]",
         {
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": QUICK_COMPILER,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
