@@ -1 +1,2 @@
-SELECT (SELECT max(run_no) FROM runs WHERE run_mode = 'U') AS run_no, * FROM totals
+SELECT * FROM (SELECT max(run_no) AS run_no FROM runs WHERE run_mode = 'U'), totals
+WHERE run_no IS NOT NULL
