@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from instep.operators.skew import salted_join
 from instep.sources.scratch import materialize
 
+# Under one order of the nodes a star collapses in two passes, however many points it has.
+_PASSES_PER_SEED = 3
+
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     """Each distinct edge between two different nodes, once in each direction."""
@@ -54,7 +57,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         graph = materialize(_both_ways(merged))
         if graph.isEmpty():
             break
-        passes.append(_leaders(graph, seed=len(passes)))
+        passes.append(_leaders(graph, seed=len(passes) // _PASSES_PER_SEED))
 
     labels = passes.pop()
     while passes:

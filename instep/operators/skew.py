@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from instep.operators.sizes import fits_broadcast, reads_little
 
@@ -55,8 +56,11 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
             F.least(F.col(_PIECES), F.lit(4 * partitions)).cast("bigint").alias(_PIECES),
         )
     )
-    found = heaviest.toArrow()
-    return spark.createDataFrame(found, heaviest.schema) if found.num_rows else None
+    # The list comes back as a literal, so every step and every retried task sees the same one.
+    entries = F.collect_list(F.struct(HOT_KEY, _PIECES))
+    count, listed = heaviest.agg(F.count("*"), F.to_json(entries)).first()
+    literal = F.inline(F.from_json(F.lit(listed), ArrayType(heaviest.schema)))
+    return spark.range(1, numPartitions=1).select(literal) if count else None
 
 
 def row_hash(df: DataFrame) -> Column:
