@@ -33,6 +33,7 @@ CELLS = 1 << CELL_BITS
 # Eight languages take 1 MB, so the filters that every task gets are at most 64 MB.
 MAX_LANGUAGES = 512
 
+_ANY_LETTER = r"\p{L}"
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 
 
@@ -147,7 +148,12 @@ class LanguageFilters:
     def keep_known(
         self, docs: DataFrame, min_score: float = 0.2, text_column: str = "text"
     ) -> DataFrame:
-        """The rows, unchanged, whose text scores above ``min_score`` in some learned language."""
+        """The rows, unchanged, whose text scores above ``min_score`` in some learned language.
+
+        If nothing was learned there are no grounds to reject a text, unless it has no letter.
+        """
+        if self.languages == (UNDETERMINED,):
+            return docs.where(F.col(text_column).rlike(_ANY_LETTER))
         return docs.where(self.predict(text_column)["score"] > min_score)
 
 
@@ -168,7 +174,7 @@ def learn_languages(
     """
     labelled = docs.select(
         F.col(language_column).cast("string").alias("name"), F.col(text_column).alias("text")
-    ).where(F.col("name").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    ).where(F.col("name").isNotNull() & F.col("text").rlike(_ANY_LETTER))
     by_size = labelled.groupBy("name").count().orderBy(F.desc("count"), "name")
     sizes = dict(by_size.take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
