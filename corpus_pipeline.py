@@ -32,7 +32,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the texts that are written in a language of the corpus, whatever their own label says.
 
-    Texts that are null or have no letter go. If no row names a language, none is known and all go.
+    Texts that are null or have no letter go. If no row names a language, all others stay.
     """
     return learn_languages(docs).keep_known(docs)
 
