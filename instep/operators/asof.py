@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from instep.operators.ordering import carry_forward
-from instep.operators.skew import hot_keys, many_to_many_join, prefilter
+from instep.operators.ordering import carry_forward, carry_over_ranges
+from instep.operators.skew import hot_keys, many_to_many_join, prefilter, split_hot
 from instep.sources.scratch import materialize
 
 _TIME = "_time"
@@ -29,6 +29,44 @@ def _timeline(
     )
 
 
+def _marks_first() -> list[Column]:
+    return [F.asc_nulls_first(_TIME), F.desc(_IS_MARK)]
+
+
+def _join_ordinary(
+    left: DataFrame, right: DataFrame, by: Sequence[str], left_on: str, right_on: str, how: str
+) -> DataFrame:
+    """Carry the tied right rows themselves along the timeline; no key here has very many."""
+    added = F.struct(*(column for column in right.columns if column not in by))
+    marks = right.groupBy(*by, F.col(right_on).alias(_TIME)).agg(
+        F.lit(True).alias(_IS_MARK), F.collect_list(added).alias("_ties")
+    )
+    rows = left.withColumns({_TIME: F.col(left_on), _IS_MARK: F.lit(False)})
+    timeline = rows.unionByName(marks, allowMissingColumns=True)
+    return (
+        carry_forward(timeline, by, _marks_first(), F.col("_ties"), "_in_force", None)
+        .where(~F.col(_IS_MARK))
+        .select(*left.columns, (F.inline if how == "inner" else F.inline_outer)("_in_force"))
+    )
+
+
+def _join_hot(
+    left: DataFrame, right: DataFrame, by: Sequence[str], left_on: str, right_on: str, how: str
+) -> DataFrame:
+    """Carry only the times along, in ranges, and then meet the tied rows in a grid of tasks."""
+    timeline = _timeline(left, left_on, right, right_on, by)
+    mark_time = F.when(F.col(_IS_MARK), F.col(_TIME))
+    dated = materialize(
+        carry_over_ranges(timeline, by, _marks_first(), mark_time, right_on)
+        .where(~F.col(_IS_MARK))
+        .select(*left.columns, right_on)
+    )
+    joined = many_to_many_join(dated.dropna(subset=[right_on]), right, [*by, right_on])
+    if how == "inner":
+        return joined
+    return joined.unionByName(dated.where(F.col(right_on).isNull()), allowMissingColumns=True)
+
+
 def asof_join(
     left: DataFrame,
     right: DataFrame,
@@ -50,28 +88,17 @@ def asof_join(
     if shared := set(added) & set(left.columns):
         raise ValueError(f"both sides have the columns {sorted(shared)}")
 
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*rows.columns).agg(F.count("*").alias(count_as)) if count_as else rows
+
     right = prefilter(right.dropna(subset=[*by, right_on]), left, by)
-    timeline = _timeline(left, left_on, right, right_on, by)
-    hot = hot_keys(timeline, by)
-    mark_time = F.when(F.col(_IS_MARK), F.col(_TIME))
-    order = [F.asc_nulls_first(_TIME), F.desc(_IS_MARK)]
-    dated = (
-        carry_forward(timeline, by, order, mark_time, right_on, hot)
-        .where(~F.col(_IS_MARK))
-        .select(*left.columns, right_on)
-    )
-    if count_as:
-        right = right.groupBy(*right.columns).agg(F.count("*").alias(count_as))
-        added.append(count_as)
+    hot = hot_keys(left.select(*by).union(right.select(*by)), by)
     if hot is None:
-        joined = dated.join(right, [*by, right_on], how)
-    else:
-        dated = materialize(dated)
-        joined = many_to_many_join(dated.dropna(subset=[right_on]), right, [*by, right_on])
-        if how == "left":
-            unmatched = dated.where(F.col(right_on).isNull())
-            joined = joined.unionByName(unmatched, allowMissingColumns=True)
-    return joined.select(*left.columns, *added)
+        return _join_ordinary(left, counted(right), by, left_on, right_on, how)
+    (left, hot_left), (right, hot_right) = split_hot(left, by, hot), split_hot(right, by, hot)
+    return _join_ordinary(left, counted(right), by, left_on, right_on, how).unionByName(
+        _join_hot(hot_left, counted(hot_right), by, left_on, right_on, how)
+    )
 
 
 def validity_intervals(df: DataFrame, by: Sequence[str], start: str, end: str) -> DataFrame:

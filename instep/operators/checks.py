@@ -38,6 +38,11 @@ def flag_known(
     return flag_matches(rows, lookup.select(lookup[0].alias(column)), flag, like)
 
 
+def error_text(action: Column, reason: Column) -> Column:
+    """How a failure is worded in logs and listings; null without an action or a reason."""
+    return F.concat(F.lit(" "), action, F.lit(" Error: "), reason)
+
+
 def label_failures(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Add ``failed_check``, the first check that a row breaks, and its ``error`` text.
 
@@ -59,7 +64,7 @@ def label_failures(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
         message = F.when(fails, (check.message or check.name)[:MESSAGE_LENGTH]).otherwise(message)
 
     action = F.when(F.col("action").isin(INSERT, DELETE), F.col("action"))
-    error = F.concat(F.lit(" "), action, F.lit(" Error: "), message)
+    error = error_text(action, message)
     return flagged.select(*rows.columns, name.alias("failed_check"), error.alias("error"))
 
 

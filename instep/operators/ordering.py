@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from instep.operators.skew import HOT_KEY, hot_keys, row_hash, salted_join
+from instep.operators.skew import hot_keys, row_hash, salted_join, split_hot
 from instep.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -64,22 +64,20 @@ def number_rows(df: DataFrame, order: Order, name: str = "position") -> DataFram
     return number_ranges(_sorted_ranges(df, order), [_RANGE], _SERIAL, name)
 
 
-def systematic_sample(df: DataFrame, strata: Sequence[str], order: Order, step: int) -> DataFrame:
-    """Take every ``step``-th row of each stratum in ``order``, starting with its first.
-
-    Adds the row's ``position`` within the stratum and the ``stratum_size``.
-    """
+def number_within(df: DataFrame, strata: Sequence[str], order: Order) -> DataFrame:
+    """Add each row's ``position`` from 1 within its stratum in ``order``, and ``stratum_size``."""
     numbered = number_rows(df, [*strata, *order], "_number")
     numbered = numbered.withColumn("_stratum", F.struct(*strata))
     bounds = numbered.groupBy("_stratum").agg(
         F.min("_number").alias("_first"), F.count("*").alias("stratum_size")
     )
-    offset = F.col("_number") - F.col("_first")
-    return (
-        salted_join(numbered, bounds, ["_stratum"])
-        .where(offset % step == 0)
-        .select(*df.columns, (offset + 1).alias("position"), "stratum_size")
-    )
+    position = (F.col("_number") - F.col("_first") + 1).alias("position")
+    return salted_join(numbered, bounds, ["_stratum"]).select(*df.columns, position, "stratum_size")
+
+
+def systematic_sample(df: DataFrame, strata: Sequence[str], order: Order, step: int) -> DataFrame:
+    """Every ``step``-th row of :func:`number_within`, starting with each stratum's first."""
+    return number_within(df, strata, order).where((F.col("position") - 1) % step == 0)
 
 
 def _last_before(value: Column, by: Sequence[str], order: Order) -> Column:
@@ -97,10 +95,17 @@ def carry_forward(
     """
     if hot is None:
         return df.withColumn(name, _last_before(value, by, order))
+    ordinary, crowded = split_hot(df, by, hot)
+    return carry_forward(ordinary, by, order, value, name, None).unionByName(
+        carry_over_ranges(crowded, by, order, value, name)
+    )
 
-    is_hot = F.struct(*by) == F.col(HOT_KEY)
-    ordinary = df.join(F.broadcast(hot), is_hot, "left_anti")
-    ranged = _sorted_ranges(df.join(F.broadcast(hot), is_hot, "left_semi"), [*by, *order])
+
+def carry_over_ranges(
+    df: DataFrame, by: Sequence[str], order: Order, value: Column, name: str
+) -> DataFrame:
+    """:func:`carry_forward` for a table that holds nothing but a few hot groups."""
+    ranged = _sorted_ranges(df, [*by, *order])
 
     # Groups are contiguous in the order, so this has fewer rows than ranges plus hot keys.
     inherited = (
@@ -111,12 +116,11 @@ def carry_forward(
             _last_before(F.col("_last"), by, [_RANGE]).alias("_inherited"),
         )
     )
-    spread = (
+    return (
         ranged.withColumn("_nearby", _last_before(value, [*by, _RANGE], [_SERIAL]))
         .join(F.broadcast(inherited), F.struct(*by, _RANGE) == F.col("_piece"))
         .select(*df.columns, F.coalesce("_nearby", "_inherited").alias(name))
     )
-    return ordinary.withColumn(name, _last_before(value, by, order)).unionByName(spread)
 
 
 def with_previous(

@@ -12,6 +12,12 @@ def _broadcast_limit(df: DataFrame) -> int:
     return df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def partition_bytes(df: DataFrame) -> int:
+    """The size that Spark aims at for a shuffled partition."""
+    setting = df.sparkSession.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return df.sparkSession._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(setting)
+
+
 def _estimated_bytes(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))
 

@@ -13,11 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from instep.operators.sizes import fits_broadcast, reads_little
+from instep.operators.sizes import fits_broadcast, partition_bytes, reads_little
+from instep.sources.scratch import materialize
 
 # A key counts as hot from about twice this many rows, and is split into pieces of this size.
+# By default a piece is as many rows of a usual size as fill one of Spark's shuffled partitions.
 PIECE_ROWS_SETTING = "spark.instep.skew.pieceRows"
-DEFAULT_PIECE_ROWS = 10_000
+_USUAL_ROW_BYTES = 128
+
+# In a summary of another table, this column says how many rows each row stands for.
+STANDS_FOR = "_stands_for"
 
 HOT_KEY = "_hot_key"
 _PIECES = "_pieces"
@@ -36,18 +41,21 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     The result holds each key as a struct, with the number of pieces to split it into. It has at
     most one row per shuffle partition, so it is safe to broadcast, and a key that does not make
     the list is no larger than an average partition. The sample decides only where rows are
-    processed, never what the result is.
+    processed, never what the result is. A summary with ``STANDS_FOR`` is read whole instead.
     """
-    if reads_little(df):
+    is_summary = STANDS_FOR in df.columns
+    if not is_summary and reads_little(df):
         return None
     spark, partitions = df.sparkSession, _shuffle_partitions(df)
-    piece_rows = int(spark.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
-    fraction = min(1.0, _SAMPLES_PER_PIECE / piece_rows)
+    piece_rows = int(
+        spark.conf.get(PIECE_ROWS_SETTING, None) or partition_bytes(df) // _USUAL_ROW_BYTES + 1
+    )
+    if not is_summary:
+        fraction = min(1.0, _SAMPLES_PER_PIECE / piece_rows)
+        df = df.select(*keys).sample(fraction, seed=0).withColumn(STANDS_FOR, F.lit(1 / fraction))
     heaviest = (
-        df.select(*keys)
-        .sample(fraction, seed=0)
-        .groupBy(*keys)
-        .agg((F.count("*") / (fraction * piece_rows)).alias(_PIECES))
+        df.groupBy(*keys)
+        .agg((F.sum(STANDS_FOR) / piece_rows).alias(_PIECES))
         .where(F.col(_PIECES) >= 2)
         .orderBy(F.desc(_PIECES))
         .limit(partitions)
@@ -63,6 +71,13 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return spark.range(1, numPartitions=1).select(literal) if count else None
 
 
+def split_hot(df: DataFrame, keys: Sequence[str], hot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, and a stored copy of those of the ``hot`` ones."""
+    is_hot = F.struct(*keys) == F.col(HOT_KEY)
+    crowded = materialize(df.join(F.broadcast(hot), is_hot, "left_semi"))
+    return df.join(F.broadcast(hot), is_hot, "left_anti"), crowded
+
+
 def row_hash(df: DataFrame) -> Column:
     """A number that spreads rows, exact copies too, and that a retried task computes alike.
 
@@ -98,12 +113,13 @@ def salted_join(
     """Join ``rows``, where a key may be hot, to a ``lookup`` with few rows per key.
 
     The result is that of ``rows.join(lookup, keys, how)``. If ``rows`` is costly to compute,
-    pass the plain table that it stems from as ``like``, and hot keys are sought there instead.
+    pass the plain table that it stems from, or a summary, as ``like``; hot keys are sought there.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be {how!r}: unmatched lookup rows would repeat")
     sampled = rows if like is None else like
-    hot = None if reads_little(sampled) or fits_broadcast(lookup) else hot_keys(sampled, keys)
+    is_small = reads_little(rows if STANDS_FOR in sampled.columns else sampled)
+    hot = None if is_small or fits_broadcast(lookup) else hot_keys(sampled, keys)
     if hot is None:
         return rows.join(lookup, list(keys), how)
     rows, lookup = _salt(rows, lookup, keys, hot, "_salt")
@@ -120,13 +136,17 @@ def flag_matches(
 
 
 def many_to_many_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], like_right: DataFrame | None = None
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    like_left: DataFrame | None = None,
+    like_right: DataFrame | None = None,
 ) -> DataFrame:
     """An inner join where a key may be hot on either side; its rows meet in a grid of tasks.
 
-    ``like_right`` is to ``right`` what ``like`` is in :func:`salted_join`.
+    ``like_left`` and ``like_right`` are to their sides what ``like`` is in :func:`salted_join`.
     """
-    left_hot = hot_keys(left, keys)
+    left_hot = hot_keys(left if like_left is None else like_left, keys)
     right_hot = hot_keys(right if like_right is None else like_right, keys)
     salts = []
     if left_hot is not None:
