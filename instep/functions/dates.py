@@ -13,6 +13,7 @@ MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct",
 
 _DATE_SHAPE = r"\A[0-9]{2}-[A-Za-z]{3}-[0-9]{4}\z"
 _READABLE_DATE = r"\A[0-9]{1,2}-[A-Za-z]{3}-(?!0000)[0-9]{4}\z"
+_MONTH_NAMES = "|".join(MONTHS).title()
 
 
 def date_text(date: Column) -> Column:
@@ -47,3 +48,15 @@ def local_time(time: datetime) -> Column:
 def seconds_between(start: Column, end: Column) -> Column:
     """``end`` minus ``start`` as an exact decimal number of seconds."""
     return (end - start).cast("decimal(20,6)")
+
+
+def date_text_code(text: Column) -> Column:
+    """A number for a text in exactly the form of :func:`date_text`; null for any other text.
+
+    No other text gets the number of a written date, so comparing numbers compares texts.
+    """
+    year = F.substr(text, F.lit(8)).cast("bigint")
+    month = F.position(F.substring(text, 4, 3), F.lit(_MONTH_NAMES))
+    day = F.substring(text, 1, 2).cast("int")
+    well_formed = text.rlike(rf"\A[0-9]{{2}}-({_MONTH_NAMES})-([0-9]{{4}}|[+-][0-9]{{4,7}})\z")
+    return F.when(well_formed, ((year * 100 + month) * 100 + day) * 100 + F.octet_length(text))

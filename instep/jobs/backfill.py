@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from instep.jobs.sync import SyncJob
 from instep.operators.checks import DELETE, INSERT
 from instep.plans.run import Mode, Run
-from instep.plans.terms import Terms, read_terms
+from instep.plans.terms import Terms, first_terms, read_terms
 from instep.sources.schemas import COMMENTS, WITHDRAWALS
-from instep.sources.snapshots import Snapshot, distinct_values
+from instep.sources.scratch import materialize
+from instep.sources.snapshots import Snapshot
 
 TERMS_PER_STEP = 20
 
@@ -35,14 +36,18 @@ def backfill_steps(
     A step's terms are noted as finished together with its rows, so no term is ever half done.
     Store the target by term, or else every step rewrites the whole table.
     """
-    head = job.target.head()
-    withdrawals, comments = read_terms(job.tables_at(head), WITHDRAWALS, COMMENTS, terms=terms)
-    found = withdrawals.select("term_code").union(comments.select("term_code"))
-    pending = [t for t in distinct_values(found, "term_code") if t not in _finished_terms(head)]
-
-    for start in range(0, len(pending), terms_per_step):
-        step_terms = tuple(pending[start : start + terms_per_step])
-        head = job.target.head()
+    if job.new_extract:
+        raise ValueError("each step builds on the one before; take in a new extract with a sync")
+    tables = job.tables_at(job.target.head())
+    withdrawals, comments = read_terms(tables, WITHDRAWALS, COMMENTS, terms=terms)
+    both = withdrawals.select("term_code").union(comments.select("term_code"))
+    found, reached = materialize(both.distinct()), ""
+
+    while page := first_terms(found.where(F.col("term_code") > reached), terms_per_step):
+        head, reached = job.target.head(), page[-1]
+        step_terms = tuple(term for term in page if term not in _finished_terms(head))
+        if not step_terms:
+            continue
         step = replace(run, step=head.version + 1)
         prepared = replace(job, terms=Terms(among=step_terms)).prepare(step, Mode.UPDATE, head)
         done = dict.fromkeys(step_terms, prepared.record.path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from instep.jobs.records import RunRecord
 from instep.jobs.sync import SyncJob
 from instep.plans.run import Mode, Run
 from instep.plans.terms import Terms
+from instep.session import concurrently
 from instep.sources.schemas import COMMENTS, PERSON_TERM, TIMED_WITHDRAWALS
 from instep.sources.scratch import materialize
 from instep.sources.tables import Tables
@@ -37,6 +39,8 @@ def run_incremental(
 ) -> RunRecord:
     """Sync what was entered since the stored mark, or since ``first_mark`` if there is none yet.
 
+    Only the touched terms are read, and of a target that is stored by term only those are written.
+
     An update moves the mark to the latest entry seen, though never past the run's start. It is
     stored in the same step that publishes the table, so it cannot get ahead of the rows.
 
@@ -47,9 +51,13 @@ def run_incremental(
         return record
     head = job.target.head()
     mark = datetime.fromisoformat(head.notes["mark"]) if "mark" in head.notes else first_mark
-    touched = materialize(touched_since(job.tables_at(head), job.terms, mark - overlap))
-    last_seen = touched.agg(F.max("last_ts")).first()[0] or mark
-    prepared = job.prepare(run, mode, head, only=touched.select(*PERSON_TERM))
+    touched = materialize(touched_since(job.inputs_at(head), job.terms, mark - overlap))
+    terms, last_seen = concurrently(
+        job.tables.spark,
+        lambda: job.terms.narrowed_to(touched),
+        lambda: touched.agg(F.max("last_ts")).first()[0] or mark,
+    )
+    prepared = replace(job, terms=terms).prepare(run, mode, head, touched.select(*PERSON_TERM))
     if mode is Mode.AUDIT:
         return prepared.publish()
     return prepared.publish(mark=max(mark, min(last_seen, run.started)).isoformat())

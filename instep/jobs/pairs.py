@@ -36,7 +36,8 @@ def sync_pair(
     spark = source.sparkSession
     head = SnapshotTable(spark, posixpath.join(folder, "target")).head()
     record = RunRecord(spark, posixpath.join(folder, "runs", unique_name("run")), spec.match)
-    plan = record.store_ledger(reconcile(source, head.read_or(initial_target), spec))
+    target = head.read_or(initial_target)
+    plan = record.store_ledger(reconcile(source, target, spec, rewriting=mode is Mode.UPDATE))
     draft, _ = concurrently(
         spark,
         lambda: draft_snapshot(head, plan, mode),

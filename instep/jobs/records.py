@@ -6,12 +6,12 @@ import posixpath
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from instep.operators.skew import salted_join
 from instep.plans.reconcile import Ledger, Reconciliation
 from instep.plans.run import Mode
 from instep.sources.files import Files
-from instep.sources.scratch import write_table
+from instep.sources.scratch import materialize, write_table
 from instep.sources.snapshots import Draft, Snapshot
 
 
@@ -35,38 +35,39 @@ class RunRecord:
     def has(self, name: str) -> bool:
         return Files(self.spark).exists(posixpath.join(self.path, name))
 
-    def _read(self, name: str) -> DataFrame:
+    def read(self, name: str) -> DataFrame:
         if name not in self._tables:
             self._tables[name] = self.spark.read.parquet(posixpath.join(self.path, name))
         return self._tables[name]
 
     @property
     def ledger(self) -> Ledger:
-        return Ledger(self._read("ledger"), self.match)
+        return Ledger(self.read("ledger"), self.match)
 
     @property
     def quarantine(self) -> DataFrame:
-        return self._read("quarantine")
+        return self.read("quarantine")
 
     @property
     def totals(self) -> DataFrame:
-        return self._read("totals")
+        return self.read("totals")
 
     @property
     def journal(self) -> DataFrame:
-        return self._read("journal")
+        return self.read("journal")
 
 
 def draft_snapshot(head: Snapshot, plan: Reconciliation, mode: Mode) -> Draft | None:
     """Write the version that follows ``head``; nothing in audit mode or without any change.
 
-    Of a partitioned table, only the partitions with a delete or an insert are written.
+    Of a partitioned table, only the partitions with a delete or an insert are written. A run must
+    cover such a table in whole partitions.
     """
     changes = plan.ledger.change_log()
     if mode is not Mode.UPDATE or changes.isEmpty():
         return None
     if not head.written or head.partition_by is None:
         return head.replace(plan.table)
-    changed = head.partitions_of(changes)
-    rows = plan.table.where(F.col(head.partition_by).isin(changed))
-    return head.replace_partitions(rows, changed)
+    changed = materialize(changes.select(head.partition_by).distinct())
+    rows = salted_join(plan.covered, changed, changed.columns, "left_semi")
+    return head.replace_partitions(rows.select(*plan.kept.columns), head.partitions_of(changed))

@@ -14,15 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from instep.functions.dates import local_time
+from instep.jobs.records import RunRecord
 from instep.operators import changes
-from instep.operators.checks import DELETE, INSERT, Check, split_rejects
+from instep.operators.checks import DELETE, INSERT, Check, label_failures, split_rejects
 from instep.plans.requests import REQUEST_CHECKS, REQUEST_ORDER
 from instep.plans.run import Run
 from instep.session import concurrently
 from instep.sources.files import unique_name
 from instep.sources.schemas import COMMENT_KEY
 from instep.sources.scratch import write_table
-from instep.sources.snapshots import SnapshotTable
+from instep.sources.snapshots import Draft, SnapshotTable
 
 
 @dataclass(frozen=True)
@@ -37,18 +38,23 @@ class Outcome:
 def screen_requests(
     requests: DataFrame, checks: Sequence[Check], folder: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Write each request to exactly one of the tables ``valid`` and ``rejects``; return both."""
-    valid, rejects = split_rejects(requests, checks)
-    valid, rejects = concurrently(
-        requests.sparkSession,
-        lambda: write_table(valid, posixpath.join(folder, "valid")),
-        lambda: write_table(rejects, posixpath.join(folder, "rejects")),
-    )
-    return valid, rejects
+    """Write each request to exactly one of two tables, in one pass; return the valid and the rest.
+
+    They are the folders ``verdict=valid`` and ``verdict=rejected``.
+    """
+    verdict = F.when(F.col("failed_check").isNull(), "valid").otherwise("rejected")
+    labelled = label_failures(requests, checks).withColumn("verdict", verdict)
+    labelled.write.partitionBy("verdict").parquet(folder)
+    stored = requests.sparkSession.read.schema(labelled.schema).parquet(folder)
+    is_valid = F.col("verdict") == "valid"
+    return stored.where(is_valid).select(*requests.columns), stored.where(~is_valid).drop("verdict")
 
 
 class RequestBatch:
-    """One batch against the comments. ``initial_comments`` apply until a version is published."""
+    """One batch against the comments. ``initial_comments`` apply until a version is published.
+
+    A batch that is submitted again under the same run changes nothing and gets its first outcome.
+    """
 
     def __init__(self, initial_comments: DataFrame, folder: str, run: Run):
         self._spark = initial_comments.sparkSession
@@ -59,15 +65,19 @@ class RequestBatch:
 
     def delete(self, requests: DataFrame) -> Outcome:
         """Apply only the delete requests. The log has each key that removed rows, once."""
+        if earlier := self._earlier_outcome("deletes"):
+            return earlier
         deletes = requests.where(F.col("action") == DELETE)
         kept, removed = changes.delete_matching(self._comments, deletes, COMMENT_KEY)
         draft, log = concurrently(
             self._spark, lambda: self._head.replace(kept), lambda: self._store("log", removed)
         )
-        return Outcome(draft.publish().read(), log)
+        return Outcome(self._publish(draft, "deletes"), log)
 
     def insert(self, requests: DataFrame) -> Outcome:
         """Apply only the insert requests. The log has the added rows, stamped with the start."""
+        if earlier := self._earlier_outcome("inserts"):
+            return earlier
         inserts = requests.where(F.col("action") == INSERT).distinct()
         valid, rejects = split_rejects(inserts, REQUEST_CHECKS)
         stamped = self._stamp(valid, local_time(self._run.started))
@@ -76,16 +86,29 @@ class RequestBatch:
         rows = log.select(*self._comments.columns)
         if not self._head.written:
             rows = self._comments.unionByName(rows)
-        return Outcome(self._head.append(rows).publish().read(), log, quarantine)
+        return Outcome(self._publish(self._head.append(rows), "inserts"), log, quarantine)
 
     def apply_in_order(self, requests: DataFrame) -> Outcome:
         """Apply all requests as if one by one. The log has those that changed the table."""
+        if earlier := self._earlier_outcome("requests"):
+            return earlier
         valid, rejects = split_rejects(requests.distinct(), REQUEST_CHECKS)
         stamped = self._stamp(valid, F.col("requested_ts"))
         effective = changes.effective_changes(self._comments, stamped, COMMENT_KEY, REQUEST_ORDER)
         log, quarantine = self._store_both(effective, rejects)
         table = changes.apply_changes(self._comments, log, COMMENT_KEY, REQUEST_ORDER)
-        return Outcome(self._head.replace(table).publish().read(), log, quarantine)
+        return Outcome(self._publish(self._head.replace(table), "requests"), log, quarantine)
+
+    def _publish(self, draft: Draft, kind: str) -> DataFrame:
+        return draft.publish({kind: self._run.label, "record": self._record}).read()
+
+    def _earlier_outcome(self, kind: str) -> Outcome | None:
+        for snapshot in self._head.table.history():
+            if snapshot.origin.get(kind) == self._run.label:
+                record = RunRecord(self._spark, snapshot.origin["record"], COMMENT_KEY)
+                quarantine = record.quarantine if record.has("quarantine") else None
+                return Outcome(snapshot.read(), record.read("log"), quarantine)
+        return None
 
     def _stamp(self, requests: DataFrame, time: Column) -> DataFrame:
         return changes.stamp_audit(requests, time, F.col("user_id"), F.lit(self._run.user))

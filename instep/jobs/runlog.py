@@ -22,7 +22,7 @@ from instep.plans.comments import failed_attempts, named_changes
 from instep.plans.run import Run, RunRefused
 from instep.session import concurrently
 from instep.sources.files import Files, unique_name
-from instep.sources.listing import read_report, write_report
+from instep.sources.listing import append_lines, read_report, write_report
 from instep.sources.schemas import COMMENT_KEY
 
 # What a run lists if it has no mode, and how much of any other failure's text.
@@ -33,7 +33,10 @@ logger = logging.getLogger(__name__)
 
 
 class RunLog:
-    """Keeps a record of each run and, given a ``listing_folder``, lists it there."""
+    """Keeps a record of each run and, given a ``listing_folder``, lists it there.
+
+    The footer has the duration and each count if ``verbose``, and for runs by ``verbose_account``.
+    """
 
     def __init__(
         self,
@@ -41,11 +44,13 @@ class RunLog:
         records_folder: str,
         listing_folder: str | None = None,
         verbose: bool = False,
+        verbose_account: str | None = None,
     ):
         self.spark = spark
         self.records_folder = records_folder
         self.listing_folder = listing_folder
         self.verbose = verbose
+        self.verbose_account = verbose_account
         self._files = Files(spark)
 
     @property
@@ -66,7 +71,7 @@ class RunLog:
         return self.record(self._files.read_json(marker)["record"])
 
     def write_reports(self, run: Run, record: RunRecord, identities: DataFrame) -> str | None:
-        """Complete a record from its ledger, and write the listing under a hidden name."""
+        """Complete a record from its ledger, and write the listing's body under a hidden name."""
         concurrently(
             self.spark,
             lambda: record.store("quarantine", failed_attempts(record.ledger, identities)),
@@ -75,9 +80,11 @@ class RunLog:
         return self._write_hidden(self._lines(run, record)) if self.lists_runs else None
 
     def finish(self, run: Run, record: RunRecord, hidden_listing: str | None = None) -> RunRecord:
-        """List the run, unless that has been done, and mark it as finished."""
+        """Close the run's listing with its footer, unless that is done, and mark it finished."""
         if self.lists_runs and not self._files.exists(self._listing(run.label)):
             hidden = hidden_listing or self._write_hidden(self._lines(run, record))
+            footer = reports.footer_lines(record.totals, run, self._is_verbose(run))
+            append_lines(self.spark, hidden, footer)
             self._files.reveal(hidden, self._listing(run.label))
         self._files.create_json(self._marker(run), {"record": record.path})
         return record
@@ -107,9 +114,13 @@ class RunLog:
         except Exception:
             logger.exception("could not list the failure of %s", run.label)
 
+    def _is_verbose(self, run: Run) -> bool:
+        user = run.user or self.spark.sparkContext.sparkUser()
+        return self.verbose or user.upper() == (self.verbose_account or "").upper()
+
     def _lines(self, run: Run, record: RunRecord) -> DataFrame:
         changes = named_changes(record.ledger)
-        return reports.run_listing(changes, record.quarantine, record.totals, run, self.verbose)
+        return reports.listing_body(changes, record.quarantine, record.totals, run)
 
     def _write_hidden(self, report: DataFrame) -> str:
         path = self._listing(unique_name("_unfinished"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -18,14 +18,14 @@ from instep.jobs.records import RunRecord, draft_snapshot
 from instep.jobs.runlog import RunLog
 from instep.operators.checks import Check
 from instep.plans.comments import REGULAR_SYNC, SyncInputs, plan_sync
-from instep.plans.reconcile import SyncSpec
+from instep.plans.reconcile import Reconciliation, SyncSpec
 from instep.plans.run import Mode, Run, mode_of
 from instep.plans.terms import CURRENT_TERMS, Terms
 from instep.session import concurrently
 from instep.sources.schemas import COMMENTS
 from instep.sources.scratch import scratch_scope
 from instep.sources.snapshots import Draft, Snapshot, SnapshotTable
-from instep.sources.tables import Tables
+from instep.sources.tables import Source, Tables
 
 
 @dataclass(frozen=True)
@@ -39,6 +39,9 @@ class SyncJob:
         terms: The terms that may change.
         spec: The regular or the cautious sync.
         checks: Constraints on inserts, beyond the target's not-null rules.
+        delete_checks: Constraints on deletes. Rows that fail one stay, and are listed as errors.
+        new_extract: Whether the comments in ``tables`` are a complete extract that is newer than
+            the target. Runs then start from it, and an update replaces the whole target.
         journal: Whether update runs also record the complete rows that an undo needs.
     """
 
@@ -48,6 +51,8 @@ class SyncJob:
     terms: Terms = CURRENT_TERMS
     spec: SyncSpec = REGULAR_SYNC
     checks: Sequence[Check] = ()
+    delete_checks: Sequence[Check] = ()
+    new_extract: bool = False
     journal: bool = False
 
     @classmethod
@@ -58,6 +63,7 @@ class SyncJob:
         listing_folder: str | None = None,
         by_term: bool = False,
         verbose: bool = False,
+        verbose_account: str | None = None,
         **options: Any,
     ) -> SyncJob:
         """A job that keeps its target in ``<folder>/comments`` and records in ``<folder>/runs``."""
@@ -65,7 +71,8 @@ class SyncJob:
         target = SnapshotTable(
             spark, posixpath.join(folder, "comments"), "term_code" if by_term else None
         )
-        log = RunLog(spark, posixpath.join(folder, "runs"), listing_folder, verbose)
+        records = posixpath.join(folder, "runs")
+        log = RunLog(spark, records, listing_folder, verbose, verbose_account)
         return cls(tables, target, log, **options)
 
     def tables_at(self, snapshot: Snapshot) -> Tables:
@@ -74,6 +81,15 @@ class SyncJob:
             return self.tables
         return self.tables.replacing(COMMENTS.name, snapshot.read())
 
+    def inputs_at(self, snapshot: Snapshot) -> Tables:
+        """What a run reads if it follows that version."""
+        return self.tables if self.new_extract else self.tables_at(snapshot)
+
+    def with_extract(self, comments: Source) -> SyncJob:
+        """The same job, starting from a new extract so that it sees what staff have changed."""
+        tables = self.tables.replacing(COMMENTS.name, comments)
+        return replace(self, tables=tables, new_extract=True)
+
     def comments(self) -> DataFrame:
         """The comments as readers see them now."""
         return self.tables_at(self.target.head()).read(COMMENTS)
@@ -114,13 +130,22 @@ class SyncJob:
         """
         with self.log.listing_failures(run), scratch_scope(self.tables.spark):
             head = head or self.target.head()
-            inputs = SyncInputs.read(self.tables_at(head), self.terms)
+            inputs = SyncInputs.read(self.inputs_at(head), self.terms)
             record = self.log.new_record(run)
             plan = record.store_ledger(
-                plan_sync(inputs, run, self.spec, self.checks, named=self.log.lists_runs, only=only)
+                plan_sync(
+                    inputs,
+                    run,
+                    self.spec,
+                    self.checks,
+                    named=self.log.lists_runs,
+                    only=only,
+                    delete_checks=self.delete_checks,
+                    rewriting=mode is Mode.UPDATE,
+                )
             )
             outputs = [
-                lambda: draft_snapshot(head, plan, mode),
+                lambda: self._draft(head, plan, mode),
                 lambda: self.log.write_reports(run, record, inputs.identities),
             ]
             if self.journal and mode is Mode.UPDATE:
@@ -128,6 +153,12 @@ class SyncJob:
             draft, listing, *_ = concurrently(self.tables.spark, *outputs)
         return PreparedRun(self.log, run, record, head, draft, listing)
 
+    def _draft(self, head: Snapshot, plan: Reconciliation, mode: Mode) -> Draft | None:
+        if self.new_extract and mode is Mode.UPDATE:
+            # The extract may differ from the target even where the run itself changes nothing.
+            return head.replace(plan.table)
+        return draft_snapshot(head, plan, mode)
+
 
 @dataclass(frozen=True)
 class PreparedRun:

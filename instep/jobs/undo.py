@@ -43,6 +43,6 @@ def undo_run(job: SyncJob, run: Run) -> Snapshot:
     restored = head.replace(apply_journal(job.tables_at(head).read(COMMENTS), record.journal))
 
     before = job.target.at(head.version - 1)
-    if not table_diff(job.tables_at(before).read(COMMENTS), restored.read()).isEmpty():
+    if not table_diff(job.inputs_at(before).read(COMMENTS), restored.read()).isEmpty():
         raise UndoRefused(f"the journal of {run.label} does not lead back to its input")
     return restored.with_notes_of(before).publish({"undone": run.label})

@@ -13,12 +13,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from instep.functions.dates import date_text, local_time, parse_date
+from instep.functions.dates import date_text, date_text_code, local_time, parse_date
 from instep.functions.text import with_prefix, without_prefix
 from instep.operators.changes import stamp_audit
 from instep.operators.checks import Check
 from instep.operators.diff import stale_rows
-from instep.operators.skew import prefilter, repeat_rows, salted_join
+from instep.operators.sizes import reads_little
+from instep.operators.skew import many_to_many_join, prefilter, repeat_rows, salted_join
 from instep.operators.versions import latest_version
 from instep.plans.people import (
     NAME,
@@ -27,12 +28,14 @@ from instep.plans.people import (
     display_names,
     levels_in_force,
     per_identity,
+    report_names,
 )
 from instep.plans.reconcile import Ledger, Reconciliation, SyncSpec, reconcile
 from instep.plans.run import Run
 from instep.plans.terms import CURRENT_TERMS, Terms, read_terms
 from instep.sources import schemas
 from instep.sources.schemas import COMMENT_KEY, PERSON_TERM
+from instep.sources.scratch import materialize
 from instep.sources.tables import Tables
 
 # What stands before the date in a withdrawal comment.
@@ -60,6 +63,7 @@ REGULAR_SYNC = SyncSpec(
     render=date_text,
     extract=payload_of,
     compose=comment_for,
+    encode=date_text_code,
     whole_group=True,
 )
 CAUTIOUS_SYNC = replace(
@@ -143,16 +147,18 @@ def plan_sync(
     checks: Sequence[Check] = (),
     named: bool = False,
     only: DataFrame | None = None,
+    delete_checks: Sequence[Check] = (),
+    rewriting: bool = False,
 ) -> Reconciliation:
     """Plan a sync of the comments of all persons who have a current identity.
 
     A missing comment is inserted once at each level in force; without any it is silently left
     out. ``checks`` apply after the target's own not-null rules. ``named`` puts each person's id
-    and name into the ledger, as reports need them. ``only`` limits the run to some person-terms.
+    and name into the ledger, as reports need them. See :func:`reconcile` for the other options.
     """
 
     def complete(missing: DataFrame) -> DataFrame:
-        attempts = F.col("attempts") * F.col("level_rows") * F.col("current_identities")
+        attempts = F.col("attempts") * F.col("level_rows")
         rows = levels_in_force(missing, inputs.levels).withColumn("attempts", attempts)
         return stamp_audit(rows, local_time(run.started), F.lit(run.user))
 
@@ -163,12 +169,18 @@ def plan_sync(
         inputs.withdrawals,
         inputs.comments,
         spec,
-        eligible=current_people(identities, named),
+        eligible=current_people(identities),
         complete=complete,
         checks=(*NOT_NULL_CHECKS, *checks),
+        delete_checks=delete_checks,
         only=only,
+        rewriting=rewriting,
     )
-    return plan if inputs.untouched is None else plan.keeping(inputs.untouched)
+    rows = plan.ledger.rows.withColumn("attempts", F.col("attempts") * F.col("current_identities"))
+    if named:
+        names = report_names(inputs.identities, plan.groups)
+        rows = salted_join(rows, names, ["person_id"], like=plan.groups)
+    return replace(plan, ledger=replace(plan.ledger, rows=rows), untouched=inputs.untouched)
 
 
 def named_changes(ledger: Ledger) -> DataFrame:
@@ -176,9 +188,9 @@ def named_changes(ledger: Ledger) -> DataFrame:
     return ledger.change_log(*NAME).select(*NAMED_COMMENT, "action")
 
 
-def _for_one_identity(inserts: DataFrame) -> DataFrame:
+def _for_one_identity(entries: DataFrame) -> DataFrame:
     """Ledger rows with the share of their attempts that falls to each current identity row."""
-    return inserts.drop(*NAME).withColumn("attempts", F.expr("attempts div current_identities"))
+    return entries.drop(*NAME).withColumn("attempts", F.expr("attempts div current_identities"))
 
 
 def insert_candidates(ledger: Ledger, identities: DataFrame) -> DataFrame:
@@ -191,7 +203,7 @@ def insert_candidates(ledger: Ledger, identities: DataFrame) -> DataFrame:
 
 
 def failed_attempts(ledger: Ledger, identities: DataFrame) -> DataFrame:
-    """One row for every attempt at a rejected insert, as errors are counted and reported."""
+    """One row for every attempt at a rejected change, as errors are counted and reported."""
     named = display_names(attach_identity(_for_one_identity(ledger.rejects), identities))
     return repeat_rows(
         named.select(*NAMED_COMMENT, "action", "failed_check", "error", "attempts"), "attempts"
@@ -208,5 +220,8 @@ def delete_candidates(
     stale = stale_rows(observed_state(comments), expected_state(withdrawals))
     groups = stale.groupBy(*PERSON_TERM).agg(F.count("*").alias("attempts"))
     distinct = comments.groupBy(*COMMENT_KEY).agg(F.count("*").alias("_copies"))
-    joined = salted_join(distinct, per_identity(groups, identities), PERSON_TERM, like=comments)
+    named = per_identity(groups, identities)
+    if not reads_little(named):
+        named = materialize(named)
+    joined = many_to_many_join(distinct, named, PERSON_TERM, like_left=comments)
     return joined.select(*NAMED_COMMENT, (F.col("attempts") * F.col("_copies")).alias("attempts"))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from instep.functions.text import display_name
 from instep.operators.asof import asof_join
-from instep.operators.skew import many_to_many_join, prefilter
+from instep.operators.sizes import fits_broadcast
+from instep.operators.skew import many_to_many_join, prefilter, salted_join
 from instep.operators.versions import current_rows, first_per_key
 from instep.sources.scratch import materialize
 
@@ -25,16 +26,20 @@ def attach_identity(rows: DataFrame, identities: DataFrame) -> DataFrame:
     return many_to_many_join(rows, current_rows(identities).drop("change_ind"), ["person_id"])
 
 
-def current_people(identities: DataFrame, named: bool = False) -> DataFrame:
-    """One row per person with a current identity, with the number of ``current_identities``.
+def current_people(identities: DataFrame) -> DataFrame:
+    """One row per person with a current identity, with the number of ``current_identities``."""
+    counted = F.count("*").alias("current_identities")
+    return current_rows(identities).groupBy("person_id").agg(counted)
 
-    ``named`` adds the id and name that come first in report order.
-    """
-    current = current_rows(identities).drop("change_ind")
-    if not named:
-        return current.groupBy("person_id").agg(F.count("*").alias("current_identities"))
-    first = first_per_key(display_names(current), ["person_id"], ["display_name", "external_id"])
-    return first.withColumnRenamed("copies", "current_identities")
+
+def report_names(identities: DataFrame, persons: DataFrame) -> DataFrame:
+    """The current id and name that come first in report order, for just these ``persons``."""
+    wanted = persons.select("person_id")
+    if not fits_broadcast(wanted):
+        wanted = wanted.distinct()
+    current = salted_join(current_rows(identities), wanted, ["person_id"], "left_semi")
+    named = display_names(current).select("person_id", *NAME)
+    return first_per_key(named, ["person_id"], ["display_name", "external_id"]).drop("copies")
 
 
 def per_identity(groups: DataFrame, identities: DataFrame) -> DataFrame:

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from instep.functions.text import trimmed
 from instep.operators.checks import DELETE, INSERT, Check, label_failures
-from instep.operators.skew import salted_join
+from instep.operators.sizes import fits_broadcast, reads_little
+from instep.operators.skew import STANDS_FOR, prefilter, salted_join
 from instep.operators.versions import latest_version
 from instep.sources.scratch import materialize
 
@@ -43,6 +44,8 @@ class SyncSpec:
         render: Turns a source value into a payload.
         extract: Turns a target text into a payload; null must stay null.
         compose: Turns a payload into the text of a new row; by default they are the same.
+        encode: Turns a payload into a number, which is faster to aggregate than a text. It must
+            give each rendered payload a number that no other text gets; others may get null.
         whole_group: Whether one stale row takes all rows of its group with it.
         deletable: Limits deletes to the texts for which it is true.
         tied_versions: Whether several source rows can share the highest version; all then count.
@@ -56,6 +59,7 @@ class SyncSpec:
     render: Expression = trimmed
     extract: Expression = trimmed
     compose: Expression | None = None
+    encode: Expression | None = None
     whole_group: bool = False
     deletable: Expression | None = None
     tied_versions: bool = False
@@ -67,14 +71,14 @@ class SyncSpec:
 
 @dataclass(frozen=True)
 class Ledger:
-    """One row per key that a run deletes or tries to insert. Logs and totals derive from it.
+    """One row per key that a run tries to delete or insert. Logs and totals derive from it.
 
     Besides the target's columns and any labels, ``rows`` has:
 
     * ``action``: ``Delete`` or ``Insert``. Of a delete, only the ``match`` columns are filled.
     * ``copies``: how many rows a delete removes. They count as one change.
-    * ``attempts``: how often an insert is tried. Each failed attempt counts as an error.
-    * ``failed_check`` and ``error``: why an insert is rejected, or null.
+    * ``attempts``: how often an insert or a refused delete is tried. Each failure is an error.
+    * ``failed_check`` and ``error``: why the change is rejected, or null.
     """
 
     rows: DataFrame
@@ -82,7 +86,8 @@ class Ledger:
 
     @property
     def deletes(self) -> DataFrame:
-        return self.rows.where(F.col("action") == DELETE)
+        """The keys whose rows go."""
+        return self.rows.where((F.col("action") == DELETE) & F.col("failed_check").isNull())
 
     @property
     def inserts(self) -> DataFrame:
@@ -95,7 +100,8 @@ class Ledger:
 
     @property
     def rejects(self) -> DataFrame:
-        return self.inserts.where(F.col("failed_check").isNotNull())
+        """The refused deletes and inserts."""
+        return self.rows.where(F.col("failed_check").isNotNull())
 
     def change_log(self, *labels: str) -> DataFrame:
         """The ``action`` and key of each change that takes effect."""
@@ -107,7 +113,7 @@ class Ledger:
         failed = F.col("failed_check").isNotNull()
         return self.rows.agg(
             F.count_if(~failed & (F.col("action") == INSERT)).alias("inserted"),
-            F.count_if(F.col("action") == DELETE).alias("deleted"),
+            F.count_if(~failed & (F.col("action") == DELETE)).alias("deleted"),
             F.coalesce(F.sum(F.when(failed, F.col("attempts"))), F.lit(0)).alias("errors"),
             F.count_if(~failed).alias("processed"),
         )
@@ -115,31 +121,38 @@ class Ledger:
 
 @dataclass(frozen=True)
 class Reconciliation:
-    """The outcome of :func:`reconcile`: the target rows that stay and go, and the ledger."""
+    """The outcome of :func:`reconcile`: the target rows that stay and go, and the ledger.
+
+    ``groups`` sums up the groups that are out of step. ``untouched`` are any further rows of the
+    target that were not subject to the run.
+    """
 
     kept: DataFrame
     removed: DataFrame
     ledger: Ledger
+    groups: DataFrame
+    untouched: DataFrame | None = None
 
     @property
     def added(self) -> DataFrame:
         return self.ledger.added.select(*self.kept.columns)
 
     @property
-    def table(self) -> DataFrame:
-        """The target as it would be afterwards."""
+    def covered(self) -> DataFrame:
+        """The part of the target that was subject to the run, as it would be afterwards."""
         return self.kept.unionByName(self.added)
 
+    @property
+    def table(self) -> DataFrame:
+        """The whole target as it would be afterwards."""
+        return self.covered if self.untouched is None else self.covered.unionByName(self.untouched)
+
     def undo_journal(self) -> DataFrame:
         """Each complete row to ``restore`` or ``remove`` to get back, with its ``copies``."""
         restore = self.removed.groupBy(F.lit("restore").alias("undo"), *self.removed.columns)
         remove = self.added.select(F.lit("remove"), "*", F.lit(1))
         return restore.agg(F.count("*").alias("copies")).union(remove)
 
-    def keeping(self, untouched: DataFrame) -> Reconciliation:
-        """Carry over target rows that were not subject to the run."""
-        return replace(self, kept=self.kept.unionByName(untouched))
-
     def stored(self, store: Callable[[DataFrame], DataFrame] = materialize) -> Reconciliation:
         """Compute the ledger once, before several outputs are derived from it."""
         return replace(self, ledger=replace(self.ledger, rows=store(self.ledger.rows)))
@@ -155,47 +168,58 @@ def group_verdicts(source: DataFrame, target: DataFrame, spec: SyncSpec) -> Data
     versions = source.dropna(subset=[*spec.keys, spec.version]).select(
         *spec.keys, F.col(spec.version).alias("_version"), F.col(spec.value).alias("_value")
     )
+    encode = spec.encode or (lambda payload: payload)
     rows = target.select(
         *spec.keys, spec.extract(text).alias("_seen"), text.isNull().alias("_null")
-    )
+    ).withColumn("_code", encode(F.col("_seen")))
     groups = (
         versions.unionByName(rows, allowMissingColumns=True)
         .groupBy(*spec.keys)
         .agg(
             spec.render(F.max_by("_value", "_version")).alias("payload"),
             F.count("_version").alias("versions"),
-            F.count("_null").alias("_rows"),
+            F.count("_null").alias(STANDS_FOR),
             F.count("_seen").alias("_filled"),
-            F.min("_seen").alias("_least"),
-            F.max("_seen").alias("_greatest"),
+            F.count("_code").alias("_coded"),
+            F.min("_code").alias("_least"),
+            F.max("_code").alias("_greatest"),
             F.count_if("_null").alias("_undeletable"),
         )
     )
 
-    payload, has_source, has_rows = F.col("payload"), F.col("versions") > 0, F.col("_rows") > 0
-    all_agree = (
-        F.col("_least").eqNullSafe(payload)
+    payload, has_source, has_rows = F.col("payload"), F.col("versions") > 0, F.col(STANDS_FOR) > 0
+    all_agree = F.when(payload.isNull(), F.col("_filled") == 0).otherwise(
+        (F.col("_coded") == F.col(STANDS_FOR))
         & F.col("_greatest").eqNullSafe(F.col("_least"))
-        & F.col("_filled").isin(F.lit(0), F.col("_rows"))
+        & F.col("_least").eqNullSafe(encode(payload))
     )
     stale = has_rows & ~(has_source & all_agree)
     # Only null texts outlast the deletes, and they stand for a null payload.
     outlasts_deletes = (F.col("_undeletable") > 0) & payload.isNull()
     needed = has_source & (~has_rows | (stale & ~outlasts_deletes))
     return groups.select(
-        *spec.keys, "payload", "versions", stale.alias("stale"), needed.alias("needed")
+        *spec.keys, "payload", "versions", STANDS_FOR, stale.alias("stale"), needed.alias("needed")
     )
 
 
+def _values_in_force(source: DataFrame, spec: SyncSpec) -> DataFrame:
+    """Each group's distinct values of the highest version, and its number of ``versions``."""
+    source = source.select(*spec.keys, spec.version, spec.value)
+    if not spec.tied_versions:
+        return latest_version(source, spec.keys, spec.version)
+    highest = F.max(spec.version).alias(spec.version)
+    by_value = materialize(
+        source.dropna(subset=[*spec.keys, spec.version])
+        .groupBy(*spec.keys, spec.value)
+        .agg(highest, F.count("*").alias("_rows"))
+    )
+    by_group = by_value.groupBy(*spec.keys).agg(highest, F.sum("_rows").alias("versions"))
+    return salted_join(by_value, by_group, [*spec.keys, spec.version])
+
+
 def payload_verdicts(source: DataFrame, target: DataFrame, spec: SyncSpec) -> DataFrame:
     """Like :func:`group_verdicts`, but for each distinct payload of a group on its own."""
-    latest = latest_version(
-        source.select(*spec.keys, spec.version, spec.value),
-        spec.keys,
-        spec.version,
-        ties=spec.tied_versions,
-    )
-    value, text = F.col(spec.value), F.col(spec.text)
+    value, text, latest = F.col(spec.value), F.col(spec.text), _values_in_force(source, spec)
     expected = latest.select(*spec.keys, spec.render(value).alias("payload"), "versions")
     observed = target.select(*spec.keys, spec.extract(text).alias("payload"))
     return (
@@ -203,6 +227,7 @@ def payload_verdicts(source: DataFrame, target: DataFrame, spec: SyncSpec) -> Da
         .groupBy(*spec.keys, "payload")
         .agg(
             F.coalesce(F.max("versions"), F.lit(0)).alias("versions"),
+            F.count_if(F.col("versions").isNull()).alias(STANDS_FOR),
             (F.count("versions") == 0).alias("stale"),
             (F.count("versions") == F.count("*")).alias("needed"),
         )
@@ -216,7 +241,9 @@ def reconcile(
     eligible: DataFrame | None = None,
     complete: Callable[[DataFrame], DataFrame] | None = None,
     checks: Sequence[Check] = (),
+    delete_checks: Sequence[Check] = (),
     only: DataFrame | None = None,
+    rewriting: bool = False,
 ) -> Reconciliation:
     """Work out how ``target`` has to change to reflect ``source``. Neither table is touched.
 
@@ -229,52 +256,105 @@ def reconcile(
             row, turn it into several, or scale its ``attempts``, which start as the group's
             number of source versions.
         checks: Constraints on inserts. A row that fails one is rejected; the rest go ahead.
+        delete_checks: Constraints on deletes, over ``spec.match``. Rows that fail one stay, and if
+            one of them has the expected payload, its group needs no insert. A delete is attempted
+            once for each copy of the row and each stale payload in its group.
         only: The distinct keys of the groups to compare. All others are taken to be in step.
+        rewriting: Whether the caller needs the remaining rows as well as the ledger. If finding
+            the rows to delete takes a shuffle, its result is then stored for both.
     """
     if clashing := RESERVED_COLUMNS.intersection(target.columns):
         raise ValueError(f"rename the target's columns {sorted(clashing)} for the reconciliation")
-    compared = [source, target]
-    if only is not None:
-        compared = [salted_join(table, only, spec.keys, "left_semi") for table in compared]
-    compare = group_verdicts if spec.whole_group else payload_verdicts
-    verdicts = compare(*compared, spec).where(F.col("stale") | F.col("needed"))
-    labels = []
-    if eligible is not None:
-        labels = [column for column in eligible.columns if column not in spec.keys]
-        shared = [key for key in spec.keys if key in eligible.columns]
-        both = source.select(*shared).union(target.select(*shared))
-        verdicts = salted_join(verdicts, eligible, shared, like=both)
-    verdicts = materialize(verdicts)
-
-    kept, removed = _delete_phase(target, verdicts.where("stale"), spec, labels)
-    deletes = removed.groupBy(F.lit(DELETE).alias("action"), *spec.match, *labels).agg(
-        F.count("*").alias("copies")
-    )
-    inserts = _insert_phase(verdicts.where("needed"), spec, labels, complete).select(
+    verdicts = materialize(_out_of_step(source, target, spec, eligible, only))
+    labels = [] if eligible is None else [c for c in eligible.columns if c not in spec.keys]
+    stale, needed = verdicts.where("stale"), verdicts.where("needed")
+
+    marked = _mark_deletes(target, stale, spec, labels)
+    if (rewriting or delete_checks) and not fits_broadcast(stale):
+        marked = materialize(marked)
+    kept = marked.where(~F.col("_goes")).select(*target.columns)
+    removed = marked.where("_goes").withColumn("action", F.lit(DELETE))
+    entries = []
+    if delete_checks:
+        tried = materialize(label_failures(removed, delete_checks))
+        removed, refused = tried.where("failed_check IS NULL"), tried.dropna(subset="failed_check")
+        kept = kept.unionByName(refused.select(*target.columns))
+        still_due = refused.where("_is_due").select(*spec.keys).distinct()
+        needed = materialize(needed.join(still_due, list(spec.keys), "left_anti"))
+        entries.append(_refused_deletes(refused, marked, spec, labels))
+
+    inserts = _insert_phase(needed, spec, labels, complete).select(
         F.lit(INSERT).alias("action"), *target.columns, *labels, "attempts"
     )
-    rows = deletes.unionByName(label_failures(inserts, checks), allowMissingColumns=True)
-    return Reconciliation(kept, removed.select(*target.columns), Ledger(rows, spec.match))
+    rows = removed.groupBy("action", *spec.match, *labels).agg(F.count("*").alias("copies"))
+    for more in (label_failures(inserts, checks), *entries):
+        rows = rows.unionByName(more, allowMissingColumns=True)
+    groups = verdicts.select(*spec.keys, STANDS_FOR)
+    return Reconciliation(kept, removed.select(*target.columns), Ledger(rows, spec.match), groups)
 
 
-def _delete_phase(
+def _out_of_step(
+    source: DataFrame,
+    target: DataFrame,
+    spec: SyncSpec,
+    eligible: DataFrame | None,
+    only: DataFrame | None,
+) -> DataFrame:
+    """The verdicts that call for a change, where one is allowed."""
+    if only is not None:
+        source, target = (prefilter(table, only, spec.keys) for table in (source, target))
+    compare = group_verdicts if spec.whole_group else payload_verdicts
+    verdicts = compare(source, target, spec).where(F.col("stale") | F.col("needed"))
+    limits = [table for table in (only, eligible) if table is not None]
+    if limits and not reads_little(verdicts):
+        # Hot keys are then sought among the few verdicts, not by one more scan of both tables.
+        verdicts = materialize(verdicts)
+    allowed = verdicts
+    for table in limits:
+        shared = [key for key in spec.keys if key in table.columns]
+        allowed = salted_join(allowed, table, shared, like=verdicts.select(*shared))
+    return allowed
+
+
+def _mark_deletes(
     target: DataFrame, stale: DataFrame, spec: SyncSpec, labels: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Split the target into the rows that stay and, with their labels, those that go."""
+) -> DataFrame:
+    """Add whether each row ``_goes`` and, under a stale verdict, its labels and ``_is_due``."""
     text, rows, on = F.col(spec.text), target, list(spec.keys)
     if not spec.whole_group:
         # Inside a struct, a null payload equals a null payload.
         rows = rows.withColumn("_payload", F.struct(spec.extract(text).alias("payload")))
         stale = stale.withColumn("_payload", F.struct("payload"))
         on.append("_payload")
-    marked = salted_join(rows, stale.select(*on, "stale", *labels), on, "left")
+    verdicts = stale.select(*on, "stale", "payload", "versions", *labels)
+    marked = salted_join(rows, verdicts, on, "left", like=stale)
 
     goes = F.col("stale").isNotNull() & text.isNotNull()
     if spec.deletable:
         goes &= spec.deletable(text).eqNullSafe(True)
+    is_due = (F.col("versions") > 0) & spec.extract(text).eqNullSafe(F.col("payload"))
+    return marked.select(
+        *target.columns,
+        *labels,
+        goes.alias("_goes"),
+        F.when(F.col("stale"), is_due).alias("_is_due"),
+    )
+
+
+def _refused_deletes(
+    refused: DataFrame, marked: DataFrame, spec: SyncSpec, labels: Sequence[str]
+) -> DataFrame:
+    """The ledger's entries for the rows that could not be deleted."""
+    payload = F.struct(spec.extract(F.col(spec.text)))
+    stale_payloads = (
+        prefilter(marked.where(~F.col("_is_due")), refused, spec.keys)
+        .groupBy(*spec.keys)
+        .agg(F.count_distinct(payload).alias("_stale_payloads"))
+    )
     return (
-        marked.where(~goes).select(*target.columns),
-        marked.where(goes).select(*target.columns, *labels),
+        salted_join(refused, stale_payloads, spec.keys)
+        .groupBy("action", *spec.match, *labels, "failed_check", "error")
+        .agg(F.sum("_stale_payloads").alias("attempts"))
     )
 
 

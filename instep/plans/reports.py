@@ -181,15 +181,15 @@ def numbered_control_report(totals: DataFrame, run: Run) -> DataFrame:
     return lines.select("section", (F.col("block") + 1).cast("bigint").alias("line_no"), "line")
 
 
-def run_listing(
-    changes: DataFrame, failures: DataFrame, totals: DataFrame, run: Run, verbose: bool = False
-) -> DataFrame:
-    """All three reports of a run."""
-    return combined(
-        detail_report(changes, totals, run),
-        error_report(failures, totals),
-        control_report(totals, run, verbose),
-    )
+def listing_body(changes: DataFrame, failures: DataFrame, totals: DataFrame, run: Run) -> DataFrame:
+    """All of a run's listing that is known before it publishes."""
+    return combined(detail_report(changes, totals, run), error_report(failures, totals))
+
+
+def footer_lines(totals: DataFrame, run: Run, verbose: bool = False) -> list[str]:
+    """The dozen lines of the control report, in order, with the time of this call as the end."""
+    entries = control_report(totals, run, verbose).select("block", "line").collect()
+    return [entry.line for entry in sorted(entries)]
 
 
 def aborted_listing(spark: SparkSession, run: Run, message: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,9 @@ from instep.sources.tables import Tables
 # The first term that the regular sync looks after. Earlier ones are legacy data.
 CUTOFF_TERM = "201240"
 
+# A filter names up to this many terms one by one; beyond that it gives only the first.
+_LISTED_TERMS = 1_000
+
 
 @dataclass(frozen=True)
 class Terms:
@@ -32,6 +35,18 @@ class Terms:
             inside &= term.isin(list(self.among))
         return inside
 
+    def narrowed_to(self, rows: DataFrame) -> Terms:
+        """Fewer terms for scans to read, though at least all those of ``rows``."""
+        found = first_terms(rows.where(self.contain()), _LISTED_TERMS + 1)
+        among = found if len(found) <= _LISTED_TERMS else self.among
+        return replace(self, since=found[0] if found else self.since, among=among)
+
+
+def first_terms(rows: DataFrame, count: int) -> tuple[str, ...]:
+    """The least ``count`` distinct terms of ``rows``, in order."""
+    ordered = rows.select("term_code").distinct().orderBy("term_code")
+    return tuple(row.term_code for row in ordered.take(count))
+
 
 CURRENT_TERMS = Terms(since=CUTOFF_TERM)
 LEGACY_TERMS = Terms(before=CUTOFF_TERM)

@@ -51,17 +51,20 @@ class Files:
         if not system.rename(self._path_class(hidden), resolved):
             raise OSError(f"could not rename {hidden} to {path}")
 
-    def create_json(self, path: str, content: Any) -> None:
+    def create_text(self, path: str, text: str) -> None:
         """Create a file that appears whole or not at all; fails if it already exists."""
         hidden = posixpath.join(posixpath.dirname(path), unique_name("_unfinished"))
         system, resolved = self.resolve(hidden)
         stream = system.create(resolved, False)
         try:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(text.encode())
         finally:
             stream.close()
         self.reveal(hidden, path)
 
+    def create_json(self, path: str, content: Any) -> None:
+        self.create_text(path, json.dumps(content, indent=1))
+
     def read_json(self, path: str) -> Any:
         system, resolved = self.resolve(path)
         stream = system.open(resolved)

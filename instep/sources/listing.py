@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import posixpath
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from instep.operators.ordering import number_ranges
+from instep.sources.files import Files
 from instep.sources.scratch import materialize
 
 
@@ -19,6 +23,14 @@ def write_report(lines: DataFrame, path: str) -> None:
     lines.select(F.rtrim(text)).write.text(path, lineSep="\n")
 
 
+def append_lines(spark: SparkSession, path: str, lines: Sequence[str]) -> None:
+    """End a listing with a few more lines, as a part of their own."""
+    files = Files(spark)
+    last = max((int(name.split("-")[1]) for name in files.names(path)), default=-1)
+    text = "".join(f"{line.rstrip(' ')}\n" for line in lines)
+    files.create_text(posixpath.join(path, f"part-{last + 1:05d}-end-c000.txt"), text)
+
+
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """Read a listing back as ``line_no`` and ``line``."""
     lines = spark.read.text(path, lineSep="\n").select(

@@ -68,6 +68,16 @@ COMMENT_LABELS = _table(
     "comment_reviews", review_id="bigint", comment_text="string", about_withdrawal="boolean"
 )
 
+# The records opened at the intake desk, by the name of the table that each extends.
+INTAKE = {
+    IDENTITIES.name: _table("intake_identities", **IDENTITIES.columns),
+    LEVELS.name: _table("intake_levels", **LEVELS.columns),
+    COMMENTS.name: _table("intake_comments", **COMMENTS.columns),
+}
+DUPLICATE_REVIEWS = _table(
+    "duplicate_reviews", person_id="bigint", other_person_id="bigint", same_student="boolean"
+)
+
 ORDERS = _table("orders", o_orderkey="bigint", o_orderstatus="string")
 ORDER_LINES = _table("lineitem", l_orderkey="bigint", l_linenumber="int", l_linestatus="string")
 EVENTS = _table(
@@ -77,3 +87,4 @@ EVENTS = _table(
 # A comment belongs to a person-term; deletes and merges identify it by the longer key.
 PERSON_TERM = ("person_id", "term_code")
 COMMENT_KEY = ("person_id", "level_code", "term_code", "comment_text")
+PERSON_PAIR = ("person_id", "other_person_id")

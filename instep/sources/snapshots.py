@@ -28,8 +28,6 @@ from instep.sources.files import Files, unique_name
 from instep.sources.scratch import write_parquet
 from instep.sources.tables import empty_table
 
-MAX_PARTITIONS = 100_000
-
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -131,6 +129,10 @@ class Snapshot:
         """The version's rows, or ``initial`` as long as the table has never been written."""
         return self.read() if self.written else initial
 
+    def partitions(self) -> set[str]:
+        """The partitions that hold rows."""
+        return {_partition_of(folder) for folder in self.folders}
+
     def partitions_of(self, df: DataFrame) -> list[Any]:
         """The partitions of this table that the rows of ``df`` belong to."""
         return distinct_values(df, self.partition_by)
@@ -225,8 +227,5 @@ def _partition_of(folder: str) -> str:
 
 
 def distinct_values(df: DataFrame, column: str) -> list[Any]:
-    """The values of a column that a table is stored by; fails if they are too many for folders."""
-    rows = df.select(column).distinct().orderBy(column).take(MAX_PARTITIONS + 1)
-    if len(rows) > MAX_PARTITIONS:
-        raise ValueError(f"{column} has over {MAX_PARTITIONS} values, too many to store rows by")
-    return [row[0] for row in rows]
+    """The values of a column that a table is stored by. Its version file names each of them."""
+    return [row[0] for row in df.select(column).distinct().collect()]
