@@ -22,6 +22,9 @@ from instep.streaming.stores import BatchTable, KeyedTable
 
 MAX_BATCH_BYTES = 64 * 2**30
 
+# Into how many folders the persons of a term are divided in the keyed tables.
+PERSON_BUCKETS_SETTING = "spark.instep.streams.personBuckets"
+
 
 def read_feed(
     spark: SparkSession, path: str, schema: TableSchema, max_batch_bytes: int = MAX_BATCH_BYTES
@@ -55,7 +58,8 @@ class FeedJob(ABC):
         return BatchTable(self.spark, posixpath.join(self.folder, name), schema)
 
     def keyed_table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, posixpath.join(self.folder, name), schema, keys)
+        buckets = int(self.spark.conf.get(PERSON_BUCKETS_SETTING, "1"))
+        return KeyedTable(self.spark, posixpath.join(self.folder, name), schema, keys, buckets)
 
     def reduce(self, batch: DataFrame) -> DataFrame:
         """The work on a batch that needs none of the stored tables."""

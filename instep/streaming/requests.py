@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from instep.operators.checks import INSERT, label_failures, split_rejects
-from instep.operators.skew import prefilter
 from instep.plans.requests import REQUEST_CHECKS, REQUEST_ORDER
 from instep.session import concurrently
 from instep.sources.schemas import COMMENT_KEY, REQUESTS
 from instep.sources.tables import empty_strings_to_null
 from instep.streaming.feeds import FeedJob
-from instep.streaming.stores import BatchTable, Touched
+from instep.streaming.stores import BatchTable
 
 
 class RequestIntake(FeedJob):
@@ -50,28 +49,26 @@ class RequestIntake(FeedJob):
 class RequestedKeys(FeedJob):
     """Tracks whether each requested comment key should be present: its latest request decides.
 
-    Deleted keys stay in the table, so that an older insert arriving late cannot revive them.
+    Deleted keys stay in the table, so that an older insert arriving late cannot revive them. The
+    keys of the starting comments are stored once in the same layout, so no batch rescans them.
     """
 
+    _KEY = "person_id bigint, level_code string, term_code string, comment_text string"
     _SCHEMA = (
-        "person_id bigint, level_code string, term_code string, comment_text string, "
-        "requested_ts timestamp_ntz, request_id bigint, is_present boolean, was_present boolean"
+        f"{_KEY}, requested_ts timestamp_ntz, request_id bigint, is_present boolean, "
+        "was_present boolean"
     )
 
     def __init__(self, feed: DataFrame, comments: DataFrame, folder: str):
         valid, _ = split_rejects(empty_strings_to_null(feed), REQUEST_CHECKS)
         is_insert = (F.col("action") == INSERT).alias("is_present")
         super().__init__(valid.select(*COMMENT_KEY, *REQUEST_ORDER, is_insert).dropna(), folder)
-        self._comments = comments
         self.keys = self.keyed_table("keys", self._SCHEMA, COMMENT_KEY)
+        self._starting = self.keyed_table("starting_keys", self._KEY, COMMENT_KEY)
+        self._starting.start_with(comments.select(*COMMENT_KEY).dropna().distinct())
 
     def reduce(self, batch: DataFrame) -> DataFrame:
-        starting = prefilter(self._comments, batch, COMMENT_KEY).select(
-            *COMMENT_KEY, F.lit(True).alias("was_present")
-        )
-        requested = batch.withColumn("was_present", F.lit(False))
-        both = requested.unionByName(starting, allowMissingColumns=True)
-        return self._latest(both).where(F.col("request_id").isNotNull())
+        return self._latest(batch.withColumn("was_present", F.lit(False)))
 
     @staticmethod
     def _latest(rows: DataFrame) -> DataFrame:
@@ -85,8 +82,10 @@ class RequestedKeys(FeedJob):
         )
 
     def store(self, rows: DataFrame, batch_id: int) -> None:
-        touched = Touched.of(rows.select(*COMMENT_KEY))
-        merged = self._latest(self.keys.lookup(touched).unionByName(rows))
+        touched = self.keys.touched(rows.select(*COMMENT_KEY))
+        starting = self._starting.lookup(touched).withColumn("was_present", F.lit(True))
+        requested = self.keys.lookup(touched).unionByName(rows)
+        merged = self._latest(requested.unionByName(starting, allowMissingColumns=True))
         self.keys.upsert(batch_id, touched, merged)
 
     def result(self) -> DataFrame:

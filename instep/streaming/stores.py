@@ -6,20 +6,21 @@ delivers it again after a stop.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from instep.operators.sizes import reads_little
 from instep.operators.skew import salted_join
-from instep.sources.snapshots import Snapshot, SnapshotTable, distinct_values
+from instep.sources.snapshots import Draft, Snapshot, SnapshotTable, distinct_values
 
-TERM_BUCKETS = 31
 FOLD_EVERY = 20
 
-_BUCKET = "term_bucket"
-_RECENT = -1
+_BUCKET = "bucket"
+_RECENT = "recent"
 _IS_MARKER = "is_marker"
 
 
@@ -51,29 +52,23 @@ class BatchTable:
             head.replace(update(head.read()).hint("rebalance")).publish(batch=batch_id)
 
 
-def _with_bucket(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(_BUCKET, F.pmod(F.hash("term_code"), F.lit(TERM_BUCKETS)))
-
-
 @dataclass(frozen=True)
 class Touched:
-    """The distinct ``keys`` that a batch is about, and the buckets of their terms."""
+    """The distinct ``keys`` that a batch is about, and the buckets in which they lie."""
 
     keys: DataFrame
-    buckets: list[int]
-
-    @classmethod
-    def of(cls, keys: DataFrame) -> Touched:
-        return cls(keys, distinct_values(_with_bucket(keys), _BUCKET))
+    buckets: list[str]
 
 
 class KeyedTable:
-    """A large table in which batches replace the rows of some keys. The key includes the term.
+    """A large table in which batches replace the rows of some keys, which include person and term.
 
-    Rows are stored in buckets by term. A batch writes only to a small extra bucket of recent
-    changes: the new rows, and a marker per key that hides the key's older rows. Every
-    ``fold_every`` batches these are folded into the buckets of their terms. A feed is mostly
-    about the last few terms, so most of the history is neither read nor rewritten.
+    Each term has ``person_buckets`` folders of its own, and a batch opens only those of its keys.
+    Choose the number so that one bucket is cheap to scan; it cannot be changed later.
+
+    A small batch writes only to an extra bucket of recent changes: the new rows, and a marker per
+    key that hides the key's older rows. These are folded into their buckets once they are no longer
+    small, or after ``fold_every`` batches.
     """
 
     def __init__(
@@ -82,20 +77,30 @@ class KeyedTable:
         path: str,
         schema: str,
         keys: Sequence[str],
+        person_buckets: int = 1,
         fold_every: int = FOLD_EVERY,
     ):
         self._table = SnapshotTable(spark, path, _BUCKET, f"{schema}, {_IS_MARKER} boolean")
         self._keys = list(keys)
+        self._person_buckets = person_buckets
         self._fold_every = fold_every
+        head = self._table.head()
+        if head.version and head.notes.get("person_buckets") != person_buckets:
+            raise ValueError(f"{path} was not written with {person_buckets} buckets per term")
 
     def start_with(self, rows: DataFrame) -> None:
         """Publish ``rows`` as version 1, unless an earlier start has done so."""
         head = self._table.head()
         if head.version == 0:
-            head.replace(_with_bucket(self._entries(rows, is_marker=False))).publish()
+            self._publish(head.replace(self._with_bucket(self._entries(rows, is_marker=False))))
 
     def read(self) -> DataFrame:
-        return self._rows(self._table.head(), range(TERM_BUCKETS))
+        head = self._table.head()
+        return self._rows(head, head.partitions() - {_RECENT})
+
+    def touched(self, keys: DataFrame) -> Touched:
+        """Locate distinct keys, in this table and in any other with as many buckets."""
+        return Touched(keys, distinct_values(self._with_bucket(keys), _BUCKET))
 
     def lookup(self, touched: Touched, version: int | None = None) -> DataFrame:
         """The rows of the touched keys, now or in an earlier version."""
@@ -114,14 +119,23 @@ class KeyedTable:
             .unionByName(self._entries(touched.keys, is_marker=True), allowMissingColumns=True)
         )
         pending = sorted({*head.notes.get("pending", []), *touched.buckets})
-        if batch_id % self._fold_every:
+        waiting = head.notes.get("waiting", 0) + 1
+        if waiting < self._fold_every and reads_little(touched.keys) and reads_little(earlier):
             draft = head.replace_partitions(recent.withColumn(_BUCKET, F.lit(_RECENT)), [_RECENT])
-            draft.publish(batch=batch_id, pending=pending)
+            self._publish(draft, batch=batch_id, pending=pending, waiting=waiting)
         else:
-            folded = _with_bucket(self._overlay(head.read(pending), recent))
-            head.replace_partitions(folded, [*pending, _RECENT]).publish(batch=batch_id, pending=[])
+            folded = self._with_bucket(self._overlay(head.read(pending), recent))
+            draft = head.replace_partitions(folded, [*pending, _RECENT])
+            self._publish(draft, batch=batch_id, pending=[], waiting=0)
+
+    def _publish(self, draft: Draft, **notes: Any) -> None:
+        draft.publish(person_buckets=self._person_buckets, **notes)
+
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        of_person = F.pmod(F.hash("person_id"), F.lit(self._person_buckets))
+        return rows.withColumn(_BUCKET, F.concat_ws("_", "term_code", of_person))
 
-    def _rows(self, snapshot: Snapshot, buckets: Sequence[int]) -> DataFrame:
+    def _rows(self, snapshot: Snapshot, buckets: Collection[str]) -> DataFrame:
         return self._overlay(snapshot.read(buckets), snapshot.read([_RECENT])).drop(_IS_MARKER)
 
     def _overlay(self, older: DataFrame, recent: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def _keep_latest(versions: DataFrame) -> DataFrame:
 
 def _merge_latest(latest: KeyedTable, rows: DataFrame, batch_id: int) -> Touched:
     """Merge a reduced batch, in which an older version replaces nothing; return its keys."""
-    touched = Touched.of(rows.select(*PERSON_TERM))
+    touched = latest.touched(rows.select(*PERSON_TERM))
     latest.upsert(batch_id, touched, _keep_latest(latest.lookup(touched).unionByName(rows)))
     return touched
 
@@ -232,7 +232,7 @@ class OverdueComments(FeedJob):
         return batch.groupBy(*self._DATE, "seq_no").agg(F.min("activity_ts").alias("activity_ts"))
 
     def store(self, rows: DataFrame, batch_id: int) -> None:
-        touched = Touched.of(rows.select(*self._DATE).distinct())
+        touched = self.sightings.touched(rows.select(*self._DATE).distinct())
         merged = self.reduce(self.sightings.lookup(touched).unionByName(rows))
         concurrently(
             self.spark,
