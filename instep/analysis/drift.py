@@ -105,32 +105,39 @@ def versions_behind_missing(withdrawals: DataFrame, comments: DataFrame) -> Data
     )
 
 
-def wrong_level_comments(
+def correct_comments_by_level(
     withdrawals: DataFrame, comments: DataFrame, levels: DataFrame
 ) -> DataFrame:
-    """Comments with the right date at a level that is not in force; the sync ignores levels."""
+    """The ``comment_rows`` with the ``due`` payload per person, term and level.
+
+    Adds the ``levels_in_force``, and ``is_misplaced`` if there are some but this is none of them.
+    """
     correct = materialize(
         compared_comments(withdrawals, comments)
         .where(~F.col("is_stale"))
-        .groupBy(*PERSON_TERM, "level_code")
+        .groupBy(*PERSON_TERM, "level_code", "due")
         .agg(F.count("*").alias("comment_rows"))
     )
     # A set can hold no more than the different level codes, however many rows go into it.
     codes = levels.groupBy("person_id", "term_code_eff").agg(
-        F.sort_array(F.collect_set("level_code")).alias("_codes")
+        F.sort_array(F.collect_set("level_code")).alias("levels_in_force")
     )
-    return (
-        asof_join(correct, codes, ["person_id"], "term_code", "term_code_eff")
-        .where((F.size("_codes") > 0) & ~F.array_contains("_codes", F.col("level_code")))
-        .select(
-            *PERSON_TERM,
-            "level_code",
-            F.array_join("_codes", ",").alias("expected_levels"),
-            "comment_rows",
-        )
+    in_force = F.col("levels_in_force")
+    return asof_join(correct, codes, ["person_id"], "term_code", "term_code_eff").withColumn(
+        "is_misplaced",
+        (F.size(in_force) > 0) & ~F.array_contains(in_force, F.col("level_code")).eqNullSafe(True),
     )
 
 
+def wrong_level_comments(
+    withdrawals: DataFrame, comments: DataFrame, levels: DataFrame
+) -> DataFrame:
+    """Comments with the right date at a level that is not in force; the sync ignores levels."""
+    misplaced = correct_comments_by_level(withdrawals, comments, levels).where("is_misplaced")
+    expected = F.array_join("levels_in_force", ",").alias("expected_levels")
+    return misplaced.select(*PERSON_TERM, "level_code", expected, "comment_rows")
+
+
 def unrelated_comments(comments: DataFrame, identities: DataFrame) -> DataFrame:
     """The remarks not about withdrawals, which a regular update run deletes for good."""
     text = F.col("comment_text")

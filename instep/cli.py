@@ -8,7 +8,7 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 from typing import Any
 
@@ -17,17 +17,20 @@ from pyspark.sql import DataFrame, SparkSession
 from instep.jobs.backfill import TERMS_PER_STEP, run_backfill
 from instep.jobs.in_place import sync_in_place
 from instep.jobs.incremental import run_incremental
+from instep.jobs.merge import merge_persons
 from instep.jobs.records import RunRecord
+from instep.jobs.repair import repair_levels
 from instep.jobs.runlog import RunLog
 from instep.jobs.sync import SyncJob
 from instep.jobs.undo import UndoRefused, undo_run
 from instep.plans.comments import CAUTIOUS_SYNC, REGULAR_SYNC, lookup_checks
-from instep.plans.run import SYNC_JOB, Run, RunRefused
+from instep.plans.run import SYNC_JOB, Mode, Run, RunRefused
 from instep.plans.terms import CUTOFF_TERM, Terms
 from instep.queries import analysis, maintenance, reports, runs, steps, streams
 from instep.session import build_session
 from instep.sources import schemas
-from instep.sources.database import Database
+from instep.sources.database import Database, UnexpectedCounts
+from instep.sources.scratch import materialize
 from instep.sources.tables import SchemaMismatch, Tables, table_path
 from instep.streaming import requests, withdrawals
 from instep.streaming.feeds import FeedJob, read_feed
@@ -49,18 +52,25 @@ def _run(args: argparse.Namespace) -> Run:
     return Run(args.run, args.user, args.job)
 
 
-def _job(spark: SparkSession, args: argparse.Namespace, **options: Any) -> SyncJob:
+def _rules(tables: Tables, args: argparse.Namespace) -> dict[str, Any]:
+    return {
+        "spec": CAUTIOUS_SYNC if args.cautious else REGULAR_SYNC,
+        "checks": lookup_checks(tables) if args.check_lookups else (),
+        "delete_checks": lookup_checks(tables) if args.check_deletes else (),
+    }
+
+
+def _tables(spark: SparkSession, args: argparse.Namespace) -> Tables:
     tables = (Tables.in_catalog if args.catalog else Tables.in_folder)(spark, args.inputs)
     for name, _, source in (text.partition("=") for text in args.table):
         tables = tables.replacing(name, source)
-    return SyncJob.in_folder(
-        tables,
-        args.store,
-        by_term=args.by_term,
-        spec=CAUTIOUS_SYNC if args.cautious else REGULAR_SYNC,
-        checks=lookup_checks(tables) if args.check_lookups else (),
-        **options,
-    )
+    return tables
+
+
+def _job(spark: SparkSession, args: argparse.Namespace, **options: Any) -> SyncJob:
+    tables = _tables(spark, args)
+    options = {"by_term": args.by_term, **_rules(tables, args), **options}
+    return SyncJob.in_folder(tables, args.store, **options)
 
 
 def _print_totals(record: RunRecord) -> None:
@@ -69,10 +79,20 @@ def _print_totals(record: RunRecord) -> None:
 
 def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the sync in the mode that the parameter tables give the run."""
-    options = {"listing_folder": args.listings, "verbose": args.verbose, "journal": True}
-    job, run = _job(spark, args, terms=Terms(since=args.cutoff), **options), _run(args)
+    job = _job(
+        spark,
+        args,
+        listing_folder=args.listings,
+        by_term=args.by_term or bool(args.incremental),
+        verbose=args.verbose,
+        verbose_account=args.verbose_account,
+        terms=Terms(since=args.cutoff),
+        new_extract=args.new_extract,
+        journal=True,
+    )
+    run, overlap = _run(args), timedelta(days=args.overlap)
     if args.incremental:
-        _print_totals(run_incremental(job, run, job.mode_of(run), args.incremental))
+        _print_totals(run_incremental(job, run, job.mode_of(run), args.incremental, overlap))
     else:
         _print_totals(job.submit(run))
 
@@ -86,15 +106,28 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _undo(spark: SparkSession, args: argparse.Namespace) -> None:
     """Roll back the run that published the current version of the comments."""
-    print(json.dumps({"version": undo_run(_job(spark, args), _run(args)).version}))
+    job = _job(spark, args, new_extract=args.new_extract)
+    print(json.dumps({"version": undo_run(job, _run(args)).version}))
+
+
+def _repair_levels(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Find the comments with the right date at the wrong level, and with --update move them."""
+    mode, terms = Mode.UPDATE if args.update else Mode.AUDIT, Terms(since=args.cutoff)
+    _print_totals(repair_levels(_tables(spark, args), args.store, _run(args), mode, terms))
+
+
+def _merge_persons(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the student tables with the records of each student folded into one."""
+    print(json.dumps({"tables": merge_persons(_tables(spark, args), args.store).folder}))
 
 
 def _sync_database(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the sync on a live database and commit or roll back there."""
     database = Database(spark, **json.loads(args.connection.read_text(encoding="utf-8")))
-    log = RunLog(spark, args.records, args.listings, args.verbose)
-    spec = CAUTIOUS_SYNC if args.cautious else REGULAR_SYNC
-    _print_totals(sync_in_place(database, _run(args), log, Terms(since=args.cutoff), spec))
+    log = RunLog(spark, args.records, args.listings, args.verbose, args.verbose_account)
+    codes = {schema.name: schema for schema in (schemas.TERM_CODES, schemas.LEVEL_CODES)}
+    rules = _rules(Tables(spark, lambda name: materialize(database.read(codes[name]))), args)
+    _print_totals(sync_in_place(database, _run(args), log, Terms(since=args.cutoff), **rules))
 
 
 def _feed_job(spark: SparkSession, args: argparse.Namespace) -> FeedJob:
@@ -140,11 +173,13 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    run, stored, listed = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    run, rules, stored, listed = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     run.add_argument("--run", type=int, required=True, help="the run's number")
     run.add_argument("--user", help="stamped on new comments; by default the session's user")
     run.add_argument("--job", default=SYNC_JOB, help="the job's name in the parameter tables")
-    run.add_argument("--cautious", action="store_true", help="spare unrelated and correct comments")
+    rules.add_argument("--cautious", action="store_true", help="delete only wrong withdrawal dates")
+    rules.add_argument("--check-lookups", action="store_true", help="insert no unknown codes")
+    rules.add_argument("--check-deletes", action="store_true", help="delete no unknown codes")
     stored.add_argument("--inputs", required=True, help="folder of <table>.parquet inputs")
     stored.add_argument("--catalog", action="store_true", help="--inputs is a catalog namespace")
     stored.add_argument(
@@ -155,11 +190,12 @@ def _parser() -> argparse.ArgumentParser:
         help="take one input from another path or catalog table",
     )
     stored.add_argument("--store", required=True, help="folder of the target and the run records")
-    stored.add_argument("--by-term", action="store_true", help="store a new target by term")
-    stored.add_argument("--check-lookups", action="store_true", help="refuse unknown codes")
     listed.add_argument("--listings", required=True, help="folder of the text listings")
     listed.add_argument("--verbose", action="store_true", help="list the duration and each count")
+    listed.add_argument("--verbose-account", help="do so for all runs by this user")
     listed.add_argument("--cutoff", default=CUTOFF_TERM, help="the first term that may change")
+    synced = argparse.ArgumentParser(add_help=False, parents=[run, rules, stored])
+    synced.add_argument("--by-term", action="store_true", help="store a new target by term")
 
     parser = argparse.ArgumentParser(prog="instep")
     commands = parser.add_subparsers(required=True)
@@ -170,19 +206,37 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(action=action)
         return subparser
 
-    command("sync", _sync, run, stored, listed).add_argument(
+    sync, undo = command("sync", _sync, synced, listed), command("undo", _undo, synced)
+    sync.add_argument(
         "--incremental",
         metavar="FIRST_MARK",
         type=datetime.fromisoformat,
         help="sync only what was entered since the stored mark, or at first since this time",
     )
-    backfill = command("backfill", _backfill, run, stored)
+    sync.add_argument(
+        "--overlap",
+        metavar="DAYS",
+        type=float,
+        default=0,
+        help="with --incremental, look this far behind the mark for rows that arrived late",
+    )
+    for subparser in (sync, undo):
+        subparser.add_argument(
+            "--new-extract",
+            action="store_true",
+            help="the run starts from the comments in --inputs, not from the published ones",
+        )
+    backfill = command("backfill", _backfill, synced)
     backfill.add_argument("--since", help="the first term of the range")
     backfill.add_argument("--before", default=CUTOFF_TERM, help="the first term after the range")
     backfill.add_argument("--terms-per-step", type=int, default=TERMS_PER_STEP)
-    command("undo", _undo, run, stored)
 
-    database = command("sync-database", _sync_database, run, listed)
+    repair = command("repair-levels", _repair_levels, run, stored)
+    repair.add_argument("--update", action="store_true", help="publish the repaired comments")
+    repair.add_argument("--cutoff", default=CUTOFF_TERM, help="the first term that may change")
+    command("merge-persons", _merge_persons, stored)
+
+    database = command("sync-database", _sync_database, run, rules, listed)
     database.add_argument("--connection", type=Path, required=True, help="JSON file with the url")
     database.add_argument("--records", required=True, help="folder of the run records")
 
@@ -207,7 +261,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("instep").setLevel(logging.INFO)
     try:
         args.action(SparkSession.getActiveSession() or build_session(), args)
-    except (RunRefused, SchemaMismatch, UndoRefused) as refusal:
+    except (RunRefused, SchemaMismatch, UndoRefused, UnexpectedCounts) as refusal:
         print(f"refused: {refusal}", file=sys.stderr)
         return 1
     return 0

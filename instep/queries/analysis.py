@@ -6,21 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from instep.analysis import drift, estimates, history, identities, inputs
 from instep.models.comment_classifier import classify_comments
-from instep.models.duplicates import suggest_duplicates
+from instep.models.duplicates import candidate_pairs, in_one_cluster, score_pairs
 from instep.models.revision_risk import predict_revisions
 from instep.plans.comments import plan_sync
 from instep.plans.terms import CURRENT_TERMS
 from instep.queries.common import RUN, since_cutoff, sync_inputs, whole
+from instep.session import concurrently
 from instep.sources.schemas import (
     COMMENT_LABELS,
     COMMENTS,
+    DUPLICATE_REVIEWS,
     IDENTITIES,
     LEVELS,
     TERM_CODES,
     TIMED_WITHDRAWALS,
     WITHDRAWALS,
 )
-from instep.sources.scratch import work_folder, write_table
+from instep.sources.scratch import materialize, work_folder, write_table
 from instep.sources.snapshots import SnapshotTable
 from instep.sources.tables import Tables
 
@@ -96,8 +98,28 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_duplicate_persons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of person records that may be one student, by their names and study histories."""
-    return suggest_duplicates(*whole(spark, data_dir, IDENTITIES, LEVELS, WITHDRAWALS, COMMENTS))
+    """Pairs of person records that may be one student, by their names and study histories.
+
+    The pairs that share a public id teach what that evidence is worth.
+    """
+    known, *others = whole(spark, data_dir, IDENTITIES, LEVELS, WITHDRAWALS, COMMENTS)
+    pairs, clusters = concurrently(
+        spark,
+        lambda: candidate_pairs(known, *others),
+        lambda: materialize(identities.identity_clusters(known)),
+    )
+    return score_pairs(pairs, in_one_cluster(pairs, clusters))
+
+
+def match_intake_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of records that may be one student, intake desk included, as clerks' reviews teach."""
+    tables = Tables.in_folder(spark, data_dir)
+    known, levels, comments = (
+        identities.with_intake(tables, schema) for schema in (IDENTITIES, LEVELS, COMMENTS)
+    )
+    pairs = candidate_pairs(known, levels, tables.read(WITHDRAWALS), comments)
+    reviewed = identities.reviewed_pairs(tables.read(DUPLICATE_REVIEWS))
+    return score_pairs(pairs, reviewed, min_score=0.5)
 
 
 def approx_drifting_persons(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 
 from instep.analysis.drift import unrelated_comments
 from instep.jobs import loads
+from instep.jobs.merge import merge_persons
+from instep.jobs.repair import repair_levels
 from instep.jobs.requests import RequestBatch, screen_requests
+from instep.jobs.sync import SyncJob
 from instep.operators import versions
 from instep.plans.comments import lookup_checks
 from instep.plans.requests import REQUEST_CHECKS
+from instep.plans.run import Mode
 from instep.queries.common import RUN, since_cutoff, whole
 from instep.sources.schemas import (
     COMMENT_KEY,
@@ -88,3 +92,16 @@ def archive_unrelated_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save, by term, the unrelated remarks that an update run would delete for good."""
     unrelated = unrelated_comments(*since_cutoff(spark, data_dir, COMMENTS, IDENTITIES))
     return write_table(unrelated, work_folder(spark, "comment-archive"), partition_by="term_code")
+
+
+def repair_wrong_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the comments with the right date to the levels in force, and return the stored table."""
+    tables, folder = Tables.in_folder(spark, data_dir), work_folder(spark, "level-repair")
+    repair_levels(tables, folder, RUN, Mode.UPDATE)
+    return SyncJob.in_folder(tables, folder).comments()
+
+
+def merge_duplicate_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the four student tables with duplicate records folded, and return the comments."""
+    merged = merge_persons(Tables.in_folder(spark, data_dir), work_folder(spark, "merged-persons"))
+    return merged.read(COMMENTS.name)

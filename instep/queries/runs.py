@@ -16,59 +16,68 @@ from instep.jobs import sync
 from instep.jobs.backfill import run_backfill
 from instep.jobs.incremental import run_incremental
 from instep.jobs.pairs import sync_order_status
+from instep.jobs.requests import RequestBatch
 from instep.jobs.sync import SyncJob
 from instep.jobs.undo import undo_run
+from instep.operators.checks import error_text
 from instep.operators.diff import count_sides, table_diff
 from instep.plans.comments import CAUTIOUS_SYNC, NAMED_COMMENT, lookup_checks, named_changes
 from instep.plans.run import Mode, Run, RunRefused, latest_run_number
 from instep.plans.terms import LEGACY_TERMS
 from instep.queries.common import RUN, new_sync_job
-from instep.sources.schemas import COMMENT_KEY, SYNC_INPUTS
+from instep.sources.schemas import COMMENT_KEY, REQUESTS, SYNC_INPUTS
 from instep.sources.scratch import work_folder
-from instep.sources.tables import Tables, empty_table
+from instep.sources.tables import Tables
 
 FIRST_MARK = datetime(2023, 1, 1)
+NEXT_NIGHT = Run(RUN.number + 1, RUN.user, started=RUN.started + timedelta(days=1))
 
-_RUN_TOTALS = "run_no bigint, inserted bigint, deleted bigint, errors bigint, processed bigint"
+_TOTALS = ("inserted", "deleted", "errors", "processed")
 
 
 def _latest_run(job: SyncJob, mode: Mode) -> Run:
-    return replace(RUN, number=latest_run_number(job.tables.require(*SYNC_INPUTS), mode))
+    """The last run whose mode resolves to ``mode``. Without one, the refusal is listed."""
+    with job.log.listing_failures(RUN):
+        return replace(RUN, number=latest_run_number(job.tables.require(*SYNC_INPUTS), mode))
 
 
 def sync_update_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry out the latest run submitted in update mode, and return the published comments."""
     job = new_sync_job(spark, data_dir, listed=True)
-    job.submit(_latest_run(job, Mode.UPDATE))
+    job.execute(_latest_run(job, Mode.UPDATE), Mode.UPDATE)
     return job.comments()
 
 
 def sync_audit_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry out the latest run submitted in audit mode, and return the changes it would make."""
     job = new_sync_job(spark, data_dir, listed=True)
-    return named_changes(job.submit(_latest_run(job, Mode.AUDIT)).ledger)
+    return named_changes(job.execute(_latest_run(job, Mode.AUDIT), Mode.AUDIT).ledger)
 
 
 def sync_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry out the latest run submitted in update mode, and read its text listing back."""
     job = new_sync_job(spark, data_dir, listed=True)
     run = _latest_run(job, Mode.UPDATE)
-    job.submit(run)
+    job.execute(run, Mode.UPDATE)
     return job.log.read_listing(run)
 
 
 def run_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start the latest update run as a scheduler would, and return its number and totals.
+    """Start the latest update run as a scheduler would; return its number, status and totals.
 
-    There is no row if no update run was validly submitted.
+    If none was validly submitted, that is listed, and the row's status is ``refused``.
     """
     tables, folder = Tables.in_folder(spark, data_dir), work_folder(spark, "sync")
+    listings = posixpath.join(folder, "listings")
     try:
-        number = latest_run_number(tables.require(*SYNC_INPUTS), Mode.UPDATE)
+        number = _latest_run(SyncJob.in_folder(tables, folder, listings), Mode.UPDATE).number
     except RunRefused:
-        return empty_table(spark, _RUN_TOTALS)
-    record = sync.run_job(tables, folder, number, posixpath.join(folder, "listings"), RUN.user)
-    return record.totals.select(F.lit(number).cast("bigint").alias("run_no"), "*")
+        number, status = None, "refused"
+        totals = spark.range(1).select(*(F.lit(None).cast("bigint").alias(n) for n in _TOTALS))
+    else:
+        status, totals = "finished", sync.run_job(tables, folder, number, listings, RUN.user).totals
+    run_no = F.lit(number).cast("bigint").alias("run_no")
+    return totals.select(run_no, F.lit(status).alias("status"), *_TOTALS)
 
 
 def sync_error_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,8 +93,33 @@ def sync_second_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     job = new_sync_job(spark, data_dir)
     job.execute(RUN, Mode.UPDATE)
-    next_night = Run(RUN.number + 1, RUN.user, started=RUN.started + timedelta(days=1))
-    return job.execute(next_night, Mode.UPDATE).ledger.change_log()
+    return job.execute(NEXT_NIGHT, Mode.UPDATE).ledger.change_log()
+
+
+def sync_new_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync, let the staff's requests edit the live table, and sync the next night's extract of it.
+
+    Returns the comments as the second run publishes them.
+    """
+    job = new_sync_job(spark, data_dir)
+    job.execute(RUN, Mode.UPDATE)
+    live = RequestBatch(job.comments(), work_folder(spark, "extract"), RUN)
+    extract = live.apply_in_order(job.tables.read(REQUESTS)).comments
+    job.with_extract(extract).execute(NEXT_NIGHT, Mode.UPDATE)
+    return job.comments()
+
+
+def sync_delete_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync a target that refuses deletes in unknown terms and levels; return each change's fate."""
+    job = new_sync_job(spark, data_dir, listed=True)
+    record = replace(job, delete_checks=lookup_checks(job.tables)).execute(RUN, Mode.UPDATE)
+    reason = F.col("failed_check")
+    return record.ledger.rows.select(
+        "action",
+        *COMMENT_KEY,
+        error_text(F.col("action"), reason).alias("error"),
+        F.when(reason.isNull(), 0).otherwise(F.col("attempts")).alias("failed_attempts"),
+    )
 
 
 def sync_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +165,7 @@ def publish_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sync_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync only the person-terms touched since the mark, and return the changes."""
-    job = new_sync_job(spark, data_dir)
+    job = new_sync_job(spark, data_dir, by_term=True)
     return run_incremental(job, RUN, Mode.UPDATE, FIRST_MARK).ledger.change_log()
 
 
