@@ -74,7 +74,7 @@ def _renumbered(withdrawals: DataFrame, histories: DataFrame) -> DataFrame:
     Each record's versions stay in order, and the record that was entered on last ends up in force.
     """
     records = histories.groupBy(*PERSON_TERM).count().where(F.col("count") > 1)
-    clashing = salted_join(histories, records, PERSON_TERM).select(*_FORMER_TERM, "_entered", "count")
+    clashing = salted_join(histories, records, PERSON_TERM).drop("person_id")
     rows = withdrawals.withColumn("former_seq_no", F.col("seq_no"))
     marked = salted_join(rows, materialize(clashing), _FORMER_TERM, "left")
     order = ["_entered", "former_person_id", "former_seq_no"]

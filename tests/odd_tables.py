@@ -10,6 +10,7 @@ from instep.sources import schemas
 from tests.helpers import write_rows
 
 HOT_PERSON = 0
+INTAKE = range(40, 60)
 TERMS = ["201130", "20124", "201240", "201510", "2013A0", "202110", "2021/2=}%"]
 LEVELS = ["UG", "GR", "UG ", "zz"]
 DATES = [date(2015, 3, 5), date(2015, 4, 9), date(1900, 1, 1), date(2099, 12, 31), None]
@@ -152,6 +153,20 @@ def odd_rows(seed: int = 1) -> dict[str, list[tuple]]:
                 for n, p in enumerate(persons(500))
             ]
         ),
+        "intake_identities": with_repeats(
+            [(or_none(p), pick(ids[-9:]), pick(NAMES), pick(NAMES), None) for p in INTAKE]
+        ),
+        "intake_levels": [(or_none(p), pick([*TERMS, ""]), pick([*LEVELS, None])) for p in INTAKE],
+        "intake_comments": with_repeats(
+            [
+                (p, pick(LEVELS), pick(TERMS), pick(TEXTS), pick(USERS), pick(TIMES))
+                for p in random.choices(INTAKE, k=60)
+            ]
+        ),
+        "duplicate_reviews": [
+            (*random.sample([p, p - 30], 2), pick([True, True, False, None]))
+            for p in random.choices(INTAKE, k=30)
+        ],
     }
 
 
@@ -165,6 +180,8 @@ ALL_TABLES = (
     schemas.ORDERS,
     schemas.ORDER_LINES,
     schemas.EVENTS,
+    *schemas.INTAKE.values(),
+    schemas.DUPLICATE_REVIEWS,
 )
 
 

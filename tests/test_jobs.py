@@ -1,7 +1,7 @@
 """What the batch jobs leave behind: on success, on failure and when they are started again."""
 
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from instep.jobs import loads
 from instep.jobs.backfill import backfill_steps, run_backfill
 from instep.jobs.incremental import run_incremental
+from instep.jobs.merge import merge_persons
 from instep.jobs.pairs import sync_order_status
+from instep.jobs.repair import repair_levels
 from instep.jobs.requests import RequestBatch
 from instep.jobs.runlog import RunLog
 from instep.jobs.sync import SyncJob
 from instep.jobs.undo import UndoRefused, undo_run
-from instep.plans.run import Mode, RunRefused, latest_run_number
+from instep.operators.checks import Check
+from instep.plans.run import Mode, Run, RunRefused, latest_run_number
 from instep.plans.terms import LEGACY_TERMS
 from instep.queries import runs
 from instep.sources.schemas import COMMENTS, REQUESTS
@@ -68,11 +71,11 @@ def job_for(tables, folder, listed=True, **options):
     return SyncJob.in_folder(tables, str(folder), listing_folder, **options)
 
 
-def listings(folder):
+def listings(folder, name="out"):
     """The lines of each visible listing, by its name."""
     return {
         run.name: "".join(part.read_text() for part in sorted(run.glob("part-*"))).splitlines()
-        for run in (folder / "out").glob("[!_.]*")
+        for run in (folder / name).glob("[!_.]*")
     }
 
 
@@ -129,9 +132,12 @@ def test_a_doubly_defined_parameter_makes_every_run_ambiguous(spark, tmp_path):
         latest_run_number(tables, Mode.UPDATE)
 
 
-def test_without_any_valid_run_nothing_is_started(spark, tmp_path):
+def test_without_any_valid_run_nothing_is_started(spark, tmp_path, monkeypatch):
     write_odd_tables(tmp_path, {**odd_rows(), "param_defs": []})
-    assert runs.run_job(spark, str(tmp_path)).isEmpty()
+    monkeypatch.setattr(runs, "work_folder", lambda *_: str(tmp_path))
+    assert bag(runs.run_job(spark, str(tmp_path)), "status", "processed") == {("refused", None): 1}
+    (lines,) = listings(tmp_path, "listings").values()
+    assert lines[0] == "No run mode provided."
     for query in (runs.sync_update_run, runs.sync_audit_run, runs.sync_listing):
         with pytest.raises(RunRefused):
             query(spark, str(tmp_path))
@@ -288,3 +294,119 @@ def test_merging_a_load_again_changes_nothing(spark, tmp_path):
     under_a_new_number = loads.merge_load(table, second, 3, ["k"], "n")
     assert bag(under_a_new_number.read(), "k", "n", "v") == latest
     assert bag(loads.load_totals(under_a_new_number)) == {(3, 0, 0, 3, 4): 1}
+
+
+@pytest.mark.parametrize("apply", [RequestBatch.insert, RequestBatch.apply_in_order])
+def test_a_request_batch_that_is_submitted_again_changes_nothing(spark, tmp_path, apply):
+    null_text = frame(spark, REQUESTS, [(1, "Insert", 1, "UG", "201510", None, None, EARLIER)])
+    start = frame(spark, COMMENTS, [comment("old")])
+    first, again = (apply(RequestBatch(start, str(tmp_path), RUN), null_text) for _ in range(2))
+    assert (bag(again.comments), bag(again.log)) == (bag(first.comments), bag(first.log))
+    assert SnapshotTable(spark, str(tmp_path / "comments")).read().count() == 2
+
+
+def test_the_footer_takes_its_end_time_after_the_table_is_published(job, tmp_path, monkeypatch):
+    def clock(run):
+        return run.started + timedelta(hours=job.target.head().version)
+
+    monkeypatch.setattr(Run, "end_time", clock)
+    job.execute(RUN, Mode.UPDATE)
+    assert listings(tmp_path)["SYNC-7"][-1] == "SYNC Ended at: 15-Jan-2024 02:04:05 PM"
+
+
+def test_the_second_night_sees_what_staff_changed_in_a_new_extract(spark, tmp_path):
+    job = job_for(small_school(spark), tmp_path, listed=False, by_term=True)
+    job.execute(RUN, Mode.UPDATE)
+    (first_night, *_), remark = SYNCED, comment("Prize", 1, "201020")
+    extract = frame(spark, COMMENTS, [first_night, comment(SAYS_MARCH, 3, "201520"), remark])
+
+    job.with_extract(extract).execute(AUDIT_RUN, Mode.AUDIT)
+    assert bag(job.comments()) == SYNCED
+    job.with_extract(extract).execute(replace(RUN, number=11), Mode.UPDATE)
+    repaired = (3, "UG", "201520", SAYS_APRIL, "CLERK", RUN.started)
+    assert bag(job.comments()) == {first_night: 1, repaired: 1, remark: 1}
+
+    needs_no_change = frame(spark, COMMENTS, [first_night, repaired])
+    job.with_extract(needs_no_change).execute(replace(RUN, number=12), Mode.UPDATE)
+    assert bag(job.comments()) == {first_night: 1, repaired: 1}
+    assert bag(job.target.at(1).read()) == SYNCED
+
+
+def test_refused_deletes_stay_and_are_listed_first_and_verbosely_for_one_account(spark, tmp_path):
+    refused = [comment(SAYS_MARCH, level="zz")] * 2
+    tables = small_school(spark, transcript_comments=[*refused, comment("Note"), comment(None)])
+    only_ug = Check("unknown_level", "level_code", allowed=["UG"])
+    job = job_for(tables, tmp_path, delete_checks=[only_ug], verbose_account="CLERK")
+
+    # Two copies beside two stale payloads make four attempts; their right date spares an insert.
+    assert bag(job.submit(RUN).totals) == {(1, 1, 4 + 1, 2): 1}
+    assert bag(job.comments().where("person_id = 1")) == {refused[0]: 2, comment(None): 1}
+    lines = listings(tmp_path)["SYNC-7"]
+    errors = [line.rpartition("  ")[2] for line in lines if " Error: " in line]
+    assert errors == [*["Delete Error: unknown_level"] * 4, "Insert Error: level_code is null"]
+    assert "SYNC Total Records Deleted:               1" in lines
+
+    job.submit(replace(AUDIT_RUN, user="other"))
+    assert not any("Total Records" in line for line in listings(tmp_path)["SYNC-8"])
+
+
+def test_an_overlap_catches_a_late_row_and_only_its_term_is_rewritten(spark, tmp_path):
+    mark = datetime(2020, 1, 1)
+    late = (1, "201510", 3, MARCH, mark - timedelta(days=100))
+    job = job_for(small_school(spark, withdrawals=[late]), tmp_path, listed=False, by_term=True)
+    before = job.load_target()
+    assert run_incremental(job, AUDIT_RUN, Mode.AUDIT, mark).ledger.rows.isEmpty()
+
+    run_incremental(job, RUN, Mode.UPDATE, mark, overlap=timedelta(days=400))
+    assert bag(job.comments()) == SYNCED
+    assert job.target.head().partitions_changed_since(before) == ["201510"]
+
+
+def test_misplaced_comments_move_to_each_level_in_force_once(spark, tmp_path):
+    staying = [comment(SAYS_MARCH, level="GR"), comment(SAYS_APRIL), comment(SAYS_APRIL, 2)]
+    tables = small_school(
+        spark,
+        transcript_comments=[*staying, comment(SAYS_MARCH), *[comment("05-Mar-2015")] * 2],
+        study_levels=[(1, "201010", "GR"), (1, "201010", "LW"), (2, "201010", None)],
+    )
+    first, second = (repair_levels(tables, str(tmp_path), RUN, Mode.UPDATE) for _ in range(2))
+    head = SnapshotTable(spark, str(tmp_path / "comments")).head()
+    moved = (1, "LW", "201510", SAYS_MARCH, "CLERK", RUN.started)
+    assert (head.version, bag(head.read())) == (1, dict.fromkeys([*staying, moved], 1))
+    assert (bag(first.totals), bag(second.totals)) == ({(1, 2, 0, 3): 1}, {(0, 0, 0, 0): 1})
+
+
+def test_merged_records_keep_every_row_and_their_versions_in_order(spark, tmp_path):
+    later = EARLIER + timedelta(days=1)
+    rows = {
+        "identities": [(person, "S1", "a", "b", None) for person in (1, 2, None)],
+        "intake_identities": [(7, "T7", "a", "b", None), (8, "T8", "a", "b", None)],
+        "duplicate_reviews": [(7, 2, True), (2, 7, None), (8, 1, True), (1, 8, False)],
+        "withdrawals": [
+            (1, "201510", 5, MARCH, later),
+            (1, "201510", 9, APRIL, None),
+            (2, "201510", 5, None, EARLIER),
+            (2, "201520", 4, MARCH, EARLIER),
+        ],
+        "transcript_comments": [comment("own"), comment("no withdrawal", 2, "201530")],
+        "intake_comments": [comment("orphan", 7), comment("stranger", 8)],
+        "intake_levels": [(7, "201010", "UG")],
+    }
+    write_odd_tables(tmp_path, rows)
+    merged = merge_persons(Tables.in_folder(spark, str(tmp_path)), str(tmp_path / "merged"))
+
+    assert bag(merged.survivors) == {(1, 1): 1, (2, 1): 1, (7, 1): 1}
+    assert bag(merged.read("identities"), "person_id") == {(1,): 3, (8,): 1, (None,): 1}
+    assert bag(merged.read("study_levels")) == {(1, "201010", "UG", 7): 1}
+    assert set(bag(merged.read(COMMENTS.name), "person_id", "comment_text", "reunited")) == {
+        (1, "own", False),
+        (1, "no withdrawal", False),
+        (1, "orphan", True),
+        (8, "stranger", False),
+    }
+    assert set(bag(merged.read("withdrawals").drop("eff_date", "activity_ts"))) == {
+        (1, "201510", 1, 2, 5),
+        (1, "201510", 2, 1, 5),
+        (1, "201510", 3, 1, 9),
+        (1, "201520", 4, 2, 4),
+    }

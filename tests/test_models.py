@@ -1,27 +1,31 @@
 """The models are measured on data that they were not given."""
 
-from collections import Counter, defaultdict
+from collections import Counter
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from instep.analysis.identities import identity_clusters
+from instep.analysis.identities import identity_clusters, reviewed_pairs, with_intake
 from instep.models.comment_classifier import classify_comments
-from instep.models.duplicates import suggest_duplicates
+from instep.models.duplicates import NEIGHBOURS, candidate_pairs, in_one_cluster, score_pairs
 from instep.models.revision_risk import predict_revisions
 from instep.queries import analysis
 from instep.queries.common import whole
 from instep.sources.schemas import (
     COMMENT_LABELS,
     COMMENTS,
+    DUPLICATE_REVIEWS,
     IDENTITIES,
     LEVELS,
+    PERSON_PAIR,
     TERM_CODES,
     TIMED_WITHDRAWALS,
     WITHDRAWALS,
 )
-from tests.helpers import MARCH, SAYS_MARCH, bag, comment, frame
+from instep.sources.scratch import materialize
+from instep.sources.tables import Tables
+from tests.helpers import AS_IF_LARGE, MARCH, SAYS_MARCH, bag, comment, frame, settings
 from tests.odd_tables import odd_rows
 
 
@@ -79,10 +83,12 @@ def test_odd_rows_all_get_a_score(spark, odd_dir, as_if_large):
         assert all(0 <= score <= 1 for (score,) in bag(scored, "score"))
 
 
-def test_duplicates_need_a_rare_name_or_a_misplaced_comment(spark, either_size):
-    # All of these people are made up.
+@pytest.fixture(scope="module", params=["small", "large"])
+def matched(request, spark):
+    """The scored pairs of some made-up people, a few of them misspelt on purpose."""
     crowd = [(n, None, chr(0x4E00 + n), chr(0x6E00 + n), None) for n in range(100, 2_000)]
     common = [(n, None, "Smith", "Jo", None) for n in range(10, 60)]
+    three = [(n, None, "Quill", "Ada", None) for n in (61, 62, 63)]
     rare = [
         (1, None, "  O'NÉIL", "Mary Ann", None),
         (2, None, "Ross", "maryann", None),
@@ -90,21 +96,7 @@ def test_duplicates_need_a_rare_name_or_a_misplaced_comment(spark, either_size):
         (3, None, None, "Mary Ann", None),
         (None, None, "O'Neil", "Mary Ann", None),
     ]
-    levels = [(1, "201010", "UG"), (1, "201410", "UG"), (2, "201210", "GR"), (2, None, None)]
-    pairs = suggest_duplicates(
-        frame(spark, IDENTITIES, crowd + common + rare * 2),
-        frame(spark, LEVELS, levels),
-        frame(spark, WITHDRAWALS, [(55, "201510", 1, MARCH), (100, "201510", 1, MARCH)]),
-        frame(spark, COMMENTS, [comment(SAYS_MARCH, 12)] * 2 + [comment(None, 13)]),
-    )
-    assert bag(pairs.drop("chance_namesakes", "score")) == {
-        (1, 2, "oneil, maryann", False, True, 0): 1,
-        (12, 55, "smith, jo", False, False, 1): 1,
-    }
-
-
-def test_one_typing_error_still_links_two_records_but_two_do_not(spark, either_size):
-    # Made-up names, misspelt on purpose: a letter changed, dropped and swapped, then two errors.
+    # A letter changed, dropped and swapped, then two errors.
     names = [
         ("Lindqvist", "Asta"),
         ("Lindkvist", "Asta"),
@@ -115,23 +107,70 @@ def test_one_typing_error_still_links_two_records_but_two_do_not(spark, either_s
         ("Marchetti", "Giulia"),
         ("Marcheti", "Gulia"),
     ]
-    identities = frame(spark, IDENTITIES, [(n, None, *name, None) for n, name in enumerate(names)])
-    nothing = (frame(spark, schema, []) for schema in (LEVELS, WITHDRAWALS, COMMENTS))
-    pairs = suggest_duplicates(identities, *nothing, min_score=0)
-    found = bag(pairs, "person_id", "other_person_id", "spelling_differs")
-    assert found == {(0, 1, True): 1, (2, 3, True): 1, (4, 5, True): 1}
+    misspelt = [(n, None, *name, None) for n, name in enumerate(names, start=70)]
+    levels = [(1, "201010", "UG"), (1, "201410", "UG"), (2, "201210", "GR"), (2, None, None)]
+    levels += [(n, "201010", "UG") for n in (*range(10, 60), 61, 63)] + [(62, "201010", "LW")]
+    levels += [(n, "201410", "GR") for n in (20, 50, 61, 63)]
+    with settings(spark, AS_IF_LARGE if request.param == "large" else {}):
+        pairs = candidate_pairs(
+            frame(spark, IDENTITIES, crowd + common + three + rare * 2 + misspelt),
+            frame(spark, LEVELS, levels),
+            frame(spark, WITHDRAWALS, [(55, "201510", 1, MARCH), (100, "201510", 1, MARCH)]),
+            frame(spark, COMMENTS, [comment(SAYS_MARCH, 12)] * 2 + [comment(None, 13)]),
+        )
+        return {pair[:2]: pair for pair in score_pairs(pairs).collect()}
+
+
+def test_duplicates_need_a_rare_name_a_misplaced_comment_or_an_agreeing_history(matched):
+    assert {
+        (*persons, pair.shared_name, pair.name_match, pair.histories, pair.reunited_comments)
+        for persons, pair in matched.items()
+        if pair.suggested and persons[0] < 60
+    } == {
+        (1, 2, "oneil, maryann", "same", "differ", 0),
+        (12, 55, "smith, jo", "same", "overlap", 1),
+        (20, 50, "smith, jo", "same", "agree", 0),
+    }
+
+
+def test_a_namesake_in_between_hides_no_pair_and_the_output_stays_linear(matched):
+    assert matched[61, 63].score > 0.9 > matched[61, 62].score == matched[62, 63].score
+    assert sum(10 <= person < 60 for person, _ in matched) <= 50 * NEIGHBOURS
+
+
+def test_one_typing_error_still_links_two_records_but_two_do_not(matched):
+    found = {(*persons, pair.name_match) for persons, pair in matched.items() if persons[0] >= 70}
+    assert found == {(70, 71, "respelt"), (72, 73, "respelt"), (74, 75, "respelt")}
 
 
-def test_suggested_duplicates_are_confirmed_by_ids_that_the_model_never_sees(spark, data_root):
-    tables = whole(spark, str(data_root / "sf0.1"), IDENTITIES, LEVELS, WITHDRAWALS, COMMENTS)
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_suggestions_are_confirmed_by_ids_that_the_model_never_saw(spark, data_root, scale):
+    tables = whole(spark, str(data_root / scale), IDENTITIES, LEVELS, WITHDRAWALS, COMMENTS)
     identities, *others = tables
-    cluster = dict(identity_clusters(identities).select("person_id", "cluster_id").collect())
-    without_ids = identities.withColumn("external_id", F.lit(None))
-
-    confirmed = defaultdict(list)
-    for pair in suggest_duplicates(without_ids, *others, min_score=0).collect():
-        same = cluster[pair.person_id] == cluster[pair.other_person_id]
-        confirmed[pair.score >= 0.2].append(same)
-    suggested, dismissed = (sum(confirmed[high]) / len(confirmed[high]) for high in (True, False))
-    assert suggested >= 0.3
-    assert suggested >= 5 * dismissed
+    clusters = materialize(identity_clusters(identities))
+    pairs = candidate_pairs(identities.withColumn("external_id", F.lit(None)), *others)
+    is_taught = F.pmod(F.hash("cluster_id"), F.lit(2)) == 0
+    scored = score_pairs(pairs, in_one_cluster(pairs, clusters.where(is_taught)))
+
+    held_out = clusters.where(~is_taught)
+    truth = in_one_cluster(pairs.join(held_out, "person_id", "left_semi"), clusters)
+    found = scored.join(truth, list(PERSON_PAIR)).toPandas()
+    precision, dismissed = (found.same[found.suggested == flag].mean() for flag in (True, False))
+    hits = found[found.suggested & found.same]
+    reached = len({*hits.person_id, *hits.other_person_id})
+    recall = reached / held_out.where("cluster_size > 1").count()
+    assert precision >= 0.3 and precision >= 5 * dismissed
+    assert recall >= 0.35
+
+
+def test_intake_duplicates_match_reviews_that_the_model_never_saw(spark, data_root):
+    tables = Tables.in_folder(spark, str(data_root / "sf0.01"))
+    known, levels, comments = (with_intake(tables, s) for s in (IDENTITIES, LEVELS, COMMENTS))
+    pairs = candidate_pairs(known, levels, tables.read(WITHDRAWALS), comments)
+    reviewed = reviewed_pairs(tables.read(DUPLICATE_REVIEWS))
+    is_taught = F.hash("person_id") % 2 == 0
+    scored = score_pairs(pairs, reviewed.where(is_taught), min_score=0.5)
+    found = reviewed.where(~is_taught).join(scored, list(PERSON_PAIR), "left").toPandas()
+    suggested = found.suggested.eq(True)
+    assert found.same[suggested].mean() >= 0.8
+    assert suggested[found.same].mean() >= 0.7

@@ -89,6 +89,10 @@ def test_on_odd_tables_with_hot_keys(on_odd, name):
         "upsert_latest_versions",
         "archive_unrelated_comments",
         "identity_clusters",
+        "merge_duplicate_persons",
+        "repair_wrong_levels",
+        "sync_delete_errors",
+        "sync_new_extract",
         "stream_comment_sync",
         "stream_request_intake",
     ],

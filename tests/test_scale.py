@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 from instep.operators.asof import asof_join
 from instep.operators.ordering import number_rows, with_previous
 from instep.operators.skew import PIECE_ROWS_SETTING, repeat_rows, salted_join
-from instep.plans.comments import REGULAR_SYNC, plan_sync
+from instep.plans.comments import REGULAR_SYNC, delete_candidates, plan_sync
 from instep.plans.reconcile import group_verdicts
-from instep.queries import analysis, steps
+from instep.queries import analysis, maintenance, runs, steps
 from instep.queries.common import sync_inputs
-from instep.sources.schemas import WITHDRAWALS
+from instep.sources.schemas import COMMENTS, WITHDRAWALS
 from instep.sources.scratch import write_table
 from instep.streaming.feeds import FeedJob, read_feed
-from tests.helpers import RUN, bag, executed_plan, settings
+from tests.event_log import recording
+from tests.helpers import RUN, bag, comment, executed_plan, frame, settings
 
 ROWS = 240_000
 
@@ -29,6 +30,18 @@ def skewed(spark, as_if_large):
         yield spark.range(ROWS, numPartitions=8).select(key.alias("k"), F.col("id").alias("t"))
 
 
+@pytest.fixture
+def executions_of(spark, odd_dir, as_if_large, tmp_path):
+    """Runs a query on the paths of large tables and returns all that Spark executed for it."""
+
+    def run(query):
+        with recording(spark, tmp_path) as log:
+            query(spark, odd_dir).collect()
+        return log
+
+    return run
+
+
 def largest_share(df, unit=None):
     """The share of all rows in the fullest partition, or the fullest other ``unit``."""
     unit = F.spark_partition_id() if unit is None else unit
@@ -86,6 +99,7 @@ def test_the_verdicts_take_one_shuffle_and_read_only_what_they_need(spark, odd_d
     assert plan.count("Exchange") == 1
     assert plan.count("GreaterThanOrEqual(term_code,201240)") == 2
     assert "user_id" not in plan
+    assert "SortAggregate" not in plan
     assert "LessThan(term_code,201240)" in carried_over
 
 
@@ -105,11 +119,47 @@ def test_few_changes_leave_the_target_unshuffled(spark, odd_dir):
         steps.asof_join_events,
         analysis.stale_causes_by_user,
         analysis.match_duplicate_persons,
+        maintenance.repair_wrong_levels,
     ],
 )
-def test_plans_have_no_all_pairs_join_single_task_or_python(spark, odd_dir, as_if_large, query):
-    plan = executed_plan(query(spark, odd_dir))
-    assert not re.search("Cartesian|NestedLoop|SinglePartition|Python|InPandas", plan)
+def test_no_step_has_an_all_pairs_join_single_task_or_python(executions_of, query):
+    log = executions_of(query)
+    names = " ".join(node["nodeName"] for node in log.nodes)
+    assert not re.search("Cartesian|NestedLoop|Python|InPandas", names)
+    for stage in log.shuffled("SinglePartition"):
+        assert any("(keys=[], functions=[partial_" in node["simpleString"] for node in stage)
+
+
+def test_a_large_update_scans_the_comments_twice_and_shuffles_their_rows_once(executions_of):
+    log = executions_of(runs.sync_update_run)
+    in_scope = [s for s in log.scans("transcript_comments") if "Greater" in s["PushedFilters"]]
+    assert len(in_scope) == 2
+    shuffled = [node["metadata"] for stage in log.shuffled("hashpartitioning") for node in stage]
+    assert sum("user_id" in scan["ReadSchema"] for scan in shuffled if scan in in_scope) == 1
+
+
+def test_an_incremental_run_names_the_touched_terms_to_its_scans(executions_of):
+    log = executions_of(runs.sync_incremental_run)
+    for table, scans in (("withdrawals", 2), ("transcript_comments", 4)):
+        filters = [scan["PushedFilters"] for scan in log.scans(table)]
+        assert len(filters) == scans
+        assert all(re.search(r"In\(term_code|GreaterThan\(activity_ts", f) for f in filters)
+
+
+def test_an_as_of_join_with_hot_keys_scans_each_input_three_times(executions_of):
+    log = executions_of(steps.asof_join)
+    assert (len(log.scans("withdrawals")), len(log.scans("study_levels"))) == (3, 3)
+
+
+def test_a_person_with_many_names_is_spread_in_the_delete_candidates(spark, skewed):
+    blank = {column: F.lit(None).cast("string") for column in ("first_name", "change_ind")}
+    identities = skewed.where("t < 30000").selectExpr(
+        "k AS person_id", "string(t) AS external_id", "'doe' AS last_name"
+    )
+    identities = identities.withColumns(blank)
+    comments = frame(spark, COMMENTS, [comment("Note", person) for person in range(500)])
+    found = delete_candidates(frame(spark, WITHDRAWALS, []), comments, identities)
+    assert largest_share(found) < 0.2
 
 
 def test_retried_tasks_neither_lose_nor_repeat_rows(spark, as_if_large):

@@ -13,7 +13,7 @@ from instep.sources.snapshots import Draft, SnapshotTable
 from instep.sources.tables import SchemaMismatch, Tables
 from instep.streaming.feeds import read_feed
 from instep.streaming.requests import RequestedKeys, RequestIntake
-from instep.streaming.stores import BatchTable, KeyedTable, Touched
+from instep.streaming.stores import BatchTable, KeyedTable
 from instep.streaming.withdrawals import (
     CommentSync,
     DailyCounts,
@@ -21,6 +21,7 @@ from instep.streaming.withdrawals import (
     OverdueComments,
     ProposedComments,
 )
+from tests.event_log import recording
 from tests.helpers import (
     APRIL,
     EARLIER,
@@ -130,7 +131,7 @@ def test_a_keyed_table_defers_rewrites_and_limits_them_to_touched_terms(spark, t
     # Each batch gives one person this many rows in the later term.
     for batch, (person, copies) in enumerate([(1, 0), (3, 2), (1, 1), (3, 0), (3, 1)], start=1):
         rows = [(person, "202340", batch)] * copies
-        touched = Touched.of(frame(spark, schema, [(person, "202340", 0)]).select(*PERSON_TERM))
+        touched = table.touched(frame(spark, schema, [(person, "202340", 0)]).select(*PERSON_TERM))
         table.upsert(batch, touched, frame(spark, schema, rows))
         table.upsert(batch, touched, frame(spark, schema, [(person, "202340", 99)]))
         expected = [row for row in expected if row[:2] != (person, "202340")] + rows
@@ -165,3 +166,25 @@ def test_a_timely_comment_that_arrives_late_withdraws_its_alert(inbox):
 
     inbox.deliver(COMMENTS, [comment(SAYS_MARCH)])
     assert job.catch_up().result().isEmpty()
+
+
+def test_a_batch_opens_only_the_buckets_of_its_own_keys(spark, tmp_path):
+    schema = "person_id bigint, term_code string"
+    table = KeyedTable(spark, str(tmp_path), schema, PERSON_TERM, person_buckets=4)
+    rows = [(person, term) for person in range(40) for term in ("201510", "202340")]
+    table.start_with(frame(spark, schema, rows))
+    found = table.lookup(table.touched(frame(spark, schema, [(7, "202340")])))
+    assert bag(found) == {(7, "202340"): 1}
+    assert (len(found.inputFiles()), len(table.read().inputFiles())) == (1, 8)
+    with pytest.raises(ValueError, match="buckets per term"):
+        KeyedTable(spark, str(tmp_path), schema, PERSON_TERM, person_buckets=5)
+
+
+def test_batches_of_requests_do_not_rescan_the_comments(spark, odd_dir, inbox, tmp_path):
+    comments = Tables.in_folder(spark, odd_dir).read(COMMENTS)
+    job = RequestedKeys(inbox.feed(REQUESTS), comments, inbox.store)
+    inbox.deliver(REQUESTS, odd_rows()[REQUESTS.name][:50])
+    with recording(spark, tmp_path) as log:
+        job.catch_up()
+    assert log.scans("starting_keys")
+    assert not log.scans("transcript_comments")
