@@ -38,7 +38,8 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a new Parquet table and return it as read back. Never overwrites."""
     write_parquet(df, path, partition_by)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    return stored.select(*df.columns) if partition_by else stored
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: str | None = None) -> None:
