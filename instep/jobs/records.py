@@ -70,4 +70,4 @@ def draft_snapshot(head: Snapshot, plan: Reconciliation, mode: Mode) -> Draft |
         return head.replace(plan.table)
     changed = materialize(changes.select(head.partition_by).distinct())
     rows = salted_join(plan.covered, changed, changed.columns, "left_semi")
-    return head.replace_partitions(rows.select(*plan.kept.columns), head.partitions_of(changed))
+    return head.replace_partitions(rows.select(*plan.staying.columns), head.partitions_of(changed))

@@ -58,7 +58,7 @@ def plan_level_repair(
     )
     entries = label_failures(deletes.unionByName(inserts, allowMissingColumns=True), checks=())
     return Reconciliation(
-        kept=marked.where(~F.col("_goes")).select(*comments.columns),
+        staying=marked.where(~F.col("_goes")).select(*comments.columns),
         removed=removed,
         ledger=Ledger(entries, COMMENT_KEY),
         groups=misplaced.select(*PERSON_TERM).distinct(),

@@ -127,25 +127,30 @@ class Reconciliation:
     target that were not subject to the run.
     """
 
-    kept: DataFrame
+    staying: DataFrame
     removed: DataFrame
     ledger: Ledger
     groups: DataFrame
     untouched: DataFrame | None = None
 
+    @property
+    def kept(self) -> DataFrame:
+        """All rows of the target that stay, whether or not they were subject to the run."""
+        return self.staying if self.untouched is None else self.staying.unionByName(self.untouched)
+
     @property
     def added(self) -> DataFrame:
-        return self.ledger.added.select(*self.kept.columns)
+        return self.ledger.added.select(*self.staying.columns)
 
     @property
     def covered(self) -> DataFrame:
         """The part of the target that was subject to the run, as it would be afterwards."""
-        return self.kept.unionByName(self.added)
+        return self.staying.unionByName(self.added)
 
     @property
     def table(self) -> DataFrame:
         """The whole target as it would be afterwards."""
-        return self.covered if self.untouched is None else self.covered.unionByName(self.untouched)
+        return self.kept.unionByName(self.added)
 
     def undo_journal(self) -> DataFrame:
         """Each complete row to ``restore`` or ``remove`` to get back, with its ``copies``."""
