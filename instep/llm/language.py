@@ -10,7 +10,6 @@ Spark counts the n-grams and builds the filters. Predicting is one pass without
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 
 from instep.llm.arrays import Ragged
 from instep.llm.frames import unit_hash
-from instep.llm.text import KINDS, LETTER, blocks, characters, per_text
+from instep.llm.text import KINDS, LETTER, Batches, blocks, characters, per_task, per_text
 from instep.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -47,7 +46,7 @@ def letter_ngrams(texts: list[str]) -> list[Ragged]:
     return [letters.ngrams(order) for order in ORDERS]
 
 
-def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_ngrams(batches: Batches) -> Batches:
     for batch in batches:
         languages = batch["language"].to_numpy()
         for language in np.unique(languages):
@@ -60,7 +59,7 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _typical_ngrams(examples: DataFrame, min_share: float, min_contrast: float) -> DataFrame:
     counts = materialize(
-        examples.mapInArrow(_count_ngrams, "language int, ngram bigint, count bigint")
+        per_task(examples, _count_ngrams, "language int, ngram bigint, count bigint")
         .groupBy("language", "ngram")
         .agg(F.sum("count").alias("count"))
     )

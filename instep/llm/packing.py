@@ -10,7 +10,6 @@ Tokens are never shuffled: tasks number their own pieces, and exchange only how
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -22,12 +21,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from instep.llm.arrays import Ragged, offsets_of
-from instep.llm.text import decoded, slices
+from instep.llm.text import BATCH_BYTES, Batches, decoded, per_task, slices
 from instep.operators.ordering import number_ranges
 from instep.sources.scratch import materialize
 
 _IDS = pa.list_(pa.uint32())
-_BLOCK_BYTES = 4 << 20
 _WORDS_PER_CALL = 256
 _REMEMBERED_WORDS = 2_000_000
 _SPACING_PROBE = " It's  a\ttest,\n\nof 12 Spaces . \r\n"
@@ -64,7 +62,10 @@ class _Encoder:
     def _ids_of(self, distinct_words: pa.Array) -> pa.Array:
         if len(self._words) > _REMEMBERED_WORDS:
             self._forget()
-        places = np.array(pc.index_in(distinct_words, self._words).fill_null(-1))
+        # The hash table is built over the block's few words, not over all that are remembered.
+        wanted_as = pc.index_in(self._words, distinct_words)
+        places = np.full(len(distinct_words), -1)
+        places[np.asarray(wanted_as.drop_null())] = pc.indices_nonzero(wanted_as.is_valid())
         new = distinct_words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         words = decoded(new)
@@ -132,16 +133,18 @@ def decompose_documents(
         raise ValueError("the sequence length must be a power of two")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
-    def decompose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decompose(batches: Batches) -> Batches:
         encoder = None
         for ids, texts in (batch.columns for batch in batches):
             encoder = encoder or _Encoder(definition)
-            for rows in slices(texts, _BLOCK_BYTES):
+            for rows in slices(texts, BATCH_BYTES):
                 yield _pieces(ids[rows], encoder.encode(texts[rows]), end_id, max_length)
+            # The worker outlives the task, and Arrow would keep all memory that it ever needed.
+            pa.default_memory_pool().release_unused()
 
     texts = docs.select(id_column, text_column)
     columns = "start bigint, length bigint, doc_tokens bigint, token_ids binary"
-    pieces = texts.mapInArrow(decompose, f"id {texts.dtypes[0][1]}, {columns}")
+    pieces = per_task(texts, decompose, f"id {texts.dtypes[0][1]}, {columns}")
     return pieces.withColumnRenamed("id", id_column)
 
 

@@ -11,7 +11,6 @@ Only counts and keys are shuffled; the texts stay where they are read.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +20,18 @@ from pyspark.sql import functions as F
 
 from instep.llm.arrays import Ragged, mix
 from instep.llm.frames import bring_back, set_aside, unit_hash
-from instep.llm.text import DIGIT, KINDS, SYMBOL, blocks, characters, per_text, span_hashes, spans
+from instep.llm.text import (
+    DIGIT,
+    KINDS,
+    SYMBOL,
+    Batches,
+    blocks,
+    characters,
+    per_task,
+    per_text,
+    span_hashes,
+    spans,
+)
 from instep.operators.ordering import number_rows
 from instep.sources.scratch import materialize
 
@@ -62,7 +72,7 @@ def ngram_buckets(texts: list[str]) -> list[Ragged]:
 def count_buckets(docs: DataFrame, text_column: str = "text") -> np.ndarray:
     """How many n-grams of all the texts fall in each bucket. A task hands on one row per bucket."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Batches:
         counts = np.zeros(BUCKETS, np.int64)
         for batch in batches:
             for block in blocks(batch.column(0)):
@@ -71,7 +81,7 @@ def count_buckets(docs: DataFrame, text_column: str = "text") -> np.ndarray:
         filled = np.flatnonzero(counts)
         yield pa.record_batch({"bucket": filled, "count": counts[filled]})
 
-    partial = docs.select(text_column).mapInArrow(count, "bucket bigint, count bigint")
+    partial = per_task(docs.select(text_column), count, "bucket bigint, count bigint")
     totals = partial.groupBy("bucket").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros(BUCKETS)
     counts[totals["bucket"].to_numpy()] = totals["count"].to_numpy()

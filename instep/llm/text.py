@@ -13,13 +13,19 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from instep.llm.arrays import GOLDEN, Ragged, mix, offsets_of
 
+Batches = Iterator[pa.RecordBatch]
+
 SPACE, SYMBOL, DIGIT, LETTER, CAPITAL = range(5)
 
+# Spark's own batches are 64 MB, of which each running task holds several copies outside the heap.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 3 << 19
+
 BLOCK_ROW_BITS = 12
 _BLOCK_BYTES = 1 << 17
 _GOLDEN_INVERSE = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
@@ -57,12 +63,25 @@ def blocks(texts: pa.Array) -> Iterator[list[str]]:
     return (decoded(texts[rows]) for rows in slices(texts, _BLOCK_BYTES))
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python in small batches, unless the session has chosen a size."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
+def per_task(texts: DataFrame, function: Callable[[Batches], Batches], ddl: str) -> DataFrame:
+    """The rows of type ``ddl`` that ``function`` makes of all the texts that a task reads."""
+    _use_small_batches(texts.sparkSession)
+    return texts.mapInArrow(function, ddl)
+
+
 def per_text(function: Callable[[list[str]], pa.Array], ddl: str, text: Column | str) -> Column:
     """A column of type ``ddl`` that ``function`` computes for one block of texts at a time."""
 
     def over_batch(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(block) for block in blocks(texts)])
 
+    _use_small_batches(SparkSession.active())
     return F.arrow_udf(over_batch, ddl)(text)
 
 
