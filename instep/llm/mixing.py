@@ -99,13 +99,23 @@ def _turn(epoch: str, seed: int) -> Column:
     return unit_hash(F.lit(seed), "source", epoch, F.pmod("key", "blocks"))
 
 
+def _could_fit() -> Column:
+    return (F.col("room") > 0) & (F.col("tokens") <= F.col("room"))
+
+
 def _with_stops(sized: DataFrame, quotas: DataFrame, seed: int) -> DataFrame:
-    """Add the block, and the document in it, before which each source's last epoch stops."""
-    last_epoch = salted_join(sized, quotas, ["source"]).withColumn("turn", _turn("epochs", seed))
+    """Add the block, and the document in it, before which each source's last epoch stops.
+
+    That epoch passes over documents that could never fit, and may then run to its end.
+    """
+    fitting = salted_join(sized, quotas, ["source"]).where(_could_fit())
+    last_epoch = fitting.withColumn("turn", _turn("epochs", seed))
     blocks = materialize(_first_overflow(last_epoch, "turn"))
     in_block = salted_join(last_epoch.drop("room"), blocks, ["source"], like=sized)
     documents = _first_overflow(in_block.where(F.col("turn") == F.col("stop_turn")), "key")
-    return quotas.join(blocks.drop("room"), "source").join(documents.drop("room"), "source")
+    stops = blocks.drop("room").join(documents.drop("room"), "source")
+    at_the_end = F.coalesce("stop_turn", (F.col("room") > 0).cast("double"))
+    return quotas.join(stops, "source", "left").withColumn("stop_turn", at_the_end)
 
 
 def mix_sources(
@@ -156,7 +166,7 @@ def mix_sources(
     ).withColumns({"epochs": F.expr("quota div total"), "room": F.col("quota") % F.col("total")})
 
     place = F.struct(_turn("epochs", seed).alias("stop_turn"), F.col("key").alias("stop_key"))
-    once_more = (F.col("room") > 0) & (place < F.struct("stop_turn", "stop_key"))
+    once_more = _could_fit() & (place < F.struct("stop_turn", "stop_key"))
     progress = (F.col("epoch") + _turn("epoch", seed)) / (F.col("epochs") + F.col("stop_turn"))
     used = (
         look_up(rows, _with_stops(sized, quotas, seed), ["source"])

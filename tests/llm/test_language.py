@@ -24,8 +24,8 @@ def filters(spark):
 
 
 def predictions(spark, filters, texts):
-    docs = table(spark, TEXTS, enumerate(texts))
-    return [tuple(row[1]) for row in sorted(docs.select("doc_id", filters.predict("text")).collect())]
+    guesses = table(spark, TEXTS, enumerate(texts)).select("doc_id", filters.predict("text"))
+    return [tuple(guess) for _, guess in sorted(guesses.collect())]
 
 
 def test_unseen_short_texts_are_recognised(spark, filters):
@@ -37,7 +37,8 @@ def test_unseen_short_texts_are_recognised(spark, filters):
 def test_odd_texts(spark, filters):
     random = Random(2)
     mostly_east = prose(random, 40_000, "north") + prose(random, 160_000, "east")
-    *letterless, unknown, long = predictions(spark, filters, [None, "", "1 + 1", "αβγ", mostly_east])
+    texts = [None, "", "1 + 1", "αβγ", mostly_east]
+    *letterless, unknown, long = predictions(spark, filters, texts)
     assert letterless == [("und", 0.0)] * 3
     assert unknown == ("north", 0.0)
     assert long == ("east", pytest.approx(0.78, abs=0.05))

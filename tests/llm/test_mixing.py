@@ -44,7 +44,7 @@ def test_each_source_fills_its_quota_in_whole_epochs_and_one_part(spark, rows, e
     mixture = mix_sources(table(spark, DOCUMENTS, rows), max_repeats=3.5, budget_share=0.9)
     schedule = mixture.schedule.toPandas().fillna({"source": "none"})
     sources = mixture.sources.fillna("none").collect()
-    assert sum(s.quota for s in sources) == pytest.approx(0.9 * sum(s.tokens for s in sources), abs=2)
+    assert abs(sum(s.quota - 0.9 * s.tokens for s in sources)) <= 2
     assert max(s.quota / s.tokens for s in sources) == pytest.approx(3.5, abs=0.01)
     normaliser = sum(s.tokens**mixture.exponent for s in sources)
     for source in sources:
@@ -77,6 +77,12 @@ def test_odd_rows_all_pass_when_nothing_needs_flattening(spark):
     assert bag(mixture.schedule.where("doc_id = 4"), "tokens", "epoch") == {(300_000, 0): 1}
 
 
+def test_a_document_beyond_the_quota_does_not_keep_the_others_out(spark):
+    rows = [(n, "word " * (10_000 if n == 0 else 10), "web") for n in range(100)]
+    mixture = mix_sources(table(spark, DOCUMENTS, rows), budget_share=0.5)
+    assert bag(mixture.documents) == dict.fromkeys(rows[1:], 1)
+
+
 def test_an_empty_table_and_an_impossible_budget(spark):
     assert mix_sources(table(spark, DOCUMENTS, [])).schedule.isEmpty()
     with pytest.raises(ValueError, match="budget"):

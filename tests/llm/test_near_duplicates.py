@@ -16,16 +16,21 @@ from tests.llm.corpus import TEXTS, least_reachable, prose, table, with_clashing
 
 def shingles(text):
     split = text.lower().split()
-    return Counter(tuple(split[start : start + 5]) for start in range(max(len(split) - 4, 1)))
+    return Counter(" ".join(split[start : start + 5]) for start in range(max(len(split) - 4, 1)))
 
 
 def jaccard(one, other):
-    return 0 if one.keys().isdisjoint(other) else (one & other).total() / (one | other).total()
+    return (one & other).total() / (one | other).total()
 
 
 def brute_force(rows):
     sets = {number: shingles(text) for number, text in rows}
-    links = [(a, b) for a, b in combinations(sets, 2) if jaccard(sets[a], sets[b]) >= 0.8]
+    held = {n: {f"{s} {i}" for s in found for i in range(found[s])} for n, found in sets.items()}
+    links = [
+        (a, b)
+        for a, b in combinations(held, 2)
+        if (common := len(held[a] & held[b])) / (len(held[a]) + len(held[b]) - common) >= 0.8
+    ]
     return Counter((n, least, n == least) for n, least in least_reachable(sets, links).items())
 
 

@@ -3,7 +3,6 @@
 from collections import Counter
 from random import Random
 
-import pandas as pd
 import pytest
 
 import corpus_pipeline

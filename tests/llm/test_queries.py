@@ -105,7 +105,8 @@ def test_duplicate_classes_equal_those_of_all_pairs(results, data_root):
 
 def test_pieces_cover_every_document(results, data_root):
     pieces = results[queries.packed_sequences]
-    assert set(pieces.doc_id) == set(sample(data_root, queries.packed_sequences, "documents").doc_id)
+    docs = sample(data_root, queries.packed_sequences, "documents")
+    assert set(pieces.doc_id) == set(docs.doc_id)
     assert pieces.groupby("doc_id").length.transform("sum").equals(pieces.doc_tokens)
     assert pieces.sequence_id.is_unique
 

@@ -67,9 +67,9 @@ def test_labels_teach_a_stem_that_no_voter_knows_despite_odd_rows(spark):
     planted = {0: lambda: "stupid", 1: lambda: f"grzz{words(random, 1)[0]}"}
     rows = [(n, f"{prose(random, 40)} {planted.get(n % 10, str)()}") for n in range(600)]
     labels = [(n, int(n % 10 < 2)) for n in range(300)]
-    odd_labels = [(None, 1), (5, None), (9_999, 1), *labels[:20]]
+    labels += [(None, 1), (5, None), (9_999, 1), *labels[:20]]
     docs = table(spark, TEXTS, [*rows, *rows[:20], (700, None), (None, ""), (701, "")])
-    model = ToxicityModel.fit(with_clashing_columns(docs), table(spark, LABELS, labels + odd_labels))
+    model = ToxicityModel.fit(with_clashing_columns(docs), table(spark, LABELS, labels))
 
     long_text = prose(random, 150_000)
     toxic = ["Ka GRZZUNSEEN lo", "so stupid", f"{long_text} grzzka"]
