@@ -7,9 +7,9 @@ and the usual partner here is an aggregate on the join key, which does not.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -78,6 +78,21 @@ def split_hot(df: DataFrame, keys: Sequence[str], hot: DataFrame) -> tuple[DataF
     return df.join(F.broadcast(hot), is_hot, "left_anti"), crowded
 
 
+def with_key_totals(
+    df: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], hot: DataFrame | None
+) -> DataFrame:
+    """Add aggregates over each row's key: by a window, or for ``hot`` keys by a small broadcast."""
+    if hot is None:
+        of_key = Window.partitionBy(*keys)
+        return df.withColumns({name: total.over(of_key) for name, total in totals.items()})
+    ordinary, crowded = split_hot(materialize(df), keys, hot)
+    summary = crowded.groupBy(F.struct(*keys).alias(HOT_KEY)).agg(
+        *(total.alias(name) for name, total in totals.items())
+    )
+    spread = crowded.join(F.broadcast(summary), F.struct(*keys) == F.col(HOT_KEY)).drop(HOT_KEY)
+    return with_key_totals(ordinary, keys, totals, None).unionByName(spread)
+
+
 def row_hash(df: DataFrame) -> Column:
     """A number that spreads rows, exact copies too, and that a retried task computes alike.
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from instep.functions.text import trimmed
 from instep.operators.checks import DELETE, INSERT, Check, label_failures
 from instep.operators.sizes import fits_broadcast, reads_little
-from instep.operators.skew import STANDS_FOR, prefilter, salted_join
+from instep.operators.skew import STANDS_FOR, hot_keys, prefilter, salted_join, with_key_totals
 from instep.operators.versions import latest_version
 from instep.sources.scratch import materialize
 
@@ -207,24 +207,14 @@ def group_verdicts(source: DataFrame, target: DataFrame, spec: SyncSpec) -> Data
     )
 
 
-def _values_in_force(source: DataFrame, spec: SyncSpec) -> DataFrame:
-    """Each group's distinct values of the highest version, and its number of ``versions``."""
-    source = source.select(*spec.keys, spec.version, spec.value)
-    if not spec.tied_versions:
-        return latest_version(source, spec.keys, spec.version)
-    highest = F.max(spec.version).alias(spec.version)
-    by_value = materialize(
-        source.dropna(subset=[*spec.keys, spec.version])
-        .groupBy(*spec.keys, spec.value)
-        .agg(highest, F.count("*").alias("_rows"))
-    )
-    by_group = by_value.groupBy(*spec.keys).agg(highest, F.sum("_rows").alias("versions"))
-    return salted_join(by_value, by_group, [*spec.keys, spec.version])
-
-
 def payload_verdicts(source: DataFrame, target: DataFrame, spec: SyncSpec) -> DataFrame:
     """Like :func:`group_verdicts`, but for each distinct payload of a group on its own."""
-    value, text, latest = F.col(spec.value), F.col(spec.text), _values_in_force(source, spec)
+    if spec.tied_versions:
+        return _tied_verdicts(source.dropna(subset=[*spec.keys, spec.version]), target, spec)
+    latest = latest_version(
+        source.select(*spec.keys, spec.version, spec.value), spec.keys, spec.version
+    )
+    value, text = F.col(spec.value), F.col(spec.text)
     expected = latest.select(*spec.keys, spec.render(value).alias("payload"), "versions")
     observed = target.select(*spec.keys, spec.extract(text).alias("payload"))
     return (
@@ -239,6 +229,30 @@ def payload_verdicts(source: DataFrame, target: DataFrame, spec: SyncSpec) -> Da
     )
 
 
+def _tied_verdicts(source: DataFrame, target: DataFrame, spec: SyncSpec) -> DataFrame:
+    """Reduce both tables by payload first; a payload is in force if it has the highest version."""
+    payload, version = spec.render(F.col(spec.value)), F.col(spec.version)
+    both = source.select(*spec.keys, payload.alias("payload"), version.alias("_version")).union(
+        target.select(*spec.keys, spec.extract(F.col(spec.text)), F.lit(None))
+    )
+    by_payload = both.groupBy(*spec.keys, "payload").agg(
+        F.max("_version").alias("_highest"),
+        F.count("_version").alias("_versions"),
+        F.count_if(F.col("_version").isNull()).alias(STANDS_FOR),
+    )
+    totals = {"_latest": F.max("_highest"), "_all_versions": F.sum("_versions")}
+    in_force = (F.col("_highest") == F.col("_latest")).eqNullSafe(True)
+    shown = F.col(STANDS_FOR) > 0
+    return with_key_totals(by_payload, spec.keys, totals, hot_keys(both, spec.keys)).select(
+        *spec.keys,
+        "payload",
+        F.when(in_force, F.col("_all_versions")).otherwise(0).alias("versions"),
+        STANDS_FOR,
+        (shown & ~in_force).alias("stale"),
+        (in_force & ~shown).alias("needed"),
+    )
+
+
 def reconcile(
     source: DataFrame,
     target: DataFrame,
