@@ -164,7 +164,7 @@ def learn_languages(
     text_column: str = "text",
     language_column: str = "lang",
 ) -> LanguageFilters:
-    """Learn from a hash sample of up to ``examples_per_language`` documents of each language.
+    """Learn from a hash sample of about ``examples_per_language`` documents of each language.
 
     A language's filter takes the n-grams that make up ``min_share`` of its examples, which
     bounds its load, and are at least ``min_contrast`` times as frequent there as in any other,

@@ -47,7 +47,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame, max_examples: int = 50_000) -> DataFrame:
-    """The documents labelled as good, from a hash sample of up to ``max_examples`` such labels."""
+    """The documents labelled as good, from a hash sample of about ``max_examples`` such labels."""
     good = labels.where(F.col("quality") == 1).select("doc_id")
     ids = materialize(hash_sample(good, "doc_id", max_examples))
     return docs.select("doc_id", "text").join(beside_texts(ids), "doc_id", "left_semi")

@@ -142,7 +142,7 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Learn from the texts of ``docs`` and, if given, the 0/1 ``labels`` of some of them.
 
-        Votes are counted over all documents. Two hash samples of up to ``max_examples`` rows
+        Votes are counted over all documents. Two hash samples of about ``max_examples`` rows
         each bound the rest: the labels that are used, and the documents that train the classifier.
 
         Null labels and labels with a null or unknown id are ignored, and an id with both labels
