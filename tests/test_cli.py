@@ -1,10 +1,40 @@
 import json
+from datetime import datetime
 
 from instep.cli import main
 from instep.sources.schemas import COMMENT_KEY, COMMENTS
 from instep.sources.snapshots import SnapshotTable
 from instep.sources.tables import Tables
-from tests.helpers import bag, by_sql
+from tests.helpers import EARLIER, MARCH, SAYS_APRIL, SAYS_MARCH, bag, by_sql, comment
+from tests.odd_tables import write_odd_tables
+
+
+def one_student(tmp_path, name, comments, entered=EARLIER):
+    """Write an extract of a made-up student who withdrew in March; return the options to read it.
+
+    Runs 1 to 3 are update runs.
+    """
+    rows = {
+        "withdrawals": [(1, "201510", 1, MARCH, entered)],
+        "transcript_comments": comments,
+        "identities": [(1, "S1", "doe", "jane", None)],
+        "study_levels": [(1, "201010", "UG")],
+        "run_params": [("SYNC", number, "01", "U") for number in (1, 2, 3)],
+        "param_defs": [("SYNC", "01", "Run mode")],
+        "term_codes": [("201510", None, None)],
+        "level_codes": [("UG",), ("GR",)],
+    }
+    write_odd_tables(tmp_path / name, rows)
+    return ["--inputs", str(tmp_path / name), "--store", str(tmp_path)]
+
+
+def sync(tmp_path, *options):
+    return main(["sync", "--listings", str(tmp_path / "out"), *options])
+
+
+def published(spark, tmp_path):
+    comments = SnapshotTable(spark, str(tmp_path / "comments")).read()
+    return bag(comments, "level_code", "comment_text")
 
 
 def test_a_sync_and_its_undo(spark, odd_dir, tmp_path, capsys):
@@ -36,3 +66,50 @@ def test_a_query_and_a_stream(spark, odd_dir, tmp_path):
     assert main(["stream", "requested-keys", "--inputs", odd_dir, "--store", str(tmp_path)]) == 0
     keys = bag(SnapshotTable(spark, str(tmp_path / "keys")).read(), *COMMENT_KEY)
     assert keys.keys() == {row[:4] for row in by_sql("stream_apply_requests", odd_dir)[1]}
+
+
+def test_a_later_extract_is_read_only_when_asked_for_and_can_be_undone(spark, tmp_path):
+    first = one_student(tmp_path, "first", [])
+    second = one_student(tmp_path, "second", [comment(SAYS_APRIL), comment("Prize", 1, "201020")])
+    assert sync(tmp_path, *first, "--run", "1") == sync(tmp_path, *second, "--run", "2") == 0
+    assert published(spark, tmp_path) == {("UG", SAYS_MARCH): 1}
+
+    assert sync(tmp_path, *second, "--run", "3", "--new-extract") == 0
+    assert published(spark, tmp_path) == {("UG", SAYS_MARCH): 1, ("UG", "Prize"): 1}
+    assert main(["undo", *second, "--run", "3"]) == 1
+    assert main(["undo", *second, "--run", "3", "--new-extract"]) == 0
+    assert published(spark, tmp_path) == {("UG", SAYS_APRIL): 1, ("UG", "Prize"): 1}
+
+
+def test_an_overlap_reaches_a_withdrawal_that_arrived_behind_the_mark(spark, tmp_path):
+    where = one_student(tmp_path, "late", [comment(SAYS_APRIL)], entered=datetime(2019, 12, 1))
+    incremental = [*where, "--incremental", "2020-01-01"]
+    assert sync(tmp_path, *incremental, "--run", "1", "--overlap", "30") == 0
+    assert not SnapshotTable(spark, str(tmp_path / "comments")).head().written
+
+    assert sync(tmp_path, *incremental, "--run", "2", "--overlap", "32") == 0
+    assert published(spark, tmp_path) == {("UG", SAYS_MARCH): 1}
+    assert main(["undo", *where, "--run", "2"]) == 0
+    assert published(spark, tmp_path) == {("UG", SAYS_APRIL): 1}
+    assert SnapshotTable(spark, str(tmp_path / "comments")).head().partition_by == "term_code"
+
+
+def test_checked_deletes_are_listed_and_the_verbose_account_gets_the_counts(spark, tmp_path):
+    where = one_student(tmp_path, "extract", [comment(SAYS_APRIL, level="zz"), comment("Note")])
+    options = ["--run", "1", "--check-deletes", "--user", "clerk", "--verbose-account", "clerk"]
+    assert sync(tmp_path, *where, *options) == 0
+
+    assert published(spark, tmp_path) == {("zz", SAYS_APRIL): 1, ("UG", SAYS_MARCH): 1}
+    listing = "".join(part.read_text() for part in (tmp_path / "out" / "SYNC-1").glob("part-*"))
+    assert "Delete Error: unknown_level" in listing
+    assert "SYNC Total Records Deleted:" in listing
+
+
+def test_levels_are_repaired_only_with_update(spark, tmp_path, capsys):
+    where = one_student(tmp_path, "extract", [comment(SAYS_MARCH, level="GR")])
+    assert main(["repair-levels", *where, "--run", "1"]) == 0
+    assert json.loads(capsys.readouterr().out)["processed"] == 2
+    assert not (tmp_path / "comments").exists()
+
+    assert main(["repair-levels", *where, "--run", "2", "--update"]) == 0
+    assert published(spark, tmp_path) == {("UG", SAYS_MARCH): 1}
