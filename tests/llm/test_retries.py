@@ -4,6 +4,7 @@ from random import Random
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from instep.llm.embedding_dedup import embedding_classes
 from instep.llm.language import learn_languages
@@ -13,8 +14,11 @@ from instep.llm.packing import bucket_sequences
 from instep.llm.quality import importance_resample
 from instep.llm.queries import document_pieces
 from instep.llm.search import quantised_terms, top_k_search
+from instep.llm.toxicity import ToxicityModel
+from instep.llm.urls import BLOCK, judge_urls, rule_table
 from tests.helpers import bag
 from tests.llm.corpus import SYLLABLES, prose, table
+from tests.llm.test_warc import round_trip
 
 COLUMNS = "doc_id bigint, text string, lang string, source string, embedding array<double>"
 
@@ -63,8 +67,35 @@ def neighbours(docs):
     return top_k_search(vectors, vectors, k=3, shard_postings=200)
 
 
+def toxicity(docs):
+    """The abuse is made up for the test: one insult at the end of every fifth text."""
+    text = F.concat("text", F.when(F.col("doc_id") % 5 == 0, " idiot").otherwise(""))
+    docs = docs.withColumn("text", text)
+    return docs.select("doc_id", F.round(ToxicityModel.fit(docs).score("text"), 4))
+
+
+def as_pages(docs):
+    url = F.format_string("https://%s.example.org/%s/%d", "source", "lang", "doc_id")
+    return docs.select("doc_id", url, "text").toDF("page_id", "url", "html")
+
+
+def url_verdicts(docs):
+    rules = rule_table(docs.sparkSession, [(BLOCK, "a.example.org", "/north/")])
+    return judge_urls(as_pages(docs), rules)
+
+
 @pytest.mark.parametrize(
-    "operator", [languages, quality, near_duplicate_classes, mixture, vector_classes, neighbours]
+    "operator",
+    [
+        languages,
+        quality,
+        toxicity,
+        url_verdicts,
+        near_duplicate_classes,
+        mixture,
+        vector_classes,
+        neighbours,
+    ],
 )
 def test_another_layout_with_failing_tasks_gives_the_same_result(spark, operator):
     rows = corpus_rows()
@@ -79,3 +110,10 @@ def test_sequences_are_numbered_without_gaps_or_repeats_when_tasks_fail(spark):
     pieces = bag(document_pieces(docs), "doc_id", "start", "length")
     assert bag(packed, "doc_id", "start", "length") == pieces
     assert bag(packed, "sequence_id") == {(number,): 1 for number in range(len(pieces))}
+
+
+def test_archives_hold_every_page_once_when_writing_tasks_fail(spark, tmp_path):
+    pages = as_pages(table(spark, COLUMNS, corpus_rows())).repartition(2)
+    read = round_trip(spark, failing_once(pages), tmp_path)
+    assert bag(read.select("page_id", "url", F.col("payload").cast("string"))) == bag(pages)
+    assert bag(read, "record_type") == {("response",): 40, ("revisit",): 20}
