@@ -209,6 +209,25 @@ def _remaining_links(members: DataFrame, clustered: DataFrame, similarity: Simil
     return tiles.groupBy("host", "row", "column").applyInArrow(link, no_links.schema)
 
 
+def least_linked(links: DataFrame) -> DataFrame:
+    """The ``least`` id that each linked ``id`` can reach, from links between ``id`` and ``other``.
+
+    Nearly all links point from a copy to its original or from a text to its pivot. Each id first
+    moves to the least such hub that it points to, so that only the few links between hubs go
+    through the passes of connected components, however large the groups are.
+    """
+    ends = links.where(F.col("id") != F.col("other")).select(
+        F.explode(F.array("id", "other")).alias("id"), "other"
+    )
+    hub = F.min("other").over(Window.partitionBy("id"))
+    spokes = materialize(ends.distinct().withColumn("hub", hub))
+    joined = connected_components(spokes.select("hub", "other")).toDF("hub", "component")
+    nodes = look_up(spokes.where(F.col("hub") == F.col("other")), joined, ["hub"], "left")
+    nodes = materialize(nodes.select("id", F.coalesce("component", "hub").alias("component")))
+    least = nodes.groupBy("component").agg(F.min("id").alias("least"))
+    return look_up(nodes, least, ["component"]).select("id", "least")
+
+
 def _least_ids(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``least`` id in the class of each ``id`` that is not alone, from ``id`` and ``text``."""
     docs = docs.select("id", "text").dropna()
@@ -219,10 +238,7 @@ def _least_ids(docs: DataFrame, similarity: Similarity) -> DataFrame:
     members = _shared_buckets(texts)
     clustered = _clustered(docs, _pivots(members), similarity)
     remaining = _remaining_links(members, clustered, similarity)
-    links = copies.union(clustered.select("id", "cluster")).union(remaining)
-    nodes = materialize(connected_components(links).withColumnRenamed("node", "id"))
-    least = nodes.groupBy("component").agg(F.min("id").alias("least"))
-    return look_up(nodes, least, ["component"]).select("id", "least")
+    return least_linked(copies.union(clustered.select("id", "cluster")).union(remaining))
 
 
 def near_duplicate_classes(

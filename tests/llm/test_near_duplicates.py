@@ -7,6 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from instep.llm import near_duplicates
 from instep.llm.arrays import Ragged, mix
 from instep.llm.dart_minhash import occurrences, signatures, weighted_shingles
 from instep.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
@@ -75,6 +76,23 @@ def test_no_link_is_lost_in_crowded_buckets(spark, as_if_large):
     assert bag(near_duplicate_classes(table(spark, TEXTS, rows), small_tiles)) == brute_force(rows)
 
 
+def test_only_links_between_hubs_go_through_connected_components(spark, monkeypatch):
+    random = Random(2)
+    star = [(number, 7) for number in range(100, 2_000)]
+    tangle = [tuple(random.sample(range(40), 2)) for _ in range(25)]
+    iterated, components = [], near_duplicates.connected_components
+
+    def counting(edges):
+        iterated.append(edges.where(edges[0] != edges[1]).count())
+        return components(edges)
+
+    monkeypatch.setattr(near_duplicates, "connected_components", counting)
+    links = table(spark, "id bigint, other bigint", [*star, *tangle, *tangle, (50, 50)])
+    expected = least_reachable({end for link in star + tangle for end in link}, star + tangle)
+    assert bag(near_duplicates.least_linked(links)) == Counter(expected.items())
+    assert sum(iterated) <= len(tangle)
+
+
 def test_one_row_of_each_class_stays_among_odd_rows(spark):
     random = Random(1)
     opening, long_text = prose(random, 30_000), prose(random, 150_000)
