@@ -1,6 +1,7 @@
 """The models are measured on data that they were not given."""
 
 from collections import Counter
+from itertools import combinations, product
 
 import pandas as pd
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from instep.analysis.identities import identity_clusters, reviewed_pairs, with_intake
 from instep.models.comment_classifier import classify_comments
-from instep.models.duplicates import NEIGHBOURS, candidate_pairs, in_one_cluster, score_pairs
+from instep.models.duplicates import candidate_pairs, in_one_cluster, score_pairs
 from instep.models.revision_risk import predict_revisions
 from instep.queries import analysis
 from instep.queries.common import whole
@@ -135,7 +136,7 @@ def test_duplicates_need_a_rare_name_a_misplaced_comment_or_an_agreeing_history(
 
 def test_a_namesake_in_between_hides_no_pair_and_the_output_stays_linear(matched):
     assert matched[61, 63].score > 0.9 > matched[61, 62].score == matched[62, 63].score
-    assert sum(10 <= person < 60 for person, _ in matched) <= 50 * NEIGHBOURS
+    assert sum(10 <= person < 60 for person, _ in matched) <= 50 * 4
 
 
 def test_one_typing_error_still_links_two_records_but_two_do_not(matched):
@@ -143,6 +144,58 @@ def test_one_typing_error_still_links_two_records_but_two_do_not(matched):
     assert found == {(70, 71, "respelt"), (72, 73, "respelt"), (74, 75, "respelt")}
 
 
+def namesakes(spark):
+    """Made-up records: 14 namesakes with their own histories, two crowds and one misspelt."""
+    names = [(n, None, "Smith", "Jo", None) for n in range(34)] + [(34, None, "Smyth", "Jo", None)]
+    levels = [(n, f"{2000 + n}10", "UG") for n in range(14)]
+    levels += [(n, term, "UG") for n in range(14, 34, 2) for term in ("200310", "200410")]
+    return (
+        frame(spark, IDENTITIES, names),
+        frame(spark, LEVELS, levels),
+        frame(spark, WITHDRAWALS, [(n, "201510", 1, MARCH) for n in range(1, 14)]),
+        frame(spark, COMMENTS, [comment(SAYS_MARCH, 0)]),
+    )
+
+
+def unfolded(scored):
+    """The evidence and score of every pair of records that the rows stand for."""
+    rows, classes, found = [row.asDict() for row in scored.collect()], {}, {}
+    for row in rows:
+        if row.pop("same_class", False):
+            one, other = row["person_id"], row["other_person_id"]
+            classes[other] = classes.setdefault(one, [one])
+            classes[one].append(other)
+    for row in rows:
+        sides = [classes.get(person, [person]) for person in map(row.pop, PERSON_PAIR)]
+        found.update({(min(a, b), max(a, b)): row for a, b in product(*sides) if a != b})
+    return found
+
+
+def test_every_two_records_of_a_block_are_linked_however_large_it_is(spark):
+    scored = score_pairs(candidate_pairs(*namesakes(spark)))
+    found = unfolded(scored)
+    assert set(found) == set(combinations(range(35), 2))
+    assert {found[n, 34]["name_match"] for n in range(34)} == {"respelt"}
+    reunited = {persons for persons, pair in found.items() if pair["reunited_comments"]}
+    assert reunited == {(0, n) for n in range(1, 14)}
+    assert bag(scored, "same_class") == {(False,): 17 * 16 // 2, (True,): 2 * 9}
+
+
+def test_folding_and_tiling_change_no_evidence_and_no_score(spark):
+    clusters = [(n, n % 3) for n in range(35) if n not in (5, 14, 21)]
+    clusters = spark.createDataFrame(clusters, "person_id bigint, cluster_id bigint")
+    reviews = [(3, 30, True), (16, 18, False), (17, 20, True), (15, 33, True), (19, 34, None)]
+    reviews = spark.createDataFrame(reviews, [*PERSON_PAIR, "same"])
+
+    def scores(pairs):
+        teachers = (in_one_cluster(pairs, clusters), reviews)
+        return [unfolded(score_pairs(pairs, known)) for known in teachers]
+
+    plain = scores(candidate_pairs(*namesakes(spark), fold_above=100))
+    with settings(spark, AS_IF_LARGE):
+        assert scores(candidate_pairs(*namesakes(spark), tile_records=3)) == plain
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_suggestions_are_confirmed_by_ids_that_the_model_never_saw(spark, data_root, scale):
     tables = whole(spark, str(data_root / scale), IDENTITIES, LEVELS, WITHDRAWALS, COMMENTS)
