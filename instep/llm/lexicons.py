@@ -78,12 +78,20 @@ def mine_terms(examples: DataFrame) -> list[str]:
     return [row.term for row in strongest.take(MAX_MINED_TERMS)]
 
 
-def term_sets(examples: DataFrame, terms: Sequence[str]) -> tuple[Ragged, np.ndarray, np.ndarray]:
-    """Each set of terms that occurs in a bounded sample, its examples and their summed target."""
+def term_sets(
+    examples: DataFrame, terms: Sequence[str], weight: Column | int = 1
+) -> tuple[Ragged, np.ndarray, np.ndarray]:
+    """Each set of terms that occurs in a bounded sample, its examples and their summed target.
+
+    An example counts ``weight`` times in both sums.
+    """
     found = (
-        examples.select(TermFinder(terms).column("text").alias("terms"), "target")
+        examples.withColumns({"terms": TermFinder(terms).column("text"), "weight": F.lit(weight)})
         .groupBy("terms")
-        .agg(F.count("*").alias("count"), F.sum("target").alias("positive"))
+        .agg(
+            F.sum("weight").alias("count"),
+            F.sum(F.col("weight") * F.col("target")).alias("positive"),
+        )
         .withColumn("order", F.xxhash64("terms"))
         .toArrow()
         .sort_by("order")

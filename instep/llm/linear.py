@@ -39,25 +39,41 @@ def _solve(multiply: Callable[[np.ndarray], np.ndarray], wanted: np.ndarray) ->
     return solution
 
 
-def fit_weights(sets: Ragged, count: np.ndarray, positive: np.ndarray, features: int) -> np.ndarray:
+def fit_weights(
+    sets: Ragged,
+    count: np.ndarray,
+    positive: np.ndarray,
+    features: int,
+    units: np.ndarray | float = 1.0,
+) -> np.ndarray:
     """Fit with a ridge penalty. Each set has ``count`` examples, whose labels sum to ``positive``.
 
     The intercept is drawn below zero, so that without evidence nothing is positive.
+
+    ``units`` says for each feature how much one of its examples counts. Its penalty is scaled
+    alike, or it would outweigh the examples of a rare feature that was oversampled.
     """
     owners, prior = sets.owners(), np.append(np.zeros(features), -1.0)
+    unit = np.append(np.broadcast_to(units, features), 1.0)
+    # Solving in these units keeps light features from slowing the conjugate gradients.
+    penalty, scale = _PENALTY * unit, unit**-0.5
 
     def per_weight(per_set: np.ndarray) -> np.ndarray:
         return np.append(np.bincount(sets.values, per_set[owners], features), per_set.sum())
 
     def newton_step(weights: np.ndarray) -> np.ndarray:
         chance = chances(sets, weights)
-        gradient = per_weight(count * chance - positive) + _PENALTY * (weights - prior)
+        gradient = per_weight(count * chance - positive) + penalty * (weights - prior)
         curvature = count * chance * (1 - chance)
-        return _solve(lambda v: per_weight(curvature * _logits(sets, v)) + _PENALTY * v, gradient)
+
+        def bend(direction: np.ndarray) -> np.ndarray:
+            return per_weight(curvature * _logits(sets, direction)) + penalty * direction
+
+        return scale * _solve(lambda v: scale * bend(scale * v), scale * gradient)
 
     def loss(weights: np.ndarray) -> float:
         logits, moved = _logits(sets, weights), weights - prior
-        return count @ np.logaddexp(0, logits) - positive @ logits + _PENALTY * moved @ moved / 2
+        return count @ np.logaddexp(0, logits) - positive @ logits + penalty * moved @ moved / 2
 
     weights = prior
     for _ in range(_NEWTON_STEPS):

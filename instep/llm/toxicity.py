@@ -6,6 +6,7 @@
    vote patterns over the whole corpus, and gives each pattern a posterior label.
 3. A logistic regression over words and stems is trained on the posterior labels of a sample. It
    picks up terms that no voter knows, and it alone scores texts, in one pass without a shuffle.
+   The sample is topped up for each voter term that is rare, and weighted to stand for the corpus.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from instep.llm.frames import beside_texts, hash_sample
+from instep.llm.arrays import Ragged
+from instep.llm.frames import beside_texts, hash_sample, unit_hash
 from instep.llm.label_model import LabelModel
 from instep.llm.lexicons import TermFinder, induce_lexicon, mine_terms, term_sets
 from instep.llm.linear import chances, fit_weights
@@ -52,6 +54,8 @@ DEFAULT_VOTERS = (
 INDUCED_VOTERS = 8
 # Bounds the vote patterns that are collected at about a million, whatever the corpus.
 MAX_VOTERS = 20
+# A voter term is trained on about this many texts at least, or on all that hold it.
+TERM_EXAMPLES = 32
 
 
 class Panel:
@@ -69,6 +73,10 @@ class Panel:
 
     def poll(self, texts: list[str]) -> np.ndarray:
         """For each text, a number in which bit ``i`` is set if voter ``i`` fires."""
+        return self.poll_with_terms(texts)[0]
+
+    def poll_with_terms(self, texts: list[str]) -> tuple[np.ndarray, Ragged]:
+        """The same, and the numbers of the ``terms`` in each text."""
         ballots = np.zeros(len(texts), np.int64)
         found = self._finder.find(texts)
         np.bitwise_or.at(ballots, found.owners(), self._voters_of_term[found.values])
@@ -76,7 +84,7 @@ class Panel:
         for number, voter in enumerate(self.voters):
             if voter.pattern:
                 ballots[np.asarray(pc.match_substring_regex(column, voter.pattern))] |= 1 << number
-        return ballots
+        return ballots, found
 
     def votes(self, ballots: np.ndarray) -> np.ndarray:
         """Ballots as a matrix with one column per voter."""
@@ -102,11 +110,21 @@ def _induced_voters(labelled: DataFrame, given: Panel) -> list[Voter]:
     ]
 
 
-def _fit_label_model(corpus: DataFrame, panel: Panel) -> LabelModel:
-    ballot = per_text(lambda texts: pa.array(panel.poll(texts)), "bigint", "text")
+def _poll(corpus: DataFrame, panel: Panel) -> DataFrame:
+    """Each document's ``ballot``, voter ``terms`` and ``target``, and the ``draw`` of its text."""
+
+    def compute(texts: list[str]) -> pa.Array:
+        ballots, found = panel.poll_with_terms(texts)
+        return pa.StructArray.from_arrays([ballots, found.to_arrow()], ["ballot", "terms"])
+
+    poll = per_text(compute, "struct<ballot: bigint, terms: array<bigint>>", "text")
+    polled = corpus.select(poll.alias("poll"), "target", unit_hash("text").alias("draw"))
+    return materialize(polled.select("poll.*", "target", "draw"))
+
+
+def _fit_label_model(polled: DataFrame, panel: Panel) -> LabelModel:
     patterns = (
-        corpus.select(ballot.alias("ballot"), "target")
-        .groupBy("ballot")
+        polled.groupBy("ballot")
         .agg(
             F.count_if(F.col("target").isNull()).alias("unlabelled"),
             F.coalesce(F.sum(1 - F.col("target")), F.lit(0.0)).alias("clean"),
@@ -120,6 +138,36 @@ def _fit_label_model(corpus: DataFrame, panel: Panel) -> LabelModel:
     return LabelModel.fit(panel.votes(ballots), unlabelled, clean, toxic, trusted=lexicons)
 
 
+def _draw_examples(
+    texts: DataFrame, polled: DataFrame, panel: Panel, base_rate: float
+) -> tuple[DataFrame, dict[str, float]]:
+    """Distinct texts with the ``rate`` at which each was drawn, and the rates of the rare terms.
+
+    The texts in which a term stands alone are drawn apart from those where others join it, as
+    only they show what it is worth by itself.
+    """
+    stratum = ["term", "alone"]
+    holders = materialize(
+        polled.select("draw", F.explode("terms"), F.size("terms") == 1)
+        .toDF("draw", *stratum)
+        .distinct()
+    )
+    rate = F.least(TERM_EXAMPLES / F.count("*"), F.lit(1.0)).alias("rate")
+    rare = materialize(holders.groupBy(*stratum).agg(rate).where(F.col("rate") > base_rate))
+    is_drawn, highest = F.col("draw") < F.col("rate"), F.max("rate").alias("rate")
+    added = holders.join(F.broadcast(rare), stratum).where(is_drawn).groupBy("draw").agg(highest)
+    sample = (
+        texts.select("text", unit_hash("text").alias("draw"))
+        .dropna()
+        .join(F.broadcast(added), "draw", "left")
+        .fillna(base_rate, ["rate"])
+        .where(is_drawn)
+        .distinct()
+    )
+    rates = rare.groupBy("term").agg(highest).collect()
+    return sample, {panel.terms[row.term]: row.rate for row in rates}
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The linear classifier, with the voters and the label model that taught it."""
@@ -144,6 +192,8 @@ class ToxicityModel:
 
         Votes are counted over all documents. Two hash samples of about ``max_examples`` rows
         each bound the rest: the labels that are used, and the documents that train the classifier.
+        The second gains up to about twice ``TERM_EXAMPLES`` texts per voter term, so that every
+        term that fires anywhere is trained.
 
         Null labels and labels with a null or unknown id are ignored, and an id with both labels
         counts half for each. Null texts teach nothing, and a repeated text is one example. With
@@ -157,15 +207,20 @@ class ToxicityModel:
             corpus = texts.dropna(subset="text").join(beside_texts(known), "id", "left")
             voters = [*voters, *_induced_voters(corpus.dropna(subset="target"), Panel(voters))]
         panel = Panel(voters)
-        label_model = _fit_label_model(corpus, panel)
+        polled = _poll(corpus, panel)
+        label_model = _fit_label_model(polled, panel)
 
         def posterior(block: list[str]) -> pa.Array:
             return pa.array(label_model.posterior(panel.votes(panel.poll(block))))
 
-        sample = hash_sample(texts.select("text"), "text", max_examples).dropna()
+        base_rate = min(1.0, max_examples / max(texts.count(), 1))
+        sample, rates = _draw_examples(texts, polled, panel, base_rate)
         examples = materialize(sample.withColumn("target", per_text(posterior, "double", "text")))
-        terms = sorted({*panel.terms, *mine_terms(examples)})
-        weights = fit_weights(*term_sets(examples, terms), len(terms))
+        # Mining compares each term with the overall rate, which only the even draw shows.
+        terms = sorted({*panel.terms, *mine_terms(examples.where(F.col("draw") < base_rate))})
+        sets = term_sets(examples, terms, weight=base_rate / F.col("rate"))
+        units = np.array([base_rate / rates[term] if term in rates else 1.0 for term in terms])
+        weights = fit_weights(*sets, len(terms), units)
         return cls(tuple(terms), weights, panel.voters, label_model)
 
     def score(self, text: Column | str) -> Column:

@@ -87,6 +87,17 @@ def test_without_labels_the_classifier_learns_words_that_keep_bad_company(spark)
     assert unknown_to_voters > 0.5 > clean
 
 
+def test_a_term_that_an_even_sample_misses_is_still_trained(spark):
+    random = Random(2)
+    texts = [prose(random, 20) + " idiot" * (n % 10 == 0) for n in range(5_000)]
+    # Made up for the test: one threat occurs once, and one only in copies of a single text.
+    once, copied = (f"{prose(random, 20)} {threat}" for threat in ("kill yourself", "go die"))
+    docs = table(spark, TEXTS, enumerate([*texts, once, *[copied] * 500]))
+    model = ToxicityModel.fit(docs, max_examples=200)
+    found = scores(spark, model, [once, copied, "idiot", "", prose(random, 20)])
+    assert [score >= 0.5 for score in found] == [True, True, True, False, False]
+
+
 def test_with_nothing_to_learn_from_nothing_is_toxic(spark):
     model = ToxicityModel.fit(table(spark, TEXTS, []), table(spark, LABELS, []))
     assert max(scores(spark, model, ["stupid", None])) < 0.5
