@@ -196,6 +196,43 @@ def test_folding_and_tiling_change_no_evidence_and_no_score(spark):
         assert scores(candidate_pairs(*namesakes(spark), tile_records=3)) == plain
 
 
+def crowded_school(spark):
+    """Made-up records: 120 namesakes who all differ, two misspelt, and one with 40 names."""
+    names = [(n, None, "Smith", "Jo", None) for n in (*range(120), 122)]
+    names += [(120, None, "Smyth", "Jo", None), (121, None, "Smith", "Joe", None)]
+    names += [(122, None, chr(0x4E00 + n) * 3, "Jo", "N") for n in range(39)]
+    levels = [(n, f"{1900 + n}10", "UG") for n in range(120) if n not in (50, 70)]
+    # These histories agree, though no two of their common steps are successive in both.
+    levels += [(n, term, "GR") for n in (50, 70, 120) for term in ("203010", "203210")]
+    levels += [(50, "203110", "GR"), (120, "203120", "GR")]
+    return (
+        frame(spark, IDENTITIES, names),
+        frame(spark, LEVELS, levels),
+        frame(spark, WITHDRAWALS, [(90, "201510", 1, MARCH)]),
+        frame(spark, COMMENTS, [comment(SAYS_MARCH, 80)]),
+    )
+
+
+def test_a_common_name_takes_few_rows_and_loses_no_link(spark):
+    rows = {row[:2]: row for row in candidate_pairs(*crowded_school(spark)).collect()}
+    assert len(rows) < 4 * 123
+
+    crowds, linked = {}, set(rows)
+    for (one, other), row in rows.items():
+        for crowd, side, other_side in row.crowds:
+            crowds.setdefault(crowd, {}).update({one: side, other: other_side})
+    for sides in crowds.values():
+        both = combinations(sorted(sides), 2)
+        linked |= {(a, b) for a, b in both if sides[a] is None or sides[a] != sides[b]}
+    assert linked == set(combinations(range(123), 2)) - {(120, 121)}
+
+    agreeing = {persons for persons, row in rows.items() if row.histories == "agree"}
+    assert agreeing == {(50, 70), (50, 120), (70, 120)}
+    assert {persons for persons, row in rows.items() if row.reunited_comments} == {(80, 90)}
+    for persons, row in rows.items():
+        assert row.name_match == ("respelt" if {120, 121} & set(persons) else "same")
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_suggestions_are_confirmed_by_ids_that_the_model_never_saw(spark, data_root, scale):
     tables = whole(spark, str(data_root / scale), IDENTITIES, LEVELS, WITHDRAWALS, COMMENTS)
