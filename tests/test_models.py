@@ -264,3 +264,15 @@ def test_intake_duplicates_match_reviews_that_the_model_never_saw(spark, data_ro
     suggested = found.suggested.eq(True)
     assert found.same[suggested].mean() >= 0.8
     assert suggested[found.same].mean() >= 0.7
+
+
+def test_reviews_teach_the_scores_of_a_crowd_without_expanding_it(spark, as_if_large):
+    reviews = spark.createDataFrame([(50, 70, False), (80, 90, True)], [*PERSON_PAIR, "same"])
+    pairs = candidate_pairs(*crowded_school(spark))
+    assumed, taught = (
+        {row[:2]: row.score for row in score_pairs(pairs, known).collect()}
+        for known in (None, reviews)
+    )
+    assert len(taught) < 4 * 123
+    assert taught[50, 70] == pytest.approx(3 * assumed[50, 70] / 4)
+    assert taught[80, 90] == pytest.approx((1 + 3 * assumed[80, 90]) / 4)
