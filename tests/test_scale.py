@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from instep.operators.asof import asof_join
 from instep.operators.ordering import number_rows, with_previous
-from instep.operators.skew import PIECE_ROWS_SETTING, repeat_rows, salted_join
+from instep.operators.skew import PIECE_ROWS_SETTING, prefilter, repeat_rows, salted_join
 from instep.plans.comments import REGULAR_SYNC, delete_candidates, plan_sync
 from instep.plans.reconcile import group_verdicts
 from instep.queries import analysis, maintenance, runs, steps
@@ -174,3 +174,11 @@ def test_retried_tasks_neither_lose_nor_repeat_rows(spark, as_if_large):
     assert bag(number_rows(flaky, ["id"]).drop("k")) == {(n + 1, n): 1 for n in range(2_000)}
     lookup = rows.groupBy("k").count()
     assert bag(salted_join(flaky, lookup, ["k"])) == bag(rows.join(lookup, "k"))
+
+
+def test_the_keys_of_a_large_table_are_not_broadcast_as_if_they_were_few(spark, tmp_path):
+    blanks = {f"blank_{n}": F.lit(None).cast("string") for n in range(8)}
+    partner = write_table(spark.range(ROWS).withColumns(blanks), str(tmp_path / "partner"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "200k"}):
+        rows = prefilter(spark.range(ROWS), partner, ["id"])
+        assert "Broadcast" not in executed_plan(rows.groupBy().count())
