@@ -3,6 +3,7 @@
 ::
 
     <records>/<run>-<id>/{ledger,quarantine,totals}   one folder for each attempt at a run
+    <records>/_prepared/<run>-<basis>.json            names an attempt that only needs publishing
     <records>/<run>.json                              names the attempt that finished it
     <listings>/<run>/part-*.txt                       appears when the run is finished
 """
@@ -12,7 +13,8 @@ from __future__ import annotations
 import logging
 import posixpath
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -70,6 +72,19 @@ class RunLog:
             return None
         return self.record(self._files.read_json(marker)["record"])
 
+    def note_prepared(self, run: Run, basis: str, outputs: dict[str, Any]) -> None:
+        """Note the ``record``, ``listing`` and other complete outputs made from ``basis``."""
+        with suppress(FileExistsError):
+            self._files.create_json(self._note(run, basis), outputs)
+
+    def prepared(self, run: Run, basis: str) -> dict[str, Any] | None:
+        """The outputs that an earlier attempt made from the same ``basis``, if they still exist."""
+        if not self._files.exists(self._note(run, basis)):
+            return None
+        outputs = self._files.read_json(self._note(run, basis))
+        paths = filter(None, (outputs["record"], outputs["listing"]))
+        return outputs if all(map(self._files.exists, paths)) else None
+
     def write_reports(self, run: Run, record: RunRecord, identities: DataFrame) -> str | None:
         """Complete a record from its ledger, and write the listing's body under a hidden name."""
         concurrently(
@@ -130,5 +145,8 @@ class RunLog:
     def _listing(self, name: str) -> str:
         return posixpath.join(self.listing_folder, name)
 
+    def _note(self, run: Run, basis: str) -> str:
+        return posixpath.join(self.records_folder, "_prepared", f"{run.label}-{basis}.json")
+
     def _marker(self, run: Run) -> str:
         return posixpath.join(self.records_folder, f"{run.label}.json")

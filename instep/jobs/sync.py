@@ -2,7 +2,8 @@
 
 A run first writes everything where nobody looks: its record, the next version of the table and
 its listing. Only then are they made visible, the table first. A run that stops at any point can
-be submitted again under the same number; it is completed, and nothing is done twice.
+be submitted again under the same number; it is completed, and nothing is done twice. If it had
+written everything and no input file has changed since, those outputs are published as they are.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from hashlib import sha256
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -17,12 +19,12 @@ from pyspark.sql import DataFrame
 from instep.jobs.records import RunRecord, draft_snapshot
 from instep.jobs.runlog import RunLog
 from instep.operators.checks import Check
-from instep.plans.comments import REGULAR_SYNC, SyncInputs, plan_sync
+from instep.plans.comments import CAUTIOUS_SYNC, REGULAR_SYNC, SyncInputs, plan_sync
 from instep.plans.reconcile import Reconciliation, SyncSpec
 from instep.plans.run import Mode, Run, mode_of
 from instep.plans.terms import CURRENT_TERMS, Terms
 from instep.session import concurrently
-from instep.sources.schemas import COMMENTS
+from instep.sources.schemas import COMMENTS, IDENTITIES, LEVELS, WITHDRAWALS
 from instep.sources.scratch import scratch_scope
 from instep.sources.snapshots import Draft, Snapshot, SnapshotTable
 from instep.sources.tables import Source, Tables
@@ -131,6 +133,9 @@ class SyncJob:
         with self.log.listing_failures(run), scratch_scope(self.tables.spark):
             head = head or self.target.head()
             inputs = SyncInputs.read(self.inputs_at(head), self.terms)
+            basis = self._basis(run, head) if mode is Mode.UPDATE and only is None else None
+            if basis and (earlier := self._left_prepared(run, head, basis)):
+                return earlier
             record = self.log.new_record(run)
             plan = record.store_ledger(
                 plan_sync(
@@ -151,8 +156,38 @@ class SyncJob:
             if self.journal and mode is Mode.UPDATE:
                 outputs.append(lambda: record.store("journal", plan.undo_journal()))
             draft, listing, *_ = concurrently(self.tables.spark, *outputs)
+            if basis and draft:
+                made = {"record": record.path, "listing": listing, "draft": draft.layout()}
+                self.log.note_prepared(run, basis, made)
         return PreparedRun(self.log, run, record, head, draft, listing)
 
+    def _basis(self, run: Run, head: Snapshot) -> str | None:
+        """A digest of all that an update's outputs depend on, but for the time of its start.
+
+        There is none if an input or a rule could change unnoticed, as a DataFrame can.
+        """
+        read = [WITHDRAWALS, IDENTITIES, LEVELS]
+        if self.new_extract or not head.written:
+            read.append(COMMENTS)
+        states = [self.tables.state_of(schema) for schema in read]
+        specs, checks = (REGULAR_SYNC, CAUTIOUS_SYNC), (*self.checks, *self.delete_checks)
+        has_lookups = any(isinstance(check.allowed, DataFrame) for check in checks)
+        if None in states or has_lookups or self.spec not in specs:
+            return None
+        user = run.user or self.tables.spark.sparkContext.sparkUser()
+        rules = (specs.index(self.spec), self.terms, checks, len(self.checks), self.new_extract)
+        outputs = (self.target.path, self.target.partition_by, self.log.listing_folder)
+        basis = (states, head.version, user, rules, outputs, self.journal)
+        return sha256(repr(basis).encode()).hexdigest()
+
+    def _left_prepared(self, run: Run, head: Snapshot, basis: str) -> PreparedRun | None:
+        """An earlier attempt that wrote everything from the same ``basis`` and then stopped."""
+        made = self.log.prepared(run, basis)
+        if made is None or (draft := head.recover(made["draft"])) is None:
+            return None
+        record = self.log.record(made["record"])
+        return PreparedRun(self.log, run, record, head, draft, made["listing"])
+
     def _draft(self, head: Snapshot, plan: Reconciliation, mode: Mode) -> Draft | None:
         if self.new_extract and mode is Mode.UPDATE:
             # The extract may differ from the target even where the run itself changes nothing.

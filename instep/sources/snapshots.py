@@ -165,6 +165,11 @@ class Snapshot:
         """A next version with the same rows, to publish new notes alone."""
         return self._next()
 
+    def recover(self, layout: dict[str, Any]) -> Draft | None:
+        """The next version that :meth:`Draft.layout` described, unless its folders are gone."""
+        paths = (posixpath.join(self.table.data_folder, folder) for folder in layout["folders"])
+        return self._next(**layout) if all(map(self.table.files.exists, paths)) else None
+
     def _folders_of(self, partitions: Collection[Any]) -> list[str]:
         if self.partition_by is None:
             raise ValueError(f"{self.table.path} is not partitioned")
@@ -199,6 +204,11 @@ class Draft:
         """The rows as they would be published, for a last check."""
         return self.snapshot.read()
 
+    def layout(self) -> dict[str, Any]:
+        """What another process needs to know to publish these files."""
+        names = ("schema", "partition_by", "folders", "written")
+        return {name: getattr(self.snapshot, name) for name in names}
+
     def with_notes_of(self, other: Snapshot) -> Draft:
         """Take over the notes of another version than the preceding one."""
         return Draft(dataclasses.replace(self.snapshot, notes=other.notes))

@@ -20,7 +20,7 @@ from instep.operators.checks import Check
 from instep.plans.run import Mode, Run, RunRefused, latest_run_number
 from instep.plans.terms import LEGACY_TERMS
 from instep.queries import runs
-from instep.sources.schemas import COMMENTS, REQUESTS
+from instep.sources.schemas import COMMENTS, REQUESTS, SYNC_INPUTS
 from instep.sources.snapshots import ConcurrentPublish, Draft, SnapshotTable
 from instep.sources.tables import Tables
 from tests.helpers import (
@@ -35,6 +35,7 @@ from tests.helpers import (
     comment,
     frame,
     small_school,
+    write_rows,
 )
 from tests.odd_tables import odd_rows, write_odd_tables
 
@@ -167,6 +168,25 @@ def test_a_stop_between_table_and_listing_is_completed_once(job, tmp_path, monke
     assert listings(tmp_path) == {"SYNC-7": LISTING}
 
 
+@pytest.mark.parametrize("input_changes", [False, True])
+def test_a_restart_publishes_what_was_written_unless_an_input_changed(
+    spark, tmp_path, input_changes
+):
+    school, folder = small_school(spark), tmp_path / "inputs"
+    for schema in SYNC_INPUTS:
+        write_rows(folder / f"{schema.name}.parquet", schema, school.as_stored(schema).collect())
+    stopped = job_for(Tables.in_folder(spark, str(folder)), tmp_path).prepare(RUN, Mode.UPDATE)
+    added = [comment("Late remark", 3, "201110")] if input_changes else []
+    if added:
+        rows = [*school.as_stored(COMMENTS).collect(), *added]
+        write_rows(folder / f"{COMMENTS.name}.parquet", COMMENTS, rows)
+
+    restarted = job_for(Tables.in_folder(spark, str(folder)), tmp_path)
+    assert (restarted.execute(RUN, Mode.UPDATE) != stopped.record) == input_changes
+    assert bag(restarted.comments()) == {**SYNCED, **dict.fromkeys(added, 1)}
+    assert listings(tmp_path) == {"SYNC-7": LISTING}
+
+
 def test_a_run_cannot_overwrite_a_version_that_it_has_not_read(job):
     prepared = job.prepare(RUN, Mode.UPDATE)
     job.load_target()
