@@ -13,8 +13,9 @@ from instep.plans.comments import REGULAR_SYNC, delete_candidates, plan_sync
 from instep.plans.reconcile import group_verdicts
 from instep.queries import analysis, maintenance, runs, steps
 from instep.queries.common import sync_inputs
-from instep.sources.schemas import COMMENTS, WITHDRAWALS
+from instep.sources.schemas import COMMENTS, WITHDRAWALS, TableSchema
 from instep.sources.scratch import write_table
+from instep.sources.tables import Tables
 from instep.streaming.feeds import FeedJob, read_feed
 from tests.event_log import recording
 from tests.helpers import RUN, bag, comment, executed_plan, frame, settings
@@ -182,3 +183,16 @@ def test_the_keys_of_a_large_table_are_not_broadcast_as_if_they_were_few(spark,
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "200k"}):
         rows = prefilter(spark.range(ROWS), partner, ["id"])
         assert "Broadcast" not in executed_plan(rows.groupBy().count())
+
+
+def test_more_input_makes_more_tasks_and_not_larger_ones(spark, tmp_path):
+    def rows_of_largest_task(rows):
+        session, path = spark.newSession(), str(tmp_path / str(rows))
+        session.conf.set("spark.instep.taskBytes", "30000")
+        session.range(rows).select(F.xxhash64("id").alias("person_id")).write.parquet(path)
+        persons = Tables.of(session, persons=path).read(
+            TableSchema("persons", {"person_id": "bigint"})
+        )
+        return rows * largest_share(persons.distinct())
+
+    assert rows_of_largest_task(ROWS) < 1.5 * rows_of_largest_task(ROWS // 6)
