@@ -17,12 +17,13 @@ from instep.functions.dates import local_time
 from instep.jobs.records import RunRecord
 from instep.operators import changes
 from instep.operators.checks import DELETE, INSERT, Check, label_failures, split_rejects
+from instep.operators.sizes import reads_little
 from instep.plans.requests import REQUEST_CHECKS, REQUEST_ORDER
 from instep.plans.run import Run
 from instep.session import concurrently
 from instep.sources.files import unique_name
 from instep.sources.schemas import COMMENT_KEY
-from instep.sources.scratch import write_table
+from instep.sources.scratch import materialize, write_table
 from instep.sources.snapshots import Draft, SnapshotTable
 
 
@@ -92,7 +93,11 @@ class RequestBatch:
         """Apply all requests as if one by one. The log has those that changed the table."""
         if earlier := self._earlier_outcome("requests"):
             return earlier
-        valid, rejects = split_rejects(requests.distinct(), REQUEST_CHECKS)
+        delivered = requests.distinct()
+        if not reads_little(delivered):
+            # Several steps read the requests, and each would shuffle them again.
+            delivered = materialize(delivered)
+        valid, rejects = split_rejects(delivered, REQUEST_CHECKS)
         stamped = self._stamp(valid, F.col("requested_ts"))
         effective = changes.effective_changes(self._comments, stamped, COMMENT_KEY, REQUEST_ORDER)
         log, quarantine = self._store_both(effective, rejects)

@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from instep.functions.text import audit_user
+from instep.operators.bloom import screen
 from instep.operators.checks import DELETE, INSERT
 from instep.operators.ordering import with_previous
+from instep.operators.sizes import reads_little
 from instep.operators.skew import flag_matches, prefilter, salted_join
 from instep.operators.versions import first_per_key
 
@@ -29,6 +31,15 @@ def _has_null(keys: Sequence[str]) -> Column:
     return reduce(or_, (F.col(key).isNull() for key in keys))
 
 
+def _screened(
+    target: DataFrame, rows: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The part of the target to join with ``rows``, and the rest, which can stay where it is."""
+    if reads_little(rows) or reads_little(target):
+        return target, target.limit(0)
+    return screen(target, rows, keys)
+
+
 def _stored_keys(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Distinct keys of the target with their ``copies``, including all that ``rows`` names."""
     return prefilter(target, rows, keys).groupBy(*keys).agg(F.count("*").alias("copies"))
@@ -42,8 +53,9 @@ def delete_matching(
     Returns the remaining table, and each key that removed rows once, with its ``copies``.
     """
     wanted = rows.select(*keys).dropna().distinct()
-    kept = salted_join(target, wanted, keys, "left_anti").select(*target.columns)
-    return kept, _stored_keys(target, wanted, keys).join(wanted, list(keys), "left_semi")
+    named, others = _screened(target, rows, keys)
+    kept = salted_join(named, wanted, keys, "left_anti").select(*target.columns).union(others)
+    return kept, _stored_keys(named, wanted, keys).join(wanted, list(keys), "left_semi")
 
 
 def insert_if_absent(
@@ -69,7 +81,8 @@ def effective_changes(
     """
     is_insert = F.col("action") == INSERT
     keyed = changes.where(~_has_null(keys))
-    stored = prefilter(target, keyed, keys).select(*keys)
+    named, _ = _screened(target, keyed, keys)
+    stored = prefilter(named, keyed, keys).select(*keys)
     chained = with_previous(keyed, keys, order, ["action"])
     was_present = F.coalesce(F.col("previous.action") == INSERT, F.col("_stored"))
     return (

@@ -17,6 +17,7 @@ class Executions:
 
     def __init__(self):
         self.nodes: list[dict] = []
+        self.rows_shuffled = 0
 
     def add(self, node: dict) -> None:
         self.nodes.append(node)
@@ -64,7 +65,9 @@ def recording(spark: SparkSession, folder: Path) -> Iterator[Executions]:
         context.listenerBus().waitUntilEmpty()
         context.removeSparkListener(listener)
         listener.stop()
-    events = map(json.loads, (folder / "events").read_bytes().splitlines())
+    events = [json.loads(line) for line in (folder / "events").read_bytes().splitlines()]
     plans = {e["executionId"]: e["sparkPlanInfo"] for e in events if "sparkPlanInfo" in e}
     for plan in plans.values():
         executions.add(plan)
+    writes = (e["Task Metrics"]["Shuffle Write Metrics"] for e in events if "Task Metrics" in e)
+    executions.rows_shuffled = sum(write["Shuffle Records Written"] for write in writes)

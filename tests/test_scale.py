@@ -7,6 +7,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from instep.operators.asof import asof_join
+from instep.operators.changes import apply_changes, effective_changes
 from instep.operators.ordering import number_rows, with_previous
 from instep.operators.skew import PIECE_ROWS_SETTING, prefilter, repeat_rows, salted_join
 from instep.plans.comments import REGULAR_SYNC, delete_candidates, plan_sync
@@ -196,3 +197,16 @@ def test_more_input_makes_more_tasks_and_not_larger_ones(spark, tmp_path):
         return rows * largest_share(persons.distinct())
 
     assert rows_of_largest_task(ROWS) < 1.5 * rows_of_largest_task(ROWS // 6)
+
+
+def test_a_batch_too_large_to_broadcast_leaves_most_of_the_target_unshuffled(spark, tmp_path):
+    target = spark.range(ROWS).toDF("k")
+    deletes = spark.range(0, ROWS, 20).selectExpr("id AS k", "'Delete' AS action", "id AS t")
+    small_limit = {"spark.sql.autoBroadcastJoinThreshold": "40k"}
+    with settings(spark, small_limit), recording(spark, tmp_path) as log:
+        effective = effective_changes(target, deletes, ["k"], ["t"])
+        effective = write_table(effective, str(tmp_path / "log"))
+        left = apply_changes(target, effective, ["k"], ["t"])
+        counts = bag(left.agg(F.count("*"), F.count_if(F.col("k") % 20 == 0)))
+    assert counts == {(ROWS - ROWS // 20, 0): 1}
+    assert log.rows_shuffled < ROWS
