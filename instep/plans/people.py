@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from instep.functions.text import display_name
 from instep.operators.asof import asof_join
-from instep.operators.sizes import fits_broadcast
-from instep.operators.skew import many_to_many_join, prefilter, salted_join
+from instep.operators.skew import SALT, many_to_many_join, prefilter, salted_sides
 from instep.operators.versions import current_rows, first_per_key
 from instep.sources.scratch import materialize
 
@@ -32,14 +31,16 @@ def current_people(identities: DataFrame) -> DataFrame:
     return current_rows(identities).groupBy("person_id").agg(counted)
 
 
-def report_names(identities: DataFrame, persons: DataFrame) -> DataFrame:
-    """The current id and name that come first in report order, for just these ``persons``."""
-    wanted = persons.select("person_id")
-    if not fits_broadcast(wanted):
-        wanted = wanted.distinct()
-    current = salted_join(current_rows(identities), wanted, ["person_id"], "left_semi")
+def with_report_names(rows: DataFrame, identities: DataFrame, persons: DataFrame) -> DataFrame:
+    """Add the current id and name that come first in report order. ``persons`` sums up ``rows``.
+
+    The names are chosen in the shuffle that brings them to the rows.
+    """
+    current = prefilter(current_rows(identities), persons, ["person_id"])
     named = display_names(current).select("person_id", *NAME)
-    return first_per_key(named, ["person_id"], ["display_name", "external_id"]).drop("copies")
+    rows, named, on = salted_sides(rows, named, ["person_id"], like=persons)
+    names = first_per_key(named, on, ["display_name", "external_id"]).drop("copies")
+    return rows.join(names, on).drop(SALT)
 
 
 def per_identity(groups: DataFrame, identities: DataFrame) -> DataFrame:

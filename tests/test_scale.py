@@ -12,7 +12,7 @@ from instep.operators.ordering import number_rows, with_previous
 from instep.operators.skew import PIECE_ROWS_SETTING, prefilter, repeat_rows, salted_join
 from instep.plans.comments import REGULAR_SYNC, delete_candidates, plan_sync
 from instep.plans.reconcile import group_verdicts
-from instep.queries import analysis, maintenance, runs, steps
+from instep.queries import analysis, maintenance, reports, runs, steps
 from instep.queries.common import sync_inputs
 from instep.sources.schemas import COMMENTS, WITHDRAWALS, TableSchema
 from instep.sources.scratch import write_table
@@ -210,3 +210,9 @@ def test_a_batch_too_large_to_broadcast_leaves_most_of_the_target_unshuffled(spa
         counts = bag(left.agg(F.count("*"), F.count_if(F.col("k") % 20 == 0)))
     assert counts == {(ROWS - ROWS // 20, 0): 1}
     assert log.rows_shuffled < ROWS
+
+
+def test_the_names_of_a_report_are_chosen_and_joined_in_one_shuffle(executions_of):
+    stages = executions_of(reports.detail_report).shuffled("hashpartitioning")
+    texts = (" ".join(node["simpleString"] for node in stage) for stage in stages)
+    assert sum("external_id" in text for text in texts) == 1
