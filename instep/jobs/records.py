@@ -25,7 +25,7 @@ class RunRecord:
     _tables: dict[str, DataFrame] = field(default_factory=dict, repr=False, compare=False)
 
     def store(self, name: str, df: DataFrame) -> DataFrame:
-        self._tables[name] = write_table(df, posixpath.join(self.path, name))
+        self._tables[name] = write_table(df, posixpath.join(self.path, name), compact=True)
         return self._tables[name]
 
     def store_ledger(self, plan: Reconciliation) -> Reconciliation:

@@ -290,12 +290,12 @@ def reconcile(
 
     marked = _mark_deletes(target, stale, spec, labels)
     if (rewriting or delete_checks) and not fits_broadcast(stale):
-        marked = materialize(marked)
+        marked = materialize(marked, compact=True)
     kept = marked.where(~F.col("_goes")).select(*target.columns)
     removed = marked.where("_goes").withColumn("action", F.lit(DELETE))
     entries = []
     if delete_checks:
-        tried = materialize(label_failures(removed, delete_checks))
+        tried = materialize(label_failures(removed, delete_checks), compact=True)
         removed = tried.where("failed_check IS NULL")
         # The refused rows are stored apart, so that Spark sees how few they are.
         refused = materialize(tried.dropna(subset="failed_check"))

@@ -40,4 +40,5 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("_serial"),
         F.col("value").alias("line"),
     )
-    return number_ranges(materialize(lines), ["_part", "_file", "_split"], "_serial", "line_no")
+    stored = materialize(lines, compact=True)
+    return number_ranges(stored, ["_part", "_file", "_split"], "_serial", "line_no")

@@ -179,7 +179,7 @@ class Snapshot:
     def _write(self, df: DataFrame, kept: list[str], partition_by: str | None) -> Draft:
         name = "write=" + unique_name(f"v{self.version + 1}")
         path = posixpath.join(self.table.data_folder, name)
-        write_parquet(df, path, partition_by)
+        write_parquet(df, path, partition_by, compact=True)
         new = [name]
         if partition_by:
             new = [posixpath.join(name, part) for part in self.table.files.names(path)]

@@ -3,6 +3,7 @@
 from dataclasses import replace
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -187,6 +188,12 @@ def test_a_restart_publishes_what_was_written_unless_an_input_changed(
     assert listings(tmp_path) == {"SYNC-7": LISTING}
 
 
+def test_a_run_stores_its_table_and_record_compactly(job, tmp_path):
+    job.submit(RUN)
+    files = [pq.read_metadata(path) for path in tmp_path.rglob("part-*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
 def test_a_run_cannot_overwrite_a_version_that_it_has_not_read(job):
     prepared = job.prepare(RUN, Mode.UPDATE)
     job.load_target()
