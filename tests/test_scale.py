@@ -11,7 +11,7 @@ from instep.operators.changes import apply_changes, effective_changes
 from instep.operators.ordering import number_rows, with_previous
 from instep.operators.skew import PIECE_ROWS_SETTING, prefilter, repeat_rows, salted_join
 from instep.plans.comments import REGULAR_SYNC, delete_candidates, plan_sync
-from instep.plans.reconcile import group_verdicts
+from instep.plans.reconcile import SyncSpec, group_verdicts, reconcile
 from instep.queries import analysis, maintenance, reports, runs, steps
 from instep.queries.common import sync_inputs
 from instep.sources.schemas import COMMENTS, WITHDRAWALS, TableSchema
@@ -216,3 +216,14 @@ def test_the_names_of_a_report_are_chosen_and_joined_in_one_shuffle(executions_o
     stages = executions_of(reports.detail_report).shuffled("hashpartitioning")
     texts = (" ".join(node["simpleString"] for node in stage) for stage in stages)
     assert sum("external_id" in text for text in texts) == 1
+
+
+def test_deleted_rows_are_counted_without_a_second_shuffle(spark, skewed, tmp_path):
+    target = skewed.selectExpr("k", "string(t % 7) AS text")
+    source = spark.range(1).selectExpr("-1L AS k", "1 AS version", "'new' AS value")
+    spec = SyncSpec(("k",), "version", "value", "text", ("k", "text"), whole_group=True)
+    deletes = reconcile(source, target, spec, rewriting=True).ledger.deletes
+    with recording(spark, tmp_path) as log:
+        found = bag(deletes, "k", "text", "copies")
+    assert found == bag(target.groupBy("k", "text").count())
+    assert log.rows_shuffled < len(found) / 10
