@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from instep.operators.asof import asof_join
 from instep.operators.changes import apply_changes, effective_changes
 from instep.operators.ordering import number_rows, with_previous
-from instep.operators.skew import PIECE_ROWS_SETTING, prefilter, repeat_rows, salted_join
+from instep.operators.skew import (
+    PIECE_ROWS_SETTING,
+    STANDS_FOR,
+    hot_keys,
+    prefilter,
+    repeat_rows,
+    salted_join,
+)
 from instep.plans.comments import REGULAR_SYNC, delete_candidates, plan_sync
 from instep.plans.reconcile import SyncSpec, group_verdicts, reconcile
 from instep.queries import analysis, maintenance, reports, runs, steps
@@ -227,3 +234,12 @@ def test_deleted_rows_are_counted_without_a_second_shuffle(spark, skewed, tmp_pa
         found = bag(deletes, "k", "text", "copies")
     assert found == bag(target.groupBy("k", "text").count())
     assert log.rows_shuffled < len(found) / 10
+
+
+def test_hot_keys_are_found_in_a_summary_without_shuffling_it(spark, tmp_path):
+    weight = F.when(F.col("id") == 7, 10**6).otherwise(1)
+    summary = spark.range(ROWS).withColumn(STANDS_FOR, weight)
+    with settings(spark, {PIECE_ROWS_SETTING: "10000"}), recording(spark, tmp_path) as log:
+        hot = hot_keys(summary, ["id"])
+    assert [key.id for key, _ in hot.collect()] == [7]
+    assert log.rows_shuffled < ROWS / 100
