@@ -1,6 +1,7 @@
 """Properties of the plans that matter on a cluster: pushdown, few shuffles, balance, retries."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark import TaskContext
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from instep.operators.asof import asof_join
 from instep.operators.changes import apply_changes, effective_changes
 from instep.operators.ordering import number_rows, with_previous
+from instep.operators.sizes import TASK_BYTES_SETTING, shuffle_partitions, stored_bytes
 from instep.operators.skew import (
     PIECE_ROWS_SETTING,
     STANDS_FOR,
@@ -26,7 +28,7 @@ from instep.sources.scratch import write_table
 from instep.sources.tables import Tables
 from instep.streaming.feeds import FeedJob, read_feed
 from tests.event_log import recording
-from tests.helpers import RUN, bag, comment, executed_plan, frame, settings
+from tests.helpers import RUN, bag, by_sql, comment, executed_plan, frame, settings
 
 ROWS = 240_000
 
@@ -196,7 +198,7 @@ def test_the_keys_of_a_large_table_are_not_broadcast_as_if_they_were_few(spark,
 def test_more_input_makes_more_tasks_and_not_larger_ones(spark, tmp_path):
     def rows_of_largest_task(rows):
         session, path = spark.newSession(), str(tmp_path / str(rows))
-        session.conf.set("spark.instep.taskBytes", "30000")
+        session.conf.set(TASK_BYTES_SETTING, "30000")
         session.range(rows).select(F.xxhash64("id").alias("person_id")).write.parquet(path)
         persons = Tables.of(session, persons=path).read(
             TableSchema("persons", {"person_id": "bigint"})
@@ -243,3 +245,24 @@ def test_hot_keys_are_found_in_a_summary_without_shuffling_it(spark, tmp_path):
         hot = hot_keys(summary, ["id"])
     assert [key.id for key, _ in hot.collect()] == [7]
     assert log.rows_shuffled < ROWS / 100
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        reports.order_changes,
+        runs.sync_audit_run,
+        reports.write_report,
+        steps.change_log,
+        reports.change_review_sample,
+        reports.control_report,
+        reports.control_totals,
+    ],
+)
+def test_a_query_gets_tasks_by_its_input_and_keeps_its_result(spark, odd_dir, query):
+    session, inputs = spark.newSession(), sync_inputs(spark, odd_dir)
+    tables = (inputs.withdrawals, inputs.comments, inputs.identities, inputs.levels)
+    session.conf.set(TASK_BYTES_SETTING, str(sum(map(stored_bytes, tables)) // 10))
+    columns, rows = by_sql(query.__name__, odd_dir)
+    assert bag(query(session, odd_dir), *columns) == Counter(rows)
+    assert shuffle_partitions(session) > 10
