@@ -208,6 +208,26 @@ def test_more_input_makes_more_tasks_and_not_larger_ones(spark, tmp_path):
     assert rows_of_largest_task(ROWS) < 1.5 * rows_of_largest_task(ROWS // 6)
 
 
+def growth_of_largest_task(spark, folder, options):
+    """By what factor the fullest shuffled partition grows with six times the input."""
+    largest = []
+    for rows in (ROWS // 6, ROWS):
+        session, path = spark.newSession(), str(folder / str(rows))
+        with settings(session, {TASK_BYTES_SETTING: "30000", **options}):
+            session.range(rows).select(F.xxhash64("id").alias("k")).write.parquet(path)
+            keys = Tables.of(session, keys=path).read(TableSchema("keys", {"k": "bigint"}))
+            largest.append(rows * largest_share(keys.distinct()))
+    return largest[1] / largest[0]
+
+
+def test_a_low_initial_number_of_partitions_grows_with_the_input(spark, tmp_path):
+    options = {
+        "spark.sql.shuffle.partitions": "200",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "4",
+    }
+    assert growth_of_largest_task(spark, tmp_path, options) < 1.5
+
+
 def test_a_batch_too_large_to_broadcast_leaves_most_of_the_target_unshuffled(spark, tmp_path):
     target = spark.range(ROWS).toDF("k")
     deletes = spark.range(0, ROWS, 20).selectExpr("id AS k", "'Delete' AS action", "id AS t")
