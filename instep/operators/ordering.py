@@ -71,6 +71,8 @@ def number_within(df: DataFrame, strata: Sequence[str], order: Order) -> DataFra
     bounds = numbered.groupBy("_stratum").agg(
         F.min("_number").alias("_first"), F.count("*").alias("stratum_size")
     )
+    # Once stored, few strata are seen to be few, and the rows are not shuffled by stratum.
+    bounds = materialize(bounds)
     position = (F.col("_number") - F.col("_first") + 1).alias("position")
     return salted_join(numbered, bounds, ["_stratum"]).select(*df.columns, position, "stratum_size")
 

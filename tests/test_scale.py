@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from instep.operators.asof import asof_join
 from instep.operators.changes import apply_changes, effective_changes
-from instep.operators.ordering import number_rows, with_previous
+from instep.operators.ordering import number_rows, systematic_sample, with_previous
 from instep.operators.sizes import TASK_BYTES_SETTING, shuffle_partitions, stored_bytes
 from instep.operators.skew import (
     PIECE_ROWS_SETTING,
@@ -79,6 +79,17 @@ def test_numbering_spreads_even_equal_rows(skewed):
     assert bag(numbered.agg(F.count_distinct("position"), F.max("position"))) == {(ROWS, ROWS): 1}
 
 
+def test_a_sample_of_few_strata_shuffles_the_rows_only_to_sort_them(spark, tmp_path):
+    rows = spark.range(ROWS).selectExpr("id % 3 AS k", "id")
+    small_limit = {"spark.sql.autoBroadcastJoinThreshold": "40k"}
+    with settings(spark, small_limit), recording(spark, tmp_path) as log:
+        sample = bag(systematic_sample(rows, ["k"], ["id"], 1000))
+    size = ROWS // 3
+    drawn = ((k, 3 * n + k, n + 1, size) for k in range(3) for n in range(0, size, 1000))
+    assert sample == Counter(drawn)
+    assert log.rows_shuffled < 1.1 * ROWS
+
+
 def test_one_row_with_very_many_copies_is_expanded_by_many_tasks(spark, skewed):
     assert largest_share(repeat_rows(spark.range(1).withColumn("n", F.lit(10**7)), "n")) < 0.12
 
