@@ -239,6 +239,13 @@ def test_a_low_initial_number_of_partitions_grows_with_the_input(spark, tmp_path
     assert growth_of_largest_task(spark, tmp_path, options) < 1.5
 
 
+@pytest.mark.parametrize(
+    "switch", ["spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled"]
+)
+def test_tasks_stay_small_in_a_session_that_does_not_merge_partitions(spark, tmp_path, switch):
+    assert growth_of_largest_task(spark, tmp_path, {switch: "false"}) < 1.5
+
+
 def test_a_batch_too_large_to_broadcast_leaves_most_of_the_target_unshuffled(spark, tmp_path):
     target = spark.range(ROWS).toDF("k")
     deletes = spark.range(0, ROWS, 20).selectExpr("id AS k", "'Delete' AS action", "id AS t")
