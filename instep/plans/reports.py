@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from instep.functions.dates import time_text
 from instep.operators.ordering import number_rows
+from instep.operators.skew import repeat_in_order
 from instep.plans.run import Run
 
 # The listing's layout: its fields with their headings and widths, and where texts are cut.
@@ -79,8 +80,16 @@ def numbered(report: DataFrame) -> DataFrame:
 
 
 def sorted_lines(report: DataFrame) -> DataFrame:
-    """A report's lines in order, ready to be written."""
-    return report.orderBy(*_line_order()).select(_line().alias("line"))
+    """A report's lines in order, ready to be written.
+
+    An error is listed once per attempt, and a sort gives all equal lines to one task. Each error
+    line is therefore sorted once and repeated afterwards.
+    """
+    is_error = F.col("section") == ERROR_SECTION
+    errors = report.where(is_error).groupBy(*report.columns).agg(F.count("*").alias("copies"))
+    entries = combined(report.where(~is_error).withColumn("copies", F.lit(1)), errors)
+    lines = entries.orderBy(*_line_order()).select(_line().alias("line"), "copies")
+    return repeat_in_order(lines, "copies")
 
 
 def _fixed_lines(

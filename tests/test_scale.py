@@ -21,16 +21,37 @@ from instep.operators.skew import (
 )
 from instep.plans.comments import REGULAR_SYNC, delete_candidates, plan_sync
 from instep.plans.reconcile import SyncSpec, group_verdicts, reconcile
+from instep.plans.reports import error_report, sorted_lines
 from instep.queries import analysis, maintenance, reports, runs, steps
 from instep.queries.common import sync_inputs
-from instep.sources.schemas import COMMENTS, WITHDRAWALS, TableSchema
+from instep.sources.listing import write_report
+from instep.sources.schemas import (
+    COMMENTS,
+    SYNC_INPUTS,
+    TIMED_WITHDRAWALS,
+    WITHDRAWALS,
+    TableSchema,
+)
 from instep.sources.scratch import write_table
 from instep.sources.tables import Tables
 from instep.streaming.feeds import FeedJob, read_feed
 from tests.event_log import recording
-from tests.helpers import RUN, bag, by_sql, comment, executed_plan, frame, settings
+from tests.helpers import (
+    EARLIER,
+    MARCH,
+    RUN,
+    SAYS_APRIL,
+    bag,
+    by_sql,
+    comment,
+    executed_plan,
+    frame,
+    settings,
+    write_rows,
+)
 
 ROWS = 240_000
+STUDENTS = 20_000
 
 
 @pytest.fixture
@@ -304,3 +325,74 @@ def test_a_query_gets_tasks_by_its_input_and_keeps_its_result(spark, odd_dir, qu
     columns, rows = by_sql(query.__name__, odd_dir)
     assert bag(query(session, odd_dir), *columns) == Counter(rows)
     assert shuffle_partitions(session) > 10
+
+
+@pytest.fixture(scope="module")
+def outdated_dir(tmp_path_factory):
+    """Made-up students, each with one withdrawal and one outdated comment, and an audit run."""
+    folder, persons = tmp_path_factory.mktemp("outdated"), range(STUDENTS)
+    rows = {
+        "withdrawals": [(person, "201510", 1, MARCH, EARLIER) for person in persons],
+        "transcript_comments": [comment(SAYS_APRIL, person) for person in persons],
+        "identities": [(person, f"S{person}", "doe", "jane", None) for person in persons],
+        "study_levels": [(person, "201010", "UG") for person in persons],
+        "run_params": [("SYNC", 8, "01", "A")],
+        "param_defs": [("SYNC", "01", "Run mode")],
+    }
+    for schema in (TIMED_WITHDRAWALS, *SYNC_INPUTS[1:]):
+        write_rows(folder / f"{schema.name}.parquet", schema, rows[schema.name])
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        runs.sync_audit_run,
+    ],
+)
+def test_tasks_stay_small_in_a_session_that_set_larger_sizes(spark, outdated_dir, tmp_path, query):
+    session = spark.newSession()
+    options = {
+        TASK_BYTES_SETTING: "50000",
+        "spark.sql.files.maxPartitionBytes": "128m",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with settings(session, options), recording(session, tmp_path) as log:
+        columns, rows = by_sql(query.__name__, outdated_dir)
+        assert bag(query(session, outdated_dir), *columns) == Counter(rows)
+    assert 0 < log.most_rows_fetched < STUDENTS / 2
+
+
+@pytest.mark.parametrize(
+    "given, expected",
+    [(("1g", "64MB"), ("50000", "25000")), (("40k", "20k"), ("40k", "20k"))],
+)
+def test_a_session_keeps_only_sizes_that_fit_a_task(spark, outdated_dir, given, expected):
+    session = spark.newSession()
+    sizes = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    with settings(session, {TASK_BYTES_SETTING: "50000", **dict(zip(sizes, given, strict=True))}):
+        sync_inputs(session, outdated_dir)
+        assert tuple(map(session.conf.get, sizes)) == expected
+
+
+def test_no_task_sorts_all_copies_of_one_error_line(spark, skewed, tmp_path):
+    failures = skewed.union(skewed).selectExpr(
+        "'Insert' AS action",
+        "lpad(k, 4, '0') AS display_name",
+        "k AS person_id",
+        *(f"'x' AS {c}" for c in ("term_code", "level_code", "comment_text", "external_id")),
+        "'refused' AS error",
+    )
+    totals, folder = spark.range(1).select(F.lit(2 * ROWS).alias("errors")), tmp_path / "listing"
+    with recording(spark, tmp_path) as log:
+        write_report(sorted_lines(error_report(failures, totals)), str(folder))
+    parts = [part.read_text().splitlines() for part in sorted(folder.glob("part-*"))]
+    title, *body, rule = (line for part in parts for line in part)
+    assert title.startswith("The following records") and set(rule) == {"-"}
+    assert body == sorted(body)
+    attempts = dict(failures.groupBy("display_name").count().collect())
+    assert Counter(line.split()[1] for line in body) == attempts
+    assert log.most_rows_fetched < 0.12 * len(body)
