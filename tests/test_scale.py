@@ -349,6 +349,7 @@ def outdated_dir(tmp_path_factory):
     [
         runs.sync_audit_run,
         reports.write_report,
+        steps.change_log,
     ],
 )
 def test_tasks_stay_small_in_a_session_that_set_larger_sizes(spark, outdated_dir, tmp_path, query):
