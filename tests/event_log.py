@@ -18,6 +18,7 @@ class Executions:
     def __init__(self):
         self.nodes: list[dict] = []
         self.rows_shuffled = 0
+        self.most_rows_sent = 0
         self.most_rows_fetched = 0
 
     def add(self, node: dict) -> None:
@@ -71,6 +72,7 @@ def recording(spark: SparkSession, folder: Path) -> Iterator[Executions]:
     for plan in plans.values():
         executions.add(plan)
     writes = (e["Task Metrics"]["Shuffle Write Metrics"] for e in events if "Task Metrics" in e)
-    executions.rows_shuffled = sum(write["Shuffle Records Written"] for write in writes)
+    sent = [write["Shuffle Records Written"] for write in writes]
+    executions.rows_shuffled, executions.most_rows_sent = sum(sent), max(sent, default=0)
     reads = (e["Task Metrics"]["Shuffle Read Metrics"] for e in events if "Task Metrics" in e)
     executions.most_rows_fetched = max((read["Total Records Read"] for read in reads), default=0)

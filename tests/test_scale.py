@@ -33,6 +33,7 @@ from instep.sources.schemas import (
     TableSchema,
 )
 from instep.sources.scratch import write_table
+from instep.sources.splits import in_small_splits
 from instep.sources.tables import Tables
 from instep.streaming.feeds import FeedJob, read_feed
 from tests.event_log import recording
@@ -369,6 +370,41 @@ def test_tasks_stay_small_in_a_session_that_set_larger_sizes(spark, outdated_dir
     assert 0 < log.most_rows_fetched < STUDENTS / 2
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        reports.write_report,
+    ],
+)
+def test_no_task_aggregates_a_whole_large_row_group(spark, outdated_dir, tmp_path, query):
+    session = spark.newSession()
+    options = {
+        TASK_BYTES_SETTING: "100000",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with settings(session, options), recording(session, tmp_path) as log:
+        columns, rows = by_sql(query.__name__, outdated_dir)
+        assert bag(query(session, outdated_dir), *columns) == Counter(rows)
+    assert 0 < log.most_rows_sent < STUDENTS / 2
+
+
+def test_only_a_table_that_spark_cannot_split_is_read_and_copied(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(TASK_BYTES_SETTING, "50000")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    rows = session.range(STUDENTS).selectExpr("nullif(id % 15000, 1) AS k")
+    fine = write_table(rows.repartition(10), str(tmp_path / "fine"))
+    coarse = write_table(rows.coalesce(1), str(tmp_path / "coarse"))
+    selections = [table.where("k IS DISTINCT FROM 2") for table in (fine, coarse)]
+    with recording(session, tmp_path) as log:
+        left, copied = in_small_splits(selections, [fine, coarse])
+    assert left is selections[0]
+    assert [scan["ReadSchema"] for scan in log.scans("/fine")] == ["struct<>"]
+    assert bag(copied) == bag(selections[1])
+    assert largest_share(copied) < 0.12
+
+
 @pytest.mark.parametrize(
     "given, expected",
     [(("1g", "64MB"), ("50000", "25000")), (("40k", "20k"), ("40k", "20k"))],
