@@ -374,6 +374,7 @@ def test_tasks_stay_small_in_a_session_that_set_larger_sizes(spark, outdated_dir
     "query",
     [
         reports.write_report,
+        steps.change_log,
     ],
 )
 def test_no_task_aggregates_a_whole_large_row_group(spark, outdated_dir, tmp_path, query):
